@@ -173,6 +173,17 @@ def clean_source(source: str, bronze: DataFrame) -> CleanResult:
     return CleanResult(source, bronze, flag_rules(typed))
 
 
+def valid_community_ids(bronze: DataFrame) -> DataFrame:
+    """``community_id`` values of the rows that pass the community check.
+
+    Removing exact duplicates never changes which values occur, so the distinct
+    ids of the cleaned rows can be read from this one-column projection of the
+    raw rows without deduplicating whole rows first.
+    """
+    c = F.col("community_id")
+    return bronze.select(c).filter(c.isNotNull() & is_valid_community(c, COMMUNITY_ID_PATTERN))
+
+
 def community_quarantine_records(result: CleanResult) -> DataFrame:
     """``source_name, source_file, record_id, community_id`` of rows the community check removed.
 

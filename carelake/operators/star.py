@@ -205,7 +205,8 @@ class Star:
     """The gold star, each table built on first use from per-source silver frames.
 
     ``silver(source)`` and ``raw(source)`` return a source's cleaned and raw rows.
-    Tables can also be supplied directly (``Star.from_tables``), for instance when
+    ``community_ids(source)`` may give a cheaper projection with the same distinct
+    community ids as the cleaned rows. Tables can also be supplied directly (``Star.from_tables``), for instance when
     they were read back from storage or restricted by row security.
     """
 
@@ -215,10 +216,12 @@ class Star:
         silver: Callable[[str], DataFrame] | None = None,
         raw: Callable[[str], DataFrame] | None = None,
         calendar_span: tuple[str | None, str | None] = (None, None),
+        community_ids: Callable[[str], DataFrame] | None = None,
     ):
         self.spark = spark
         self._silver = silver
         self._raw = raw
+        self._community_ids = community_ids or (lambda s: self._silver(s).select("community_id"))
         self._span = calendar_span
         self._given: dict[str, DataFrame] = {}
 
@@ -249,7 +252,7 @@ class Star:
 
     @property
     def dim_community(self) -> DataFrame:
-        return self._get("dim_community", lambda: dim_community([self._silver(s) for s in COMMUNITY_SOURCES]))
+        return self._get("dim_community", lambda: dim_community([self._community_ids(s) for s in COMMUNITY_SOURCES]))
 
     @property
     def dim_date(self) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators.cleanse import CleanResult, clean_source
+from carelake.operators.cleanse import CleanResult, clean_source, valid_community_ids
 from carelake.operators.star import Star
 from carelake.sources.exports import read_export_table, to_bronze
 
@@ -47,5 +47,8 @@ class ExportFolder:
     @property
     def star(self) -> Star:
         if self._star is None:
-            self._star = Star(self.spark, silver=self.silver, raw=self.raw, calendar_span=self._span)
+            self._star = Star(
+                self.spark, silver=self.silver, raw=self.raw, calendar_span=self._span,
+                community_ids=lambda s: valid_community_ids(to_bronze(self.raw(s))),
+            )
         return self._star

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import reports
+from carelake.operators import estimates, latest, measures, operations, reports, security
 from carelake.plans.folder import ExportFolder
 
 
@@ -145,3 +145,172 @@ def move_outs_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_by_care_level_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.census_by_care_level_month(_star(spark, folder).fact_resident_month)
+
+
+# Measures ----------------------------------------------------------------------
+
+
+
+
+def avg_occupied_residents_by_community(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.avg_occupied_residents(_star(spark, folder).fact_resident_month)
+
+
+def trailing_move_out_rate(spark: SparkSession, folder: str, days: int = 90, period_end: str | None = None) -> DataFrame:
+    """Per community of dim_community plus an all-communities row (NULL id)."""
+    s = _star(spark, folder)
+    window = measures.trailing_window(s, days, period_end)
+    per_community = measures.trailing_move_out_rate(s, "community_id", days, period_end, window=window)
+    overall = measures.trailing_move_out_rate(s, None, days, period_end, window=window)
+    rows = measures.as_group_column(per_community.unionByName(overall), "community_id")
+    return rows.select("community_id", "window_start", "window_end", "move_outs", "avg_occupied_residents",
+                       "move_out_rate")
+
+
+def resident_days_measure(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return measures.resident_days_measure(s.fact_resident_month, s.dim_resident)
+
+
+def incident_count_by_care_level(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return measures.incident_count_by_care_level(s.fact_resident_month, s.fact_incident)
+
+
+def incident_rate_by_care_level_period(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return measures.incident_rate_by_care_level_period(s.fact_resident_month, s.fact_incident, s.dim_resident)
+
+
+def occupancy_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.occupancy_month_over_month(_star(spark, folder))
+
+
+def occupancy_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.occupancy_by_region_month(_star(spark, folder))
+
+
+def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.headline_kpis(_star(spark, folder), None).drop("_g")
+
+
+def kpis_by_region_for_period(spark: SparkSession, folder: str, period_start: str | None = None,
+                              period_end: str | None = None) -> DataFrame:
+    """Headline KPIs per region; the default period is the whole calendar."""
+    s = _star(spark, folder)
+    rows = measures.headline_kpis(s, "region", period_start, period_end)
+    return measures.as_group_column(rows, "region").select(
+        "region", "occupancy", "trailing_move_out_rate", "incident_rate", "occupied_residents"
+    )
+
+
+# Row security --------------------------------------------------------------------
+
+# Users the security reports are shown for when no user is named: a regional
+# director (region role) and a community director (community role).
+EXAMPLE_REGION_USER = "ops.sw@example.com"
+EXAMPLE_COMMUNITY_USER = "ed.c007@example.com"
+
+
+def _visible(spark: SparkSession, folder: str, role: str, email: str):
+    f = ExportFolder(spark, folder)
+    star = f.star
+    if role == "region":
+        visible = security.visible_by_region(star.dim_community, f.access("region_access"), email)
+    elif role == "community":
+        visible = security.visible_by_community(star.dim_community, f.access("community_access"), email)
+    else:
+        raise ValueError(f"role must be 'region' or 'community', not {role!r}")
+    return star, visible
+
+
+def secure_by_region(spark: SparkSession, folder: str, email: str = EXAMPLE_REGION_USER) -> DataFrame:
+    return _visible(spark, folder, "region", email)[1]
+
+
+def secure_by_community(spark: SparkSession, folder: str, email: str = EXAMPLE_COMMUNITY_USER) -> DataFrame:
+    return _visible(spark, folder, "community", email)[1]
+
+
+def secure_resident_roster(spark: SparkSession, folder: str, email: str = EXAMPLE_REGION_USER,
+                           role: str = "region") -> DataFrame:
+    star, visible = _visible(spark, folder, role, email)
+    return security.restrict(star.dim_resident, visible)
+
+
+def executive_kpis_for_user(spark: SparkSession, folder: str, email: str = EXAMPLE_REGION_USER,
+                            role: str = "region") -> DataFrame:
+    star, visible = _visible(spark, folder, role, email)
+    return measures.headline_kpis(security.secure_star(star, visible), None).drop("_g")
+
+
+# Operations ------------------------------------------------------------------------
+
+def labor_cost_by_community_month(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.labor_cost_by_community_month(_star(spark, folder).fact_shift)
+
+
+def employee_hours_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.employee_hours_by_month(_star(spark, folder).fact_shift)
+
+
+def labor_hours_per_resident_day(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    days = measures.resident_days_measure(s.fact_resident_month, s.dim_resident)
+    return operations.labor_hours_per_resident_day(s.fact_shift, days)
+
+
+def review_scores_by_community_month(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.review_scores_by_community_month(_star(spark, folder).fact_review)
+
+
+def lead_funnel_by_community_month(spark: SparkSession, folder: str) -> DataFrame:
+    current = latest.latest_leads(ExportFolder(spark, folder).silver("crm_leads"))
+    return operations.lead_funnel_by_community_month(current)
+
+
+def lead_funnel_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.lead_funnel_date_anomalies(ExportFolder(spark, folder).silver("crm_leads"))
+
+
+def care_level_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.care_level_transitions(ExportFolder(spark, folder).silver("care_level_changes"))
+
+
+def rent_by_unit_type_month(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.rent_by_unit_type_month(_star(spark, folder).fact_unit_snapshot)
+
+
+def incident_mix_by_type_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.incident_mix_by_type_severity(_star(spark, folder).fact_incident)
+
+
+def lease_repeat_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.lease_repeat_exports(ExportFolder(spark, folder).silver("lease_register"))
+
+
+def lead_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.lead_id_collisions(ExportFolder(spark, folder).silver("crm_leads"))
+
+
+def late_arrivals_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    f = ExportFolder(spark, folder)
+    out = None
+    for source, column in operations.EVENT_DATE_COLUMNS.items():
+        part = operations.late_arrivals(f.silver(source), column)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# Estimates -----------------------------------------------------------------------
+
+def approx_distinct_residents_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_residents_by_month(_star(spark, folder).fact_resident_month)
+
+
+def approx_distinct_employees_by_community_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_employees_by_community_month(_star(spark, folder).fact_shift)
+
+
+def approx_rent_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_rent_quantiles(_star(spark, folder).fact_unit_snapshot)
