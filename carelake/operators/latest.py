@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.star import earliest_known
 
 LEASE_COLUMNS = [
     "lease_id", "resident_id", "unit_id", "community_id", "move_in_date", "move_out_date",
@@ -96,7 +95,21 @@ def resident_dimension_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "latest_leases", "merge_latest_leases", "latest_leads", "merge_latest_leads", "resident_merge_state",
-    "merge_resident_state", "resident_dimension_from_state", "earliest_known",
-]
+UNIT_ATTRIBUTES = ["community_id", "unit_type"]
+
+
+def unit_merge_state(silver_units: DataFrame) -> DataFrame:
+    """Per unit, ``(source_file, value)`` of its earliest known community and type."""
+    return silver_units.groupBy("unit_id").agg(
+        *[F.min(F.when(F.col(a).isNotNull(), F.struct(F.col("source_file"), F.col(a).alias("v")))).alias(a)
+          for a in UNIT_ATTRIBUTES]
+    )
+
+
+def merge_unit_state(current: DataFrame | None, batch_state: DataFrame) -> DataFrame:
+    rows = batch_state if current is None else current.unionByName(batch_state)
+    return rows.groupBy("unit_id").agg(*[F.min(a).alias(a) for a in UNIT_ATTRIBUTES])
+
+
+def unit_dimension_from_state(state: DataFrame) -> DataFrame:
+    return state.select("unit_id", *[F.col(a)["v"].alias(a) for a in UNIT_ATTRIBUTES])

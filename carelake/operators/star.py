@@ -154,50 +154,55 @@ def dim_care_level(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(lvl,) for lvl in CARE_LEVELS], "care_level string")
 
 
-def fact_resident_month(silver_residents: DataFrame) -> DataFrame:
-    """Each snapshot row dated by the month in its export file name."""
+def fact_resident_month(silver_residents: DataFrame, *extra: str) -> DataFrame:
+    """Each snapshot row dated by the month in its export file name.
+
+    ``extra`` names further columns to carry along (as every fact builder allows).
+    """
     month = export_month_strict("source_file")
     return silver_residents.select(
         "resident_id", "community_id", "care_level", "acuity_score",
-        month.alias("snapshot_month"),
-    ).withColumn("snapshot_date", export_month_date("snapshot_month"))
+        month.alias("snapshot_month"), export_month_date(month).alias("snapshot_date"), *extra,
+    )
 
 
-def fact_unit_snapshot(silver_units: DataFrame) -> DataFrame:
-    return silver_units.select("unit_id", "community_id", "unit_type", "monthly_rent", "snapshot_date")
+def fact_unit_snapshot(silver_units: DataFrame, *extra: str) -> DataFrame:
+    return silver_units.select("unit_id", "community_id", "unit_type", "monthly_rent", "snapshot_date", *extra)
 
 
-def fact_incident(silver_incidents: DataFrame) -> DataFrame:
+def fact_incident(silver_incidents: DataFrame, *extra: str) -> DataFrame:
     return silver_incidents.select(
-        "incident_id", "resident_id", "community_id", "incident_date", "incident_type", "severity", "reported_by"
+        "incident_id", "resident_id", "community_id", "incident_date", "incident_type", "severity", "reported_by",
+        *extra,
     )
 
 
-def fact_lease(silver_leases: DataFrame) -> DataFrame:
+def fact_lease(silver_leases: DataFrame, *extra: str) -> DataFrame:
     return silver_leases.select(
         "lease_id", "resident_id", "unit_id", "community_id", "move_in_date", "move_out_date",
-        "move_out_reason", "monthly_rate",
+        "move_out_reason", "monthly_rate", *extra,
     )
 
 
-def fact_shift(silver_shifts: DataFrame) -> DataFrame:
+def fact_shift(silver_shifts: DataFrame, *extra: str) -> DataFrame:
     """Shifts with ``labor_cost = hours_worked * hourly_rate``, unrounded, NULL-propagating."""
     return silver_shifts.select(
         "shift_id", "community_id", "employee_id", "role", "shift_date", "hours_worked", "hourly_rate",
-        (F.col("hours_worked") * F.col("hourly_rate")).alias("labor_cost"),
+        (F.col("hours_worked") * F.col("hourly_rate")).alias("labor_cost"), *extra,
     )
 
 
-def fact_review(silver_reviews: DataFrame) -> DataFrame:
+def fact_review(silver_reviews: DataFrame, *extra: str) -> DataFrame:
     return silver_reviews.select(
-        "review_id", "community_id", "review_date", "rating", "review_text", "response_text", "responded_at"
+        "review_id", "community_id", "review_date", "rating", "review_text", "response_text", "responded_at",
+        *extra,
     )
 
 
-def fact_lead(silver_leads: DataFrame) -> DataFrame:
+def fact_lead(silver_leads: DataFrame, *extra: str) -> DataFrame:
     return silver_leads.select(
         "lead_id", "community_id", "lead_source", "created_date", "tour_date", "deposit_date",
-        "move_in_date", "status", "lost_reason",
+        "move_in_date", "status", "lost_reason", *extra,
     )
 
 

@@ -22,12 +22,7 @@ def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the bronze tables and returns ``source_name, source_file, rows`` per file."""
-    root = rb.job_root(spark, "bronze")
-    report = rb.RunReport(rb.run_timestamp(), root)
-    try:
-        rb.load_bronze_layer(spark, read_exports(spark, folder), root, report)
-    finally:
-        rb.write_logs(spark, report)
+    report = rb.rebuild(spark, read_exports(spark, folder), rb.job_root(spark, "bronze"), star_tables=[])
     return spark.createDataFrame(report.bronze_files, "source_name string, source_file string, rows bigint")
 
 
@@ -77,3 +72,12 @@ def quarantined_community_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_versions(spark: SparkSession, folder: str) -> DataFrame:
     return sv.schema_versions([read_export_table(spark, folder, s) for s in EXPORT_SOURCES])
+
+
+def incremental_monthly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the exports one month at a time into a fresh folder; returns every table's row count."""
+    from carelake.plans.incremental import IncrementalLoad
+
+    load = IncrementalLoad(spark, rb.job_root(spark, "incremental"))
+    load.run(read_exports(spark, folder))
+    return load.table_counts(EXPORT_SOURCES)

@@ -554,3 +554,26 @@ REFERENCE_SQL = {
     "lead_funnel_date_anomalies": LEAD_FUNNEL_DATE_ANOMALIES_SQL,
     "late_arrivals_by_source": LATE_ARRIVALS_BY_SOURCE_SQL,
 }
+
+STREAM_INCIDENT_COUNTS_SQL = _with("incident_reports") + """
+SELECT community_id, date_trunc('month', incident_date)::DATE AS month_start,
+  count(DISTINCT incident_id)::BIGINT AS incidents
+FROM silver_incident_reports WHERE community_id IS NOT NULL AND incident_date IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_LABOR_BY_DAY_SQL = _with("payroll_shifts") + """
+, l AS (SELECT shift_id, max({'f': source_file, 'c': community_id, 'd': shift_date, 'h': hours_worked,
+          'lc': hours_worked * hourly_rate}) AS v
+        FROM silver_payroll_shifts GROUP BY shift_id)
+SELECT v.c AS community_id, v.d AS shift_date, count(DISTINCT shift_id)::BIGINT AS shifts, sum(v.h) AS hours,
+  sum(v.lc) AS labor_cost
+FROM l GROUP BY ALL
+"""
+
+UPSERT_DIM_RESIDENT_SQL = DIM_RESIDENT_SQL
+
+REFERENCE_SQL.update({
+    "stream_incident_counts": STREAM_INCIDENT_COUNTS_SQL,
+    "stream_labor_by_day": STREAM_LABOR_BY_DAY_SQL,
+    "upsert_dim_resident": UPSERT_DIM_RESIDENT_SQL,
+})

@@ -5,7 +5,8 @@ Every table is overwritten, never appended, and each layer reads the previous
 one back from storage. The cleaned-and-flagged form of a source is checkpointed
 to the shared checkpoint folder once, so the silver table, both quarantine sets
 and the rule counts come from one computation that survives executor loss.
-A source whose cleaning fails is logged REJECTED and the others go on; the
+Sources are processed concurrently (``carelake.plans.layers``). A source whose
+cleaning fails is logged REJECTED and the others go on; the
 star then fails with a clear message if it needs that source. Logs are written
 even when a later layer fails.
 """
@@ -18,11 +19,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators.cleanse import ACUITY_REASON, COMMUNITY_REASON, CleanResult, clean_source
 from carelake.operators.star import CALENDAR_SOURCES, FACT_SOURCES, STAR_TABLES, Star
+from carelake.plans.layers import LayerStore, SourceOutcome, process_sources, run_in_parallel
 from carelake.session import checkpoint_dir
 from carelake.sources import storage
-from carelake.sources.exports import to_bronze
 
 RUN_LOG_SCHEMA = "run_timestamp string, source_file string, layer string, status string, rows bigint, message string"
 QUARANTINE_LOG_SCHEMA = "run_timestamp string, source_file string, reason string, rows bigint"
@@ -69,62 +69,45 @@ class RunReport:
         return spark.createDataFrame(rows, schema)
 
 
-def load_bronze_layer(spark: SparkSession, raw: dict[str, DataFrame], root: str, report: RunReport,
-                      rejected_files: list[tuple[str, str, str]] = ()) -> dict[str, DataFrame]:
-    """Writes one bronze table per source and logs every file with its rows."""
-    out = {}
-    for f, s, reason in rejected_files:
-        report.run_log.append((report.run_ts, f, "Bronze", "REJECTED", 0, reason))
-    for source, rows in raw.items():
-        name = f"bronze_{source}"
-        storage.write_table(to_bronze(rows, report.run_ts), root, "bronze", name)
-        stored = storage.read_table(spark, root, "bronze", name)
-        per_file = stored.groupBy("source_file").count().collect()
-        total = 0
-        for r in sorted(per_file, key=lambda r: r.source_file):
-            report.run_log.append((report.run_ts, r.source_file, "Bronze", "PROCESSED", int(r["count"]), "loaded"))
-            report.bronze_files.append((source, r.source_file, int(r["count"])))
-            total += int(r["count"])
-        report.tables.append(("Bronze", name, total))
-        out[source] = stored
-    return out
+def overwrite_store(spark: SparkSession, root: str) -> LayerStore:
+    def bronze(df: DataFrame, source: str) -> DataFrame:
+        storage.write_table(df, root, "bronze", f"bronze_{source}")
+        return storage.read_table(spark, root, "bronze", f"bronze_{source}")
 
+    def silver(df: DataFrame, source: str) -> DataFrame:
+        storage.write_table(df, root, "silver", f"silver_{source}")
+        return storage.read_table(spark, root, "silver", f"silver_{source}")
 
-def _write_clean(spark: SparkSession, result: CleanResult, root: str, report: RunReport) -> DataFrame:
-    flagged = result.flagged.checkpoint(eager=True)
-    done = CleanResult(result.source, result.bronze, flagged)
-    stats = done.stats().collect()[0]
-    name = f"silver_{result.source}"
-    storage.write_table(done.silver, root, "silver", name)
-    if done.has_acuity_rule:
-        storage.write_quarantine(done.acuity_quarantine, root, result.source, "acuity")
-        if stats.acuity_quarantined:
-            report.quarantine_log.append((report.run_ts, result.source, ACUITY_REASON, int(stats.acuity_quarantined)))
-    if done.has_community_rule:
-        storage.write_quarantine(done.community_quarantine, root, result.source, "community")
-        if stats.community_dropped:
-            report.quarantine_log.append(
-                (report.run_ts, result.source, COMMUNITY_REASON, int(stats.community_dropped))
-            )
-    report.clean_stats.append(tuple(stats))
-    report.tables.append(("Silver", name, int(stats.silver_rows)))
-    report.run_log.append((report.run_ts, result.source, "Silver", "PROCESSED", int(stats.silver_rows), "cleaned"))
-    return storage.read_table(spark, root, "silver", name)
-
-
-def clean_silver_layer(spark: SparkSession, bronze: dict[str, DataFrame], root: str,
-                       report: RunReport) -> dict[str, DataFrame]:
-    """Cleans every source; a failing source is logged REJECTED and skipped."""
-    checkpoint_dir(spark)
-    out = {}
-    for source, rows in bronze.items():
-        data = rows.drop("ingestion_timestamp")
-        try:
-            out[source] = _write_clean(spark, clean_source(source, data), root, report)
-        except Exception as exc:  # the run goes on without this source
-            report.failures[source] = str(exc).splitlines()[0][:500]
-            report.run_log.append((report.run_ts, source, "Silver", "REJECTED", 0, report.failures[source]))
-    return out
+    def quarantine(df: DataFrame, source: str, rule: str) -> None:
+        storage.write_quarantine(df, root, source, rule)
+
+    return LayerStore(bronze, silver, quarantine)
+
+
+def record(report: RunReport, outcomes: list[SourceOutcome], message: str = "loaded") -> None:
+    """Adds the sources' outcomes to the run's logs and table counts, in source order."""
+    for o in outcomes:
+        for f, n in o.bronze_files:
+            report.run_log.append((report.run_ts, f, "Bronze", "PROCESSED", n, message))
+            report.bronze_files.append((o.source, f, n))
+        report.tables.append(("Bronze", f"bronze_{o.source}", o.bronze_rows))
+    for o in outcomes:
+        if o.failure is not None:
+            report.failures[o.source] = o.failure
+            report.run_log.append((report.run_ts, o.source, "Silver", "REJECTED", 0, o.failure))
+            continue
+        report.clean_stats.append(o.stats)
+        report.tables.append(("Silver", f"silver_{o.source}", o.stats[-1]))
+        report.run_log.append((report.run_ts, o.source, "Silver", "PROCESSED", o.stats[-1], "cleaned"))
+        for reason, n in o.quarantine_hits:
+            report.quarantine_log.append((report.run_ts, o.source, reason, n))
+
+
+def load_and_clean(spark: SparkSession, raw: dict[str, DataFrame], root: str,
+                   report: RunReport) -> list[SourceOutcome]:
+    outcomes = process_sources(spark, raw, report.run_ts, overwrite_store(spark, root))
+    record(report, outcomes)
+    return outcomes
 
 
 def build_star_layer(spark: SparkSession, silver: dict[str, DataFrame], bronze: dict[str, DataFrame],
@@ -143,12 +126,15 @@ def build_star_layer(spark: SparkSession, silver: dict[str, DataFrame], bronze:
         return bronze[source]
 
     star = Star(spark, silver=silver_of, raw=raw_of)
-    out = {}
-    for table in tables:
+
+    def write(table: str) -> tuple[str, DataFrame, int]:
         storage.write_table(star.table(table), root, "gold", table)
         stored = storage.read_table(spark, root, "gold", table)
-        stored.createOrReplaceTempView(table)
-        report.tables.append(("Gold", table, stored.count()))
+        return table, stored, stored.count()
+
+    out = {}
+    for table, stored, n in run_in_parallel([lambda t=t: write(t) for t in tables]):
+        report.tables.append(("Gold", table, n))
         out[table] = stored
     return out
 
@@ -165,9 +151,12 @@ def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run
             rejected_files: list[tuple[str, str, str]] = (), star_tables: list[str] = STAR_TABLES) -> RunReport:
     """Full rebuild of every layer into ``output_dir``; returns the run's report."""
     report = RunReport(run_ts or run_timestamp(), output_dir)
+    for f, s, reason in rejected_files:
+        report.run_log.append((report.run_ts, f, "Bronze", "REJECTED", 0, reason))
     try:
-        bronze = load_bronze_layer(spark, raw, output_dir, report, rejected_files)
-        silver = clean_silver_layer(spark, bronze, output_dir, report)
+        outcomes = load_and_clean(spark, raw, output_dir, report)
+        bronze = {o.source: o.bronze for o in outcomes}
+        silver = {o.source: o.silver for o in outcomes if o.failure is None}
         if star_tables:
             build_star_layer(spark, silver, bronze, output_dir, report, star_tables)
     finally:
