@@ -33,13 +33,13 @@ def _single_scope(mapping: DataFrame, column: str, email: str) -> DataFrame:
 def visible_by_region(dim_community: DataFrame, region_access: DataFrame, email: str) -> DataFrame:
     """Communities of the user's one region (columns of ``dim_community``)."""
     scope = _single_scope(region_access, "region", email)
-    return dim_community.join(F.broadcast(scope), "region", "left_semi")
+    return dim_community.join(F.broadcast(scope), "region", "left_semi").select(*dim_community.columns)
 
 
 def visible_by_community(dim_community: DataFrame, community_access: DataFrame, email: str) -> DataFrame:
     """The user's one community, if it is in ``dim_community``."""
     scope = _single_scope(community_access, "community_id", email)
-    return dim_community.join(F.broadcast(scope), "community_id", "left_semi")
+    return dim_community.join(F.broadcast(scope), "community_id", "left_semi").select(*dim_community.columns)
 
 
 def visible_communities(star: Star, role: str, email: str, region_access: DataFrame,
@@ -52,8 +52,9 @@ def visible_communities(star: Star, role: str, email: str, region_access: DataFr
 
 
 def restrict(df: DataFrame, visible: DataFrame) -> DataFrame:
-    """Rows whose ``community_id`` is visible; NULL communities are never visible."""
-    return df.join(F.broadcast(visible.select("community_id")), "community_id", "left_semi")
+    """Rows whose ``community_id`` is visible; NULL communities are never visible.
+    Columns keep their order."""
+    return df.join(F.broadcast(visible.select("community_id")), "community_id", "left_semi").select(*df.columns)
 
 
 def secure_star(star: Star, visible: DataFrame) -> Star:

@@ -577,3 +577,31 @@ REFERENCE_SQL.update({
     "stream_labor_by_day": STREAM_LABOR_BY_DAY_SQL,
     "upsert_dim_resident": UPSERT_DIM_RESIDENT_SQL,
 })
+
+
+def _secure(scope: str, email: str) -> str:
+    """Visible communities of one user; the Spark job fails where this finds two values."""
+    if scope == "region":
+        return (f"visible AS (SELECT * FROM dim_community WHERE region = (SELECT min(region) FROM region_access "
+                f"WHERE lower(email) = lower('{email}') AND region IS NOT NULL))")
+    return (f"visible AS (SELECT * FROM dim_community WHERE community_id = (SELECT min(community_id) "
+            f"FROM community_access WHERE lower(email) = lower('{email}') AND community_id IS NOT NULL))")
+
+
+# The example users the security reports are shown for.
+_REGION_USER = "ops.sw@example.com"
+_COMMUNITY_USER = "ed.c007@example.com"
+
+SECURE_BY_REGION_SQL = _with(*_ALL_COMMUNITY, extra=_DC + ",\n" + _secure("region", _REGION_USER)) + (
+    "SELECT * FROM visible")
+SECURE_BY_COMMUNITY_SQL = _with(*_ALL_COMMUNITY, extra=_DC + ",\n" + _secure("community", _COMMUNITY_USER)) + (
+    "SELECT * FROM visible")
+SECURE_RESIDENT_ROSTER_SQL = _with(
+    *_ALL_COMMUNITY, extra=",\n".join([_DC, _DR, _secure("region", _REGION_USER)])
+) + "SELECT * FROM dim_resident WHERE community_id IN (SELECT community_id FROM visible)"
+
+REFERENCE_SQL.update({
+    "secure_by_region": SECURE_BY_REGION_SQL,
+    "secure_by_community": SECURE_BY_COMMUNITY_SQL,
+    "secure_resident_roster": SECURE_RESIDENT_ROSTER_SQL,
+})
