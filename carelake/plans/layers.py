@@ -50,15 +50,26 @@ class SourceOutcome:
     bronze: DataFrame | None = None
     quarantine_hits: list[tuple[str, int]] = field(default_factory=list)
     failure: str | None = None
+    bronze_failed: bool = False
 
     @property
     def bronze_rows(self) -> int:
         return sum(n for _, n in self.bronze_files)
 
 
+def _reason(exc: Exception) -> str:
+    text = str(exc).strip()
+    return text.splitlines()[0][:500] if text else type(exc).__name__
+
+
 def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str, store: LayerStore) -> SourceOutcome:
     out = SourceOutcome(source)
-    out.bronze = store.bronze(to_bronze(raw, run_ts), source)
+    try:
+        out.bronze = store.bronze(to_bronze(raw, run_ts), source)
+    except Exception as exc:  # the source could not be loaded; the others go on
+        out.failure = _reason(exc)
+        out.bronze_failed = True
+        return out
     data = out.bronze.drop("ingestion_timestamp")
     try:
         result = clean_source(source, data)
@@ -86,7 +97,7 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
             if community:
                 out.quarantine_hits.append((COMMUNITY_REASON, community))
     except Exception as exc:  # the source is reported REJECTED; the others go on
-        out.failure = str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__
+        out.failure = _reason(exc)
         if not out.bronze_files:
             counts = out.bronze.groupBy("source_file").count().collect()
             out.bronze_files = sorted((r.source_file, int(r["count"])) for r in counts)

@@ -87,6 +87,9 @@ def overwrite_store(spark: SparkSession, root: str) -> LayerStore:
 def record(report: RunReport, outcomes: list[SourceOutcome], message: str = "loaded") -> None:
     """Adds the sources' outcomes to the run's logs and table counts, in source order."""
     for o in outcomes:
+        if o.bronze_failed:
+            report.run_log.append((report.run_ts, o.source, "Bronze", "REJECTED", 0, o.failure))
+            continue
         for f, n in o.bronze_files:
             report.run_log.append((report.run_ts, f, "Bronze", "PROCESSED", n, message))
             report.bronze_files.append((o.source, f, n))
@@ -155,7 +158,7 @@ def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run
         report.run_log.append((report.run_ts, f, "Bronze", "REJECTED", 0, reason))
     try:
         outcomes = load_and_clean(spark, raw, output_dir, report)
-        bronze = {o.source: o.bronze for o in outcomes}
+        bronze = {o.source: o.bronze for o in outcomes if not o.bronze_failed}
         silver = {o.source: o.silver for o in outcomes if o.failure is None}
         if star_tables:
             build_star_layer(spark, silver, bronze, output_dir, report, star_tables)
