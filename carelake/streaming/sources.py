@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.cleanse import BAD_COMMUNITY, flag_rules, type_columns
-from carelake.sources.exports import read_export_table, to_bronze
+from carelake.sources.exports import to_bronze
 
 
 def read_export_stream(spark: SparkSession, folder: str, source: str, files_per_trigger: int | None = None,
                        pattern: str | None = None) -> DataFrame:
-    """Raw export rows of ``source`` as a stream over the files in ``folder``."""
-    schema = read_export_table(spark, folder, source).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{source}*.parquet")
+    """Raw export rows of ``source`` as a stream over the files in ``folder``.
+
+    The schema is read once from the files already there; export files of one
+    source share it (all fields are text).
+    """
+    glob = pattern or f"{source}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
