@@ -42,7 +42,19 @@ def _groups(dim_community: DataFrame, by: str | None) -> DataFrame:
     return dim_community.select(F.col(by).alias("_g")).filter(F.col("_g").isNotNull()).distinct()
 
 
-def _in_period(df: DataFrame, date_col: str, start: str | None, end: str | None) -> DataFrame:
+def _in_period(df: DataFrame, date_col: str, start: str | None, end: str | None,
+               calendar: DataFrame | None = None) -> DataFrame:
+    """Rows whose date key lies in ``[start, end]``.
+
+    With ``calendar`` (a one-row frame of ``_lo, _hi``) the open ends default to the
+    calendar's span, so undated rows and rows outside the calendar drop out.
+    Without it an open end does not filter.
+    """
+    if calendar is not None:
+        lo = F.to_date(F.lit(start)) if start else F.col("_lo")
+        hi = F.to_date(F.lit(end)) if end else F.col("_hi")
+        cols = df.columns
+        return df.join(F.broadcast(calendar), F.col(date_col).between(lo, hi)).select(*cols)
     if start is not None:
         df = df.filter(F.col(date_col) >= F.to_date(F.lit(start)))
     if end is not None:
@@ -50,6 +62,11 @@ def _in_period(df: DataFrame, date_col: str, start: str | None, end: str | None)
     return df
 
 
+def calendar_span(star: Star) -> DataFrame:
+    """One row ``_lo, _hi``: the first and last day of the star's calendar."""
+    return star.dim_date.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+
+
 def single_row(*frames: DataFrame) -> DataFrame:
     """Puts global aggregates side by side; every input is exactly one row."""
     out = frames[0]
@@ -187,36 +204,43 @@ def trailing_window(star: Star, days: int = 90, period_end: str | None = None) -
 
 def trailing_move_out_rate(
     star: Star, by: str | None, days: int = 90, period_end: str | None = None,
-    window: DataFrame | None = None,
+    window: DataFrame | None = None, with_total: bool = False,
 ) -> DataFrame:
     """Per group ``_g``: distinct residents moving out in the trailing window over
     the mean monthly occupied residents of the months whose first day lies in it.
 
     The window replaces any period filter. ``window`` may be supplied when the
-    latest move-out must come from a wider star than the one measured.
+    latest move-out must come from a wider star than the one measured. With
+    ``with_total`` an all-groups row (``_g`` = ``ALL``) is added; both levels come
+    from one pass over each fact, through rollups.
     """
     bounds = window if window is not None else trailing_window(star, days, period_end)
     b = F.broadcast(bounds)
+    total = with_total and by is not None
     leases = _grouped(star.fact_lease.filter(F.col("move_out_date").isNotNull()), star.dim_community, by)
-    moves = (
-        leases.join(b, F.col("move_out_date").between(F.col("window_start"), F.col("window_end")))
-        .groupBy("_g")
-        .agg(F.count_distinct("resident_id").alias("move_outs"))
-    )
+    leaving = leases.join(b, F.col("move_out_date").between(F.col("window_start"), F.col("window_end")))
+    if total:
+        moves = leaving.rollup("_g").agg(
+            F.count_distinct("resident_id").alias("move_outs"), F.grouping_id().alias("_gid")
+        ).select(F.when(F.col("_gid") == 1, F.lit(ALL)).otherwise(F.col("_g")).alias("_g"), "move_outs")
+    else:
+        moves = leaving.groupBy("_g").agg(F.count_distinct("resident_id").alias("move_outs"))
     snaps = _grouped(star.fact_resident_month, star.dim_community, by)
-    monthly = (
-        snaps.join(b, F.col("snapshot_date").between(F.col("window_start"), F.col("window_end")))
-        .groupBy("_g", "snapshot_date")
-        .agg(F.count_distinct("resident_id").alias("_monthly"))
-        .groupBy("_g")
-        .agg(F.avg("_monthly").alias("avg_occupied_residents"))
-    )
-    rows = (
-        _groups(star.dim_community, by)
-        .join(moves, "_g", "left")
-        .join(monthly, "_g", "left")
-        .crossJoin(b)
-    )
+    present = snaps.join(b, F.col("snapshot_date").between(F.col("window_start"), F.col("window_end")))
+    if total:
+        monthly = (
+            present.rollup("snapshot_date", "_g")
+            .agg(F.count_distinct("resident_id").alias("_monthly"), F.grouping_id().alias("_gid"))
+            .filter(F.col("_gid") < 3)
+            .select(F.when(F.col("_gid") == 1, F.lit(ALL)).otherwise(F.col("_g")).alias("_g"), "_monthly")
+        )
+    else:
+        monthly = present.groupBy("_g", "snapshot_date").agg(F.count_distinct("resident_id").alias("_monthly"))
+    average = monthly.groupBy("_g").agg(F.avg("_monthly").alias("avg_occupied_residents"))
+    groups = _groups(star.dim_community, by)
+    if total:
+        groups = groups.unionByName(star.spark.range(1).select(F.lit(ALL).alias("_g")))
+    rows = groups.join(moves, "_g", "left").join(average, "_g", "left").crossJoin(b)
     mo = F.coalesce(F.col("move_outs"), F.lit(0)).cast("long")
     avg = F.col("avg_occupied_residents")
     return rows.select(
@@ -285,18 +309,21 @@ def headline_kpis(
     period_end: str | None = None,
     days: int = 90,
     window: DataFrame | None = None,
+    within_calendar: bool = False,
 ) -> DataFrame:
     """The dashboard's headline row per group ``_g``: occupancy, trailing move-out
     rate, incident rate per 100 resident-days and occupied residents.
 
     Residents and units are filtered by ``snapshot_date`` and incidents by
-    ``incident_date`` to the period; the trailing move-out window replaces the
-    period and ends at ``period_end``.
+    ``incident_date`` to the period; with ``within_calendar`` an open period end
+    means the calendar's end (otherwise no filter). The trailing move-out window
+    replaces the period and ends at ``period_end``.
     """
     dc = star.dim_community
-    snaps = _grouped(_in_period(star.fact_resident_month, "snapshot_date", period_start, period_end), dc, by)
-    units = _grouped(_in_period(star.fact_unit_snapshot, "snapshot_date", period_start, period_end), dc, by)
-    incidents = _grouped(_in_period(star.fact_incident, "incident_date", period_start, period_end), dc, by)
+    cal = calendar_span(star) if within_calendar else None
+    snaps = _grouped(_in_period(star.fact_resident_month, "snapshot_date", period_start, period_end, cal), dc, by)
+    units = _grouped(_in_period(star.fact_unit_snapshot, "snapshot_date", period_start, period_end, cal), dc, by)
+    incidents = _grouped(_in_period(star.fact_incident, "incident_date", period_start, period_end, cal), dc, by)
 
     occupied = snaps.groupBy("_g").agg(F.count_distinct("resident_id").alias("occupied_residents"))
     total_units = units.groupBy("_g").agg(F.count_distinct("unit_id").alias("_units"))

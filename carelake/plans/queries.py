@@ -159,10 +159,9 @@ def avg_occupied_residents_by_community(spark: SparkSession, folder: str) -> Dat
 def trailing_move_out_rate(spark: SparkSession, folder: str, days: int = 90, period_end: str | None = None) -> DataFrame:
     """Per community of dim_community plus an all-communities row (NULL id)."""
     s = _star(spark, folder)
-    window = measures.trailing_window(s, days, period_end)
-    per_community = measures.trailing_move_out_rate(s, "community_id", days, period_end, window=window)
-    overall = measures.trailing_move_out_rate(s, None, days, period_end, window=window)
-    rows = measures.as_group_column(per_community.unionByName(overall), "community_id")
+    rows = measures.as_group_column(
+        measures.trailing_move_out_rate(s, "community_id", days, period_end, with_total=True), "community_id"
+    )
     return rows.select("community_id", "window_start", "window_end", "move_outs", "avg_occupied_residents",
                        "move_out_rate")
 
@@ -198,7 +197,7 @@ def kpis_by_region_for_period(spark: SparkSession, folder: str, period_start: st
                               period_end: str | None = None) -> DataFrame:
     """Headline KPIs per region; the default period is the whole calendar."""
     s = _star(spark, folder)
-    rows = measures.headline_kpis(s, "region", period_start, period_end)
+    rows = measures.headline_kpis(s, "region", period_start, period_end, within_calendar=True)
     return measures.as_group_column(rows, "region").select(
         "region", "occupancy", "trailing_move_out_rate", "incident_rate", "occupied_residents"
     )

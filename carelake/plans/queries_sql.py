@@ -605,3 +605,152 @@ REFERENCE_SQL.update({
     "secure_by_community": SECURE_BY_COMMUNITY_SQL,
     "secure_resident_roster": SECURE_RESIDENT_ROSTER_SQL,
 })
+
+# Trailing 90-day move-out rate, per community of dim_community and for all together.
+TRAILING_MOVE_OUT_RATE_SQL = _with(
+    *_ALL_COMMUNITY, extra=",\n".join([_FRM, _FL, _DC, _DD])
+) + """
+, w AS (SELECT least((SELECT max(date) FROM dim_date), (SELECT max(move_out_date) FROM fact_lease)) AS window_end),
+  b AS (SELECT (window_end - INTERVAL 89 DAY)::DATE AS window_start, window_end FROM w),
+  k AS (SELECT community_id FROM dim_community UNION ALL SELECT NULL),
+  mo AS (SELECT l.community_id, count(DISTINCT l.resident_id) AS n FROM fact_lease l, b
+         WHERE l.move_out_date BETWEEN b.window_start AND b.window_end
+           AND l.community_id IN (SELECT community_id FROM dim_community) GROUP BY ALL
+         UNION ALL
+         SELECT NULL, count(DISTINCT l.resident_id) FROM fact_lease l, b
+         WHERE l.move_out_date BETWEEN b.window_start AND b.window_end
+           AND l.community_id IN (SELECT community_id FROM dim_community)),
+  mm AS (SELECT f.community_id, f.snapshot_date, count(DISTINCT f.resident_id) AS n FROM fact_resident_month f, b
+         WHERE f.snapshot_date BETWEEN b.window_start AND b.window_end
+           AND f.community_id IN (SELECT community_id FROM dim_community) GROUP BY ALL
+         UNION ALL
+         SELECT NULL, f.snapshot_date, count(DISTINCT f.resident_id) FROM fact_resident_month f, b
+         WHERE f.snapshot_date BETWEEN b.window_start AND b.window_end
+           AND f.community_id IN (SELECT community_id FROM dim_community) GROUP BY ALL),
+  av AS (SELECT community_id, avg(n) AS a FROM mm GROUP BY ALL)
+SELECT k.community_id, b.window_start, b.window_end, COALESCE(mo.n, 0)::BIGINT AS move_outs,
+  av.a AS avg_occupied_residents,
+  CASE WHEN COALESCE(mo.n, 0) <> 0 AND av.a IS NOT NULL AND av.a <> 0 THEN mo.n / av.a END AS move_out_rate
+FROM k CROSS JOIN b
+LEFT JOIN mo ON k.community_id IS NOT DISTINCT FROM mo.community_id
+LEFT JOIN av ON k.community_id IS NOT DISTINCT FROM av.community_id
+"""
+
+REFERENCE_SQL["trailing_move_out_rate"] = TRAILING_MOVE_OUT_RATE_SQL
+
+_SNAPSHOT_DAYS = """(greatest(0, date_diff('day', greatest(COALESCE(d.admit_date, s.snapshot_date), s.snapshot_date),
+      least(COALESCE(d.discharge_date, s.snapshot_date + INTERVAL 1 MONTH), s.snapshot_date + INTERVAL 1 MONTH)::DATE)))"""
+
+OCCUPANCY_MONTH_OVER_MONTH_SQL = _with(
+    *_ALL_COMMUNITY, extra=",\n".join([_FRM, _FUS, _DC, _DD])
+) + """
+, r AS (SELECT community_id, date_trunc('month', snapshot_date)::DATE AS m, count(DISTINCT resident_id) AS n
+        FROM fact_resident_month WHERE snapshot_date IS NOT NULL GROUP BY ALL),
+  u AS (SELECT community_id, date_trunc('month', snapshot_date)::DATE AS m, count(DISTINCT unit_id) AS n
+        FROM fact_unit_snapshot WHERE snapshot_date IS NOT NULL GROUP BY ALL),
+  occ AS (SELECT COALESCE(r.community_id, u.community_id) AS c, COALESCE(r.m, u.m) AS m,
+            CASE WHEN COALESCE(r.n, 0) > 0 AND COALESCE(u.n, 0) > 0 THEN r.n / u.n END AS occ
+          FROM r FULL JOIN u ON r.community_id = u.community_id AND r.m = u.m),
+  grid AS (SELECT dc.community_id, dd.date AS m FROM dim_community dc CROSS JOIN dim_date dd WHERE day(dd.date) = 1)
+SELECT g.community_id, g.m AS month_start, cur.occ AS occupancy, prev.occ AS previous_occupancy,
+  COALESCE(cur.occ, 0) - prev.occ AS occupancy_mom
+FROM grid g
+LEFT JOIN occ cur ON cur.c = g.community_id AND cur.m = g.m
+LEFT JOIN occ prev ON prev.c = g.community_id AND prev.m = (g.m - INTERVAL 1 MONTH)::DATE
+WHERE prev.occ IS NOT NULL
+"""
+
+INCIDENT_RATE_BY_CARE_LEVEL_PERIOD_SQL = _with(
+    "resident_census", "incident_reports", extra=",\n".join([_FRM, _FI, _DR])
+) + f"""
+, days AS (SELECT s.care_level, sum({_SNAPSHOT_DAYS})::BIGINT AS rd
+           FROM fact_resident_month s LEFT JOIN dim_resident d ON s.resident_id = d.resident_id GROUP BY ALL),
+  cnt AS (SELECT lv.care_level, count(*) AS n
+          FROM (SELECT DISTINCT care_level, resident_id FROM fact_resident_month) lv
+          JOIN fact_incident i ON lv.resident_id = i.resident_id GROUP BY ALL)
+SELECT days.care_level, COALESCE(cnt.n, 0)::BIGINT AS incident_count, days.rd AS resident_days,
+  CASE WHEN COALESCE(cnt.n, 0) <> 0 AND days.rd <> 0 THEN cnt.n * 100.0 / days.rd END AS incident_rate
+FROM days LEFT JOIN cnt ON days.care_level IS NOT DISTINCT FROM cnt.care_level
+"""
+
+
+REFERENCE_SQL.update({
+    "occupancy_month_over_month": OCCUPANCY_MONTH_OVER_MONTH_SQL,
+    "incident_rate_by_care_level_period": INCIDENT_RATE_BY_CARE_LEVEL_PERIOD_SQL,
+})
+
+_KPI_FACTS = ",\n".join([_FRM, _FUS, _FI, _FL, _DR, _DC, _DD])
+
+def _executive_kpis(visible: str | None = None) -> str:
+    """Headline KPIs over all rows, or over the rows of the communities in CTE ``visible``."""
+    def t(name: str) -> str:
+        if visible is None:
+            return name
+        return f"(SELECT * FROM {name} WHERE community_id IN (SELECT community_id FROM visible))"
+
+    extra = _KPI_FACTS if visible is None else _KPI_FACTS + ",\n" + visible
+    return _with(
+        "resident_census", "unit_inventory", "incident_reports", "lease_register", "payroll_shifts",
+        "online_reviews", "crm_leads", extra=extra,
+    ) + f"""
+, b AS (SELECT (e - INTERVAL 89 DAY)::DATE AS lo, e AS hi FROM (
+        SELECT least((SELECT max(date) FROM dim_date), (SELECT max(move_out_date) FROM {t('fact_lease')})) AS e)),
+  occ AS (SELECT count(DISTINCT resident_id) AS n FROM {t('fact_resident_month')}),
+  uni AS (SELECT count(DISTINCT unit_id) AS n FROM {t('fact_unit_snapshot')}),
+  rd AS (SELECT sum({_SNAPSHOT_DAYS}) AS n FROM {t('fact_resident_month')} s
+         LEFT JOIN {t('dim_resident')} d ON s.resident_id = d.resident_id),
+  inc AS (SELECT count(*) AS n FROM {t('fact_incident')} WHERE resident_id IN
+          (SELECT resident_id FROM {t('fact_resident_month')})),
+  mo AS (SELECT count(DISTINCT resident_id) AS n FROM {t('fact_lease')}, b WHERE move_out_date BETWEEN b.lo AND b.hi),
+  mm AS (SELECT avg(n) AS a FROM (SELECT snapshot_date, count(DISTINCT resident_id) AS n
+         FROM {t('fact_resident_month')}, b WHERE snapshot_date BETWEEN b.lo AND b.hi GROUP BY ALL))
+SELECT CASE WHEN occ.n > 0 AND uni.n > 0 THEN occ.n / uni.n END AS occupancy,
+  CASE WHEN mo.n <> 0 AND mm.a IS NOT NULL AND mm.a <> 0 THEN mo.n / mm.a END AS trailing_move_out_rate,
+  CASE WHEN inc.n <> 0 AND rd.n <> 0 THEN inc.n * 100.0 / rd.n END AS incident_rate,
+  occ.n::BIGINT AS occupied_residents
+FROM occ, uni, rd, inc, mo, mm
+"""
+
+
+EXECUTIVE_KPIS_SQL = _executive_kpis()
+EXECUTIVE_KPIS_FOR_USER_SQL = _executive_kpis(_secure("region", _REGION_USER))
+
+KPIS_BY_REGION_FOR_PERIOD_SQL = _with(
+    "resident_census", "unit_inventory", "incident_reports", "lease_register", "payroll_shifts", "online_reviews",
+    "crm_leads", extra=_KPI_FACTS,
+) + f"""
+, p AS (SELECT min(date) AS lo, max(date) AS hi FROM dim_date),
+  b AS (SELECT (e - INTERVAL 89 DAY)::DATE AS lo, e AS hi FROM (
+        SELECT least((SELECT hi FROM p), (SELECT max(move_out_date) FROM fact_lease)) AS e)),
+  s AS (SELECT f.*, c.region FROM fact_resident_month f JOIN dim_community c USING (community_id), p
+        WHERE f.snapshot_date BETWEEN p.lo AND p.hi AND c.region IS NOT NULL),
+  u AS (SELECT f.*, c.region FROM fact_unit_snapshot f JOIN dim_community c USING (community_id), p
+        WHERE f.snapshot_date BETWEEN p.lo AND p.hi AND c.region IS NOT NULL),
+  i AS (SELECT f.*, c.region FROM fact_incident f JOIN dim_community c USING (community_id), p
+        WHERE f.incident_date BETWEEN p.lo AND p.hi AND c.region IS NOT NULL),
+  occ AS (SELECT region, count(DISTINCT resident_id) AS n FROM s GROUP BY ALL),
+  uni AS (SELECT region, count(DISTINCT unit_id) AS n FROM u GROUP BY ALL),
+  rd AS (SELECT s.region, sum({_SNAPSHOT_DAYS}) AS n FROM s LEFT JOIN dim_resident d ON s.resident_id = d.resident_id
+         GROUP BY ALL),
+  inc AS (SELECT i.region, count(*) AS n FROM i JOIN (SELECT DISTINCT region, resident_id FROM s) k
+          ON i.region = k.region AND i.resident_id = k.resident_id GROUP BY ALL),
+  mo AS (SELECT c.region, count(DISTINCT l.resident_id) AS n FROM fact_lease l JOIN dim_community c USING (community_id), b
+         WHERE l.move_out_date BETWEEN b.lo AND b.hi GROUP BY ALL),
+  mm AS (SELECT region, avg(n) AS a FROM (SELECT c.region, f.snapshot_date, count(DISTINCT f.resident_id) AS n
+         FROM fact_resident_month f JOIN dim_community c USING (community_id), b
+         WHERE f.snapshot_date BETWEEN b.lo AND b.hi GROUP BY ALL) GROUP BY ALL),
+  regions AS (SELECT DISTINCT region FROM dim_community WHERE region IS NOT NULL)
+SELECT r.region,
+  CASE WHEN COALESCE(occ.n, 0) > 0 AND COALESCE(uni.n, 0) > 0 THEN occ.n / uni.n END AS occupancy,
+  CASE WHEN COALESCE(mo.n, 0) <> 0 AND mm.a IS NOT NULL AND mm.a <> 0 THEN mo.n / mm.a END AS trailing_move_out_rate,
+  CASE WHEN COALESCE(inc.n, 0) <> 0 AND COALESCE(rd.n, 0) <> 0 THEN inc.n * 100.0 / rd.n END AS incident_rate,
+  COALESCE(occ.n, 0)::BIGINT AS occupied_residents
+FROM regions r LEFT JOIN occ USING (region) LEFT JOIN uni USING (region) LEFT JOIN rd USING (region)
+LEFT JOIN inc USING (region) LEFT JOIN mo USING (region) LEFT JOIN mm USING (region)
+"""
+
+REFERENCE_SQL.update({
+    "executive_kpis": EXECUTIVE_KPIS_SQL,
+    "executive_kpis_for_user": EXECUTIVE_KPIS_FOR_USER_SQL,
+    "kpis_by_region_for_period": KPIS_BY_REGION_FOR_PERIOD_SQL,
+})
