@@ -362,3 +362,37 @@ def as_group_column(df: DataFrame, name: str) -> DataFrame:
     """Renames the group column ``_g`` to ``name`` (the all-data group becomes NULL)."""
     g: Column = F.when(F.col("_g") != ALL, F.col("_g"))
     return df.withColumn(name, g.cast("string")).drop("_g")
+
+
+def incident_rate_by_region_month(star: Star) -> DataFrame:
+    """Incidents per 100 resident-days per region and month.
+
+    Incidents take the snapshot of their resident in the same community and month
+    (as the monthly care-level report does) and resident-days follow the
+    dashboard measure; both are summed per community and month before they are
+    attached to regions through the (bounded) community dimension.
+    """
+    from carelake.functions.rates import pct_half_up
+    from carelake.operators.reports import incidents_by_care_level
+
+    geo = F.broadcast(star.dim_community.select("community_id", "region").filter(F.col("region").isNotNull()))
+    days = (
+        snapshot_days(star.fact_resident_month, star.dim_resident)
+        .groupBy("community_id", F.col("snapshot_date").alias("month_start"))
+        .agg(F.sum("days").alias("_days"))
+        .join(geo, "community_id")
+        .groupBy("region", "month_start")
+        .agg(F.sum("_days").cast("long").alias("resident_days"))
+    )
+    counts = (
+        incidents_by_care_level(star.fact_incident, star.fact_resident_month)
+        .join(geo, "community_id")
+        .groupBy("region", "month_start")
+        .agg(F.sum("incident_count").cast("long").alias("_n"))
+    )
+    joined = days.join(counts, ["region", "month_start"], "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    return joined.select(
+        "region", "month_start", n.alias("incident_count"), "resident_days",
+        pct_half_up(n, F.col("resident_days")).alias("incidents_per_100_resident_days"),
+    )

@@ -203,3 +203,28 @@ def late_arrivals(silver: DataFrame, event_date: str) -> DataFrame:
         F.count_if(ev > em).cast("long").alias("future_rows"),
         F.count_if(F.col(event_date).isNull()).cast("long").alias("undated_rows"),
     )
+
+
+def labor_cost_per_resident_day(fact_shift: DataFrame, resident_days: DataFrame) -> DataFrame:
+    """Labor cost per resident-day per community and month (the cost side of staffing).
+
+    One row per community and month of the resident-days measure; cost is the sum
+    of known shift costs (0 when none); NULL per resident-day when there are no
+    resident-days. Shifts are summed per community and month before the join.
+    """
+    days = (
+        resident_days.filter(F.col("community_id").isNotNull())
+        .groupBy("community_id", "month_start")
+        .agg(F.sum("resident_days").cast("long").alias("resident_days"))
+    )
+    cost = fact_shift.groupBy("community_id", month_start("shift_date").alias("month_start")).agg(
+        F.sum("labor_cost").alias("_cost"), F.count_if(F.col("labor_cost").isNull()).cast("long").alias("_unpriced")
+    )
+    joined = days.join(cost, ["community_id", "month_start"], "left")
+    c = F.coalesce(F.col("_cost"), F.lit(0.0))
+    d = F.col("resident_days")
+    return joined.select(
+        "community_id", "month_start", c.alias("labor_cost"),
+        F.coalesce(F.col("_unpriced"), F.lit(0)).cast("long").alias("unpriced_shifts"), d,
+        F.when(d != 0, c / d).alias("cost_per_resident_day"),
+    )

@@ -313,3 +313,15 @@ def approx_distinct_employees_by_community_month(spark: SparkSession, folder: st
 
 def approx_rent_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_rent_quantiles(_star(spark, folder).fact_unit_snapshot)
+
+
+# Added reports ---------------------------------------------------------------------
+
+def incident_rate_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.incident_rate_by_region_month(_star(spark, folder))
+
+
+def labor_cost_per_resident_day(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    days = measures.resident_days_measure(s.fact_resident_month, s.dim_resident)
+    return operations.labor_cost_per_resident_day(s.fact_shift, days)

@@ -754,3 +754,35 @@ REFERENCE_SQL.update({
     "executive_kpis_for_user": EXECUTIVE_KPIS_FOR_USER_SQL,
     "kpis_by_region_for_period": KPIS_BY_REGION_FOR_PERIOD_SQL,
 })
+
+INCIDENT_RATE_BY_REGION_MONTH_SQL = _with(
+    *_ALL_COMMUNITY, extra=",\n".join([_FRM, _FI, _DR, _DC, _IBC])
+) + f"""
+, days AS (SELECT c.region, s.snapshot_date AS month_start, sum({_SNAPSHOT_DAYS})::BIGINT AS rd
+           FROM fact_resident_month s LEFT JOIN dim_resident d ON s.resident_id = d.resident_id
+           JOIN dim_community c ON s.community_id = c.community_id WHERE c.region IS NOT NULL GROUP BY ALL),
+  cnt AS (SELECT c.region, ibc.month_start, sum(ibc.incident_count) AS n FROM ibc
+          JOIN dim_community c ON ibc.community_id = c.community_id WHERE c.region IS NOT NULL GROUP BY ALL)
+SELECT days.region, days.month_start, COALESCE(cnt.n, 0)::BIGINT AS incident_count, days.rd AS resident_days,
+  {_pct('COALESCE(cnt.n, 0)', 'days.rd')} AS incidents_per_100_resident_days
+FROM days LEFT JOIN cnt ON days.region = cnt.region AND days.month_start = cnt.month_start
+"""
+
+LABOR_COST_PER_RESIDENT_DAY_SQL = _with(
+    "resident_census", "payroll_shifts", extra=",\n".join([_FRM, _DR, _FS])
+) + f"""
+, days AS (SELECT s.community_id, s.snapshot_date AS month_start, sum({_SNAPSHOT_DAYS})::BIGINT AS rd
+           FROM fact_resident_month s LEFT JOIN dim_resident d ON s.resident_id = d.resident_id
+           WHERE s.community_id IS NOT NULL GROUP BY ALL),
+  c AS (SELECT community_id, date_trunc('month', shift_date)::DATE AS month_start, sum(labor_cost) AS cost,
+          count(*) FILTER (WHERE labor_cost IS NULL) AS unpriced FROM fact_shift GROUP BY ALL)
+SELECT days.community_id, days.month_start, COALESCE(c.cost, 0.0) AS labor_cost,
+  COALESCE(c.unpriced, 0)::BIGINT AS unpriced_shifts, days.rd AS resident_days,
+  CASE WHEN days.rd <> 0 THEN COALESCE(c.cost, 0.0) / days.rd END AS cost_per_resident_day
+FROM days LEFT JOIN c ON days.community_id = c.community_id AND days.month_start = c.month_start
+"""
+
+REFERENCE_SQL.update({
+    "incident_rate_by_region_month": INCIDENT_RATE_BY_REGION_MONTH_SQL,
+    "labor_cost_per_resident_day": LABOR_COST_PER_RESIDENT_DAY_SQL,
+})
