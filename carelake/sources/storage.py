@@ -67,3 +67,15 @@ def write_log(df: DataFrame, root: str, name: str, run_label: str) -> str:
         .csv(path)
     )
     return path
+
+
+def read_star(spark: SparkSession, root: str):
+    """The star written by a rebuild (or an incremental load) below ``root``, ready for
+    the reports and measures; hidden partition columns are dropped."""
+    from carelake.operators.star import STAR_TABLES, Star
+
+    tables = {}
+    for name in STAR_TABLES:
+        df = read_table(spark, root, "gold", name)
+        tables[name] = df.drop("_file") if "_file" in df.columns else df
+    return Star.from_tables(spark, tables)

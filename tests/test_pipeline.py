@@ -134,3 +134,16 @@ def test_incremental_load_restarts_and_ends_equal_to_a_rebuild(spark, small, scr
         b = spark.read.parquet(f"{full.output_dir}/{layer}/{name}")
         a = a.select(*b.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_reports_on_the_stored_star_equal_reports_on_the_exports(spark, small, scratch):
+    from carelake.operators import reports
+    from carelake.plans import queries
+    from carelake.sources.storage import read_star
+
+    out = f"{scratch}/warehouse"
+    rb.rebuild(spark, jobs.read_exports(spark, small), out)
+    star = read_star(spark, out)
+    stored = reports.monthly_occupancy(star.fact_resident_month, star.fact_unit_snapshot)
+    direct = queries.monthly_occupancy(spark, small)
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
