@@ -18,10 +18,6 @@ def month_start(col: Column | str) -> Column:
     return F.trunc(_col(col), "month")
 
 
-def next_month_start(col: Column | str) -> Column:
-    return F.add_months(month_start(col), 1)
-
-
 def export_month(source_file: Column | str) -> Column:
     """'YYYY_MM' of the first _YYYY_MM in the file name, NULL when absent."""
     m = F.regexp_extract(_col(source_file), EXPORT_MONTH_PATTERN, 1)
@@ -41,8 +37,3 @@ def export_month_strict(source_file: Column | str) -> Column:
 def export_month_date(month_text: Column | str) -> Column:
     """First day of a 'YYYY_MM' month."""
     return F.to_date(_col(month_text), "yyyy_MM")
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (negative when later is before)."""
-    return F.datediff(later, earlier)

@@ -22,7 +22,8 @@ def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the bronze tables and returns ``source_name, source_file, rows`` per file."""
-    report = rb.rebuild(spark, read_exports(spark, folder), rb.job_root(spark, "bronze"), star_tables=[])
+    report = rb.rebuild(spark, read_exports(spark, folder), rb.job_root(spark, "bronze"), star_tables=[],
+                        clean=False)
     return spark.createDataFrame(report.bronze_files, "source_name string, source_file string, rows bigint")
 
 

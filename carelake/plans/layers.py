@@ -62,7 +62,9 @@ def _reason(exc: Exception) -> str:
     return text.splitlines()[0][:500] if text else type(exc).__name__
 
 
-def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str, store: LayerStore) -> SourceOutcome:
+def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str, store: LayerStore,
+                   clean: bool = True) -> SourceOutcome:
+    """Bronze (and, with ``clean``, silver and quarantine) for one source."""
     out = SourceOutcome(source)
     try:
         out.bronze = store.bronze(to_bronze(raw, run_ts), source)
@@ -71,6 +73,10 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
         out.bronze_failed = True
         return out
     data = out.bronze.drop("ingestion_timestamp")
+    if not clean:
+        counts = out.bronze.groupBy("source_file").count().collect()
+        out.bronze_files = sorted((r.source_file, int(r["count"])) for r in counts)
+        return out
     try:
         result = clean_source(source, data)
         flagged = result.flagged.checkpoint(eager=True)
@@ -105,11 +111,11 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
 
 
 def process_sources(spark: SparkSession, raw: dict[str, DataFrame], run_ts: str, store: LayerStore,
-                    parallelism: int = SOURCE_PARALLELISM) -> list[SourceOutcome]:
+                    parallelism: int = SOURCE_PARALLELISM, clean: bool = True) -> list[SourceOutcome]:
     """Runs ``process_source`` for every source, concurrently; results keep the input order."""
     checkpoint_dir(spark)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(raw)))) as pool:
-        futures = [pool.submit(process_source, spark, s, df, run_ts, store) for s, df in raw.items()]
+        futures = [pool.submit(process_source, spark, s, df, run_ts, store, clean) for s, df in raw.items()]
         return [f.result() for f in futures]
 
 

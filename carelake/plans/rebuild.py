@@ -65,9 +65,6 @@ class RunReport:
     bronze_files: list[tuple[str, str, int]] = field(default_factory=list)
     failures: dict[str, str] = field(default_factory=dict)
 
-    def frame(self, spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-        return spark.createDataFrame(rows, schema)
-
 
 def overwrite_store(spark: SparkSession, root: str) -> LayerStore:
     def bronze(df: DataFrame, source: str) -> DataFrame:
@@ -95,6 +92,8 @@ def record(report: RunReport, outcomes: list[SourceOutcome], message: str = "loa
             report.bronze_files.append((o.source, f, n))
         report.tables.append(("Bronze", f"bronze_{o.source}", o.bronze_rows))
     for o in outcomes:
+        if o.stats is None and o.failure is None:
+            continue
         if o.failure is not None:
             report.failures[o.source] = o.failure
             report.run_log.append((report.run_ts, o.source, "Silver", "REJECTED", 0, o.failure))
@@ -107,8 +106,8 @@ def record(report: RunReport, outcomes: list[SourceOutcome], message: str = "loa
 
 
 def load_and_clean(spark: SparkSession, raw: dict[str, DataFrame], root: str,
-                   report: RunReport) -> list[SourceOutcome]:
-    outcomes = process_sources(spark, raw, report.run_ts, overwrite_store(spark, root))
+                   report: RunReport, clean: bool = True) -> list[SourceOutcome]:
+    outcomes = process_sources(spark, raw, report.run_ts, overwrite_store(spark, root), clean=clean)
     record(report, outcomes)
     return outcomes
 
@@ -151,16 +150,20 @@ def write_logs(spark: SparkSession, report: RunReport) -> None:
 
 
 def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run_ts: str | None = None,
-            rejected_files: list[tuple[str, str, str]] = (), star_tables: list[str] = STAR_TABLES) -> RunReport:
-    """Full rebuild of every layer into ``output_dir``; returns the run's report."""
+            rejected_files: list[tuple[str, str, str]] = (), star_tables: list[str] = STAR_TABLES,
+            clean: bool = True) -> RunReport:
+    """Full rebuild of every layer into ``output_dir``; returns the run's report.
+
+    ``clean=False`` stops after bronze; ``star_tables`` chooses the gold tables.
+    """
     report = RunReport(run_ts or run_timestamp(), output_dir)
     for f, s, reason in rejected_files:
         report.run_log.append((report.run_ts, f, "Bronze", "REJECTED", 0, reason))
     try:
-        outcomes = load_and_clean(spark, raw, output_dir, report)
+        outcomes = load_and_clean(spark, raw, output_dir, report, clean)
         bronze = {o.source: o.bronze for o in outcomes if not o.bronze_failed}
         silver = {o.source: o.silver for o in outcomes if o.failure is None}
-        if star_tables:
+        if star_tables and clean:
             build_star_layer(spark, silver, bronze, output_dir, report, star_tables)
     finally:
         write_logs(spark, report)
