@@ -22,6 +22,7 @@ from carelake.operators import estimates, measures, operations, reports
 from carelake.plans import jobs, queries
 from carelake.plans.incremental import IncrementalLoad
 from carelake.plans.rebuild import rebuild
+from carelake.session import input_size, size_for_input
 from carelake.sources import csv_exports, storage
 
 # Reports that can run on a stored star, by name.
@@ -62,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+    if args.exports:
+        size_for_input(spark, input_size(spark, [args.exports]))
     if args.command == "rebuild":
         rejected = []
         if args.csv:

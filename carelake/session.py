@@ -43,3 +43,35 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="carelake-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+# Bytes a shuffle or scan partition should hold: small enough to stay in executor
+# memory during the full-row duplicate removal, large enough to keep task counts sane.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def size_for_input(spark: SparkSession, input_bytes: int) -> int:
+    """Sizes shuffles and scans for a job reading ``input_bytes`` of exports.
+
+    The widest shuffle removes exact duplicates and so carries whole raw rows;
+    Parquet input expands in memory, so partitions are counted on twice the input
+    size. AQE then coalesces small partitions and splits skewed ones at run time.
+    Returns the shuffle partition count it set.
+    """
+    parts = -(-2 * input_bytes // TARGET_PARTITION_BYTES)
+    parts = max(spark.sparkContext.defaultParallelism, min(MAX_SHUFFLE_PARTITIONS, parts))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(TARGET_PARTITION_BYTES))
+    return parts
+
+
+def input_size(spark: SparkSession, paths: list[str]) -> int:
+    """Total bytes of the files below ``paths`` (from the listing; contents are not read)."""
+    from pyspark.sql import functions as F
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return int(listing.agg(F.sum("length")).collect()[0][0] or 0)
