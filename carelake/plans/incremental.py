@@ -188,19 +188,26 @@ class IncrementalLoad:
             df.write.mode("overwrite").parquet(path)
             return spark.read.parquet(path)
 
-        residents = state("dim_resident")
-        if "resident_census" in silver:
-            residents = latest.merge_resident_state(residents, latest.resident_merge_state(silver["resident_census"]))
-        residents = save("dim_resident", residents)
-        units = state("dim_unit")
-        if "unit_inventory" in silver:
-            units = latest.merge_unit_state(units, latest.unit_merge_state(silver["unit_inventory"]))
-        units = save("dim_unit", units)
-        ids = [silver[s].select("community_id") for s in COMMUNITY_SOURCES if s in silver]
-        previous_ids = state("dim_community")
-        if previous_ids is not None:
-            ids.append(previous_ids.select("community_id"))
-        communities = save("dim_community", dim_community(ids) if ids else None)
+        def residents() -> DataFrame | None:
+            current = state("dim_resident")
+            if "resident_census" in silver:
+                current = latest.merge_resident_state(current, latest.resident_merge_state(silver["resident_census"]))
+            return save("dim_resident", current)
+
+        def units() -> DataFrame | None:
+            current = state("dim_unit")
+            if "unit_inventory" in silver:
+                current = latest.merge_unit_state(current, latest.unit_merge_state(silver["unit_inventory"]))
+            return save("dim_unit", current)
+
+        def communities() -> DataFrame | None:
+            ids = [silver[s].select("community_id") for s in COMMUNITY_SOURCES if s in silver]
+            previous = state("dim_community")
+            if previous is not None:
+                ids.append(previous.select("community_id"))
+            return save("dim_community", dim_community(ids) if ids else None)
+
+        resident_state, unit_state, community_dim = run_in_parallel([residents, units, communities])
         dates = None
         if calendar_months:
             y0, y1 = min(int(m[:4]) for m in calendar_months), max(int(m[:4]) for m in calendar_months)
@@ -208,15 +215,14 @@ class IncrementalLoad:
                              spark.range(1))
 
         gold = {
-            "dim_resident": None if residents is None else latest.resident_dimension_from_state(residents),
-            "dim_unit": None if units is None else latest.unit_dimension_from_state(units),
-            "dim_community": communities,
+            "dim_resident": None if resident_state is None else latest.resident_dimension_from_state(resident_state),
+            "dim_unit": None if unit_state is None else latest.unit_dimension_from_state(unit_state),
+            "dim_community": community_dim,
             "dim_date": dates,
             "dim_care_level": dim_care_level(spark),
         }
-        for name, df in gold.items():
-            if df is not None:
-                df.write.mode("overwrite").parquet(f"{root}/gold/{name}")
+        run_in_parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{root}/gold/{n}")
+                         for n, df in gold.items() if df is not None])
 
     def _write_logs(self, run_log: list, quarantine_log: list, month: str) -> None:
         for name, rows, schema in (("pipeline_run", run_log, RUN_LOG_SCHEMA),
