@@ -396,3 +396,32 @@ def incident_rate_by_region_month(star: Star) -> DataFrame:
         "region", "month_start", n.alias("incident_count"), "resident_days",
         pct_half_up(n, F.col("resident_days")).alias("incidents_per_100_resident_days"),
     )
+
+
+# Single measures per group --------------------------------------------------------
+
+def occupied_residents(star: Star, by: str | None = None) -> DataFrame:
+    """Distinct residents in the resident snapshots per group (not additive over months)."""
+    snaps = _grouped(star.fact_resident_month, star.dim_community, by)
+    counts = snaps.groupBy("_g").agg(F.count_distinct("resident_id").alias("occupied_residents"))
+    return _groups(star.dim_community, by).join(counts, "_g", "left").fillna(0, ["occupied_residents"])
+
+
+def total_units(star: Star, by: str | None = None) -> DataFrame:
+    """Distinct units in the unit snapshots per group; care-level and resident slicers do not touch it."""
+    units = _grouped(star.fact_unit_snapshot, star.dim_community, by)
+    counts = units.groupBy("_g").agg(F.count_distinct("unit_id").alias("total_units"))
+    return _groups(star.dim_community, by).join(counts, "_g", "left").fillna(0, ["total_units"])
+
+
+def current_occupancy(star: Star, by: str | None = None) -> DataFrame:
+    """Occupied residents over total units of the whole selected period (NULL on an empty count)."""
+    rows = occupied_residents(star, by).join(total_units(star, by), "_g")
+    return rows.select("_g", fraction("occupied_residents", "total_units").alias("current_occupancy"))
+
+
+def move_outs(star: Star, by: str | None = None) -> DataFrame:
+    """Distinct residents with a move-out per group (leases are dated by their move-out)."""
+    leases = _grouped(star.fact_lease.filter(F.col("move_out_date").isNotNull()), star.dim_community, by)
+    counts = leases.groupBy("_g").agg(F.count_distinct("resident_id").alias("move_outs"))
+    return _groups(star.dim_community, by).join(counts, "_g", "left").fillna(0, ["move_outs"])

@@ -147,3 +147,8 @@ def test_reports_on_the_stored_star_equal_reports_on_the_exports(spark, small, s
     stored = reports.monthly_occupancy(star.fact_resident_month, star.fact_unit_snapshot)
     direct = queries.monthly_occupancy(spark, small)
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+    from carelake.sources.storage import register_layer
+
+    register_layer(spark, out, "gold", ["fact_lease", "dim_community"])
+    by_sql = spark.sql("SELECT count(*) AS n FROM fact_lease JOIN dim_community USING (community_id)").collect()[0].n
+    assert by_sql == star.fact_lease.filter("community_id IS NOT NULL").count()
