@@ -225,7 +225,7 @@ class IncrementalLoad:
                          for n, df in gold.items() if df is not None])
 
     def _write_logs(self, run_log: list, quarantine_log: list, month: str) -> None:
-        for name, rows, schema in (("pipeline_run", run_log, RUN_LOG_SCHEMA),
+        for name, rows, schema in (("run_log", run_log, RUN_LOG_SCHEMA),
                                    ("quarantine_log", quarantine_log, QUARANTINE_LOG_SCHEMA)):
             df = self.spark.createDataFrame(rows, schema).withColumn(FILE, F.lit(f"batch_{month}"))
             _append(df.coalesce(1), f"{self.root}/logs/{name}", "csv")

@@ -143,7 +143,7 @@ def build_star_layer(spark: SparkSession, silver: dict[str, DataFrame], bronze:
 
 def write_logs(spark: SparkSession, report: RunReport) -> None:
     label = report.run_ts.replace(":", "").replace("-", "").replace(".", "")
-    storage.write_log(spark.createDataFrame(report.run_log, RUN_LOG_SCHEMA), report.output_dir, "pipeline_run", label)
+    storage.write_log(spark.createDataFrame(report.run_log, RUN_LOG_SCHEMA), report.output_dir, "run_log", label)
     storage.write_log(
         spark.createDataFrame(report.quarantine_log, QUARANTINE_LOG_SCHEMA), report.output_dir, "quarantine_log", label
     )
@@ -173,7 +173,7 @@ def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run
 def read_run_log(spark: SparkSession, output_dir: str) -> DataFrame:
     return (
         spark.read.schema(RUN_LOG_SCHEMA + ", run string").option("header", True).option("escape", '"')
-        .option("multiLine", True).csv(f"{output_dir}/logs/pipeline_run").drop("run")
+        .option("multiLine", True).csv(f"{output_dir}/logs/run_log").drop("run")
     )
 
 

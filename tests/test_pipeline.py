@@ -152,3 +152,25 @@ def test_reports_on_the_stored_star_equal_reports_on_the_exports(spark, small, s
     register_layer(spark, out, "gold", ["fact_lease", "dim_community"])
     by_sql = spark.sql("SELECT count(*) AS n FROM fact_lease JOIN dim_community USING (community_id)").collect()[0].n
     assert by_sql == star.fact_lease.filter("community_id IS NOT NULL").count()
+
+
+def test_quarantine_sets_and_log_agree_on_odd_rows(spark, odd, scratch):
+    from carelake.plans import jobs as j
+
+    raw = j.read_exports(spark, odd)
+    report = rb.rebuild(spark, raw, f"{scratch}/odd", star_tables=[])
+    logged = {(s, reason): n for _, s, reason, n in report.quarantine_log}
+    acuity = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
+        f"{scratch}/odd/quarantine/resident_census_invalid_acuity")
+    assert acuity.count() == logged.get(("resident_census", "Acuity score outside documented 1-10 range"), 0)
+    assert acuity.count() == j.quarantined_acuity_rows(spark, odd).count()
+    records = j.quarantined_community_rows(spark, odd)
+    per_source = {r.source_name: r["count"] for r in records.groupBy("source_name").count().collect()}
+    for source, n in per_source.items():
+        assert logged[(source, "Community ID outside C001-C014")] == n
+        stored = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
+            f"{scratch}/odd/quarantine/{source}_invalid_community")
+        assert stored.count() == n
+    log = rb.read_run_log(spark, f"{scratch}/odd")
+    bronze = {r.source_file: r.rows for r in log.filter("layer = 'Bronze'").collect()}
+    assert sum(bronze.values()) == sum(df.count() for df in raw.values())
