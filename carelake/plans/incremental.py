@@ -42,6 +42,7 @@ from carelake.operators.star import (
 )
 from carelake.plans.layers import LayerStore, process_sources, run_in_parallel
 from carelake.plans.rebuild import QUARANTINE_LOG_SCHEMA, RUN_LOG_SCHEMA, RunReport, record, run_timestamp
+from carelake.sources.storage import CSV_WRITE_OPTIONS
 
 FILE = "_file"
 FACT_BUILDERS = {
@@ -67,7 +68,7 @@ def _append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes the batch's partitions (one per export file), replacing only those."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         writer.parquet(path)
 

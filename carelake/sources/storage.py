@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
 
+# CSV writer options that keep every character of a text field: Spark's writer
+# trims leading and trailing blanks unless told otherwise.
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root}/{layer}/{name}"
@@ -46,7 +55,7 @@ def quarantine_path(root: str, source: str, rule: str) -> str:
 def write_quarantine(df: DataFrame, root: str, source: str, rule: str) -> str:
     """Overwrites the CSV set ``{source}_invalid_{rule}`` (with header, even when empty)."""
     path = quarantine_path(root, source, rule)
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
@@ -61,8 +70,7 @@ def write_log(df: DataFrame, root: str, name: str, run_label: str) -> str:
         .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .option("header", True)
-        .option("escape", '"')
+        .options(**CSV_WRITE_OPTIONS)
         .partitionBy("run")
         .csv(path)
     )

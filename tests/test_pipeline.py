@@ -171,6 +171,34 @@ def test_quarantine_sets_and_log_agree_on_odd_rows(spark, odd, scratch):
         stored = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
             f"{scratch}/odd/quarantine/{source}_invalid_community")
         assert stored.count() == n
+        ids = sorted(r.community_id for r in records.filter(F.col("source_name") == source).collect())
+        assert sorted(r.community_id for r in stored.select("community_id").collect()) == ids
     log = rb.read_run_log(spark, f"{scratch}/odd")
     bronze = {r.source_file: r.rows for r in log.filter("layer = 'Bronze'").collect()}
     assert sum(bronze.values()) == sum(df.count() for df in raw.values())
+
+
+def test_csv_round_trip_gives_the_same_bronze_rows(spark, small, scratch):
+    """Each monthly export written as a real CSV file and read back gives the same bronze rows."""
+    import shutil
+
+    from carelake.sources.exports import to_bronze
+    from carelake.sources.storage import CSV_WRITE_OPTIONS
+
+    folder = f"{scratch}/csv"
+    os.makedirs(folder)
+    tables = jobs.read_exports(spark, small)
+    for source in ("resident_census", "online_reviews", "payroll_shifts"):
+        raw = tables[source]
+        for r in raw.select("source_file").distinct().collect():
+            staged = f"{scratch}/stage/{r.source_file}"
+            (raw.filter(F.col("source_file") == r.source_file).drop("source_file").coalesce(1)
+             .write.options(**CSV_WRITE_OPTIONS).csv(staged))
+            part = [p for p in os.listdir(staged) if p.endswith(".csv")][0]
+            shutil.copyfile(os.path.join(staged, part), os.path.join(folder, r.source_file))
+    loaded, rejected, _ = csv_exports.read_csv_exports(spark, folder)
+    assert rejected == []
+    for source, df in loaded.items():
+        expected = to_bronze(tables[source])
+        got = to_bronze(df).select(*expected.columns)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, source
