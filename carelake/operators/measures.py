@@ -325,13 +325,15 @@ def headline_kpis(
     units = _grouped(_in_period(star.fact_unit_snapshot, "snapshot_date", period_start, period_end, cal), dc, by)
     incidents = _grouped(_in_period(star.fact_incident, "incident_date", period_start, period_end, cal), dc, by)
 
-    occupied = snaps.groupBy("_g").agg(F.count_distinct("resident_id").alias("occupied_residents"))
+    # The distinct (group, resident) pairs give the occupied count and the residents
+    # incidents must belong to, from one shuffle.
+    seen = snaps.select("_g", "resident_id").distinct()
+    occupied = seen.groupBy("_g").agg(F.count("resident_id").alias("occupied_residents"))
     total_units = units.groupBy("_g").agg(F.count_distinct("unit_id").alias("_units"))
     resident_days = (
         snapshot_days(snaps, star.dim_resident).groupBy("_g").agg(F.sum("days").cast("long").alias("_days"))
     )
     per_resident = incidents.groupBy("_g", "resident_id").agg(F.count(F.lit(1)).alias("_n"))
-    seen = snaps.select("_g", "resident_id").distinct()
     matched = per_resident.join(seen, ["_g", "resident_id"]).groupBy("_g").agg(
         F.sum("_n").cast("long").alias("_incidents")
     )
