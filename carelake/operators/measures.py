@@ -68,7 +68,8 @@ def calendar_span(star: Star) -> DataFrame:
 
 
 def single_row(*frames: DataFrame) -> DataFrame:
-    """Puts global aggregates side by side; every input is exactly one row."""
+    """Puts global aggregates side by side; every input is exactly one row (a global
+    aggregate without grouping), so the result is one row too."""
     out = frames[0]
     for f in frames[1:]:
         out = out.crossJoin(f)
@@ -240,6 +241,7 @@ def trailing_move_out_rate(
     groups = _groups(star.dim_community, by)
     if total:
         groups = groups.unionByName(star.spark.range(1).select(F.lit(ALL).alias("_g")))
+    # ``b`` is the one-row window, so attaching it adds two columns and no rows.
     rows = groups.join(moves, "_g", "left").join(average, "_g", "left").crossJoin(b)
     mo = F.coalesce(F.col("move_outs"), F.lit(0)).cast("long")
     avg = F.col("avg_occupied_residents")
