@@ -786,3 +786,85 @@ REFERENCE_SQL.update({
     "incident_rate_by_region_month": INCIDENT_RATE_BY_REGION_MONTH_SQL,
     "labor_cost_per_resident_day": LABOR_COST_PER_RESIDENT_DAY_SQL,
 })
+
+# Load and clean reports --------------------------------------------------------------
+
+_SOURCES_ALL = list(_SOURCES)
+_SOURCE_NAME = r"regexp_replace(regexp_replace(source_file, '\.[^./]*$', ''), '_\d{4}_\d{2}$', '')"
+
+LOAD_BRONZE_SQL = f"""SELECT {_SOURCE_NAME} AS source_name, source_file, count(*)::BIGINT AS rows
+FROM ({" UNION ALL ".join(f"SELECT source_file FROM {s}" for s in _SOURCES_ALL)}) GROUP BY ALL
+"""
+
+CLEAN_SILVER_SQL = _with(*_SOURCES_ALL) + "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS source_name, (SELECT count(*) FROM {s})::BIGINT AS bronze_rows,
+  ((SELECT count(*) FROM {s}) - (SELECT count(*) FROM flagged_{s}))::BIGINT AS duplicate_rows,
+  (SELECT count(*) FILTER (WHERE bad_acuity) FROM flagged_{s})::BIGINT AS acuity_quarantined,
+  (SELECT count(*) FILTER (WHERE bad_community) FROM flagged_{s})::BIGINT AS community_dropped,
+  (SELECT count(*) FROM silver_{s})::BIGINT AS silver_rows"""
+    for s in _SOURCES_ALL
+)
+
+QUARANTINED_ACUITY_ROWS_SQL = _with("resident_census") + (
+    "SELECT " + ", ".join(c for c, _ in _SOURCES["resident_census"])
+    + ", source_file FROM flagged_resident_census WHERE bad_acuity"
+)
+
+QUARANTINED_COMMUNITY_ROWS_SQL = _with(*_ALL_COMMUNITY) + "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS source_name, source_file, {_SOURCES[s][0][0]} AS record_id, community_id "
+    f"FROM flagged_{s} WHERE bad_community"
+    for s in _ALL_COMMUNITY
+)
+
+_DU = (
+    "dim_unit AS (SELECT unit_id, min({'f': source_file, 'v': community_id}) FILTER (WHERE community_id IS NOT NULL).v "
+    "AS community_id, min({'f': source_file, 'v': unit_type}) FILTER (WHERE unit_type IS NOT NULL).v AS unit_type "
+    "FROM silver_unit_inventory GROUP BY unit_id)"
+)
+_STAR_COUNTS = [
+    ("dim_community", "dim_community"), ("dim_date", "dim_date"), ("dim_resident", "dim_resident"),
+    ("dim_unit", "dim_unit"), ("dim_care_level", "(SELECT 1 UNION ALL SELECT 2 UNION ALL SELECT 3)"),
+    ("fact_resident_month", "fact_resident_month"), ("fact_incident", "fact_incident"), ("fact_lease", "fact_lease"),
+    ("fact_shift", "fact_shift"), ("fact_review", "silver_online_reviews"), ("fact_lead", "silver_crm_leads"),
+    ("fact_unit_snapshot", "fact_unit_snapshot"),
+]
+_STAR_CTES = ",\n".join([_FRM, _FUS, _FI, _FL, _FS, _DR, _DU, _DC, _DD])
+
+BUILD_GOLD_STAR_SQL = _with(*_SOURCES_ALL, extra=_STAR_CTES) + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {src})::BIGINT AS rows" for name, src in _STAR_COUNTS
+)
+
+REBUILD_ALL_LAYERS_SQL = _with(*_SOURCES_ALL, extra=_STAR_CTES) + "\nUNION ALL\n".join(
+    [f"SELECT 'Bronze' AS layer, 'bronze_{s}' AS table_name, (SELECT count(*) FROM {s})::BIGINT AS rows"
+     for s in _SOURCES_ALL]
+    + [f"SELECT 'Silver', 'silver_{s}', (SELECT count(*) FROM silver_{s})::BIGINT" for s in _SOURCES_ALL]
+    + [f"SELECT 'Gold', '{name}', (SELECT count(*) FROM {src})::BIGINT" for name, src in _STAR_COUNTS]
+)
+
+INCREMENTAL_MONTHLY_LOAD_SQL = REBUILD_ALL_LAYERS_SQL
+
+
+def _headers(source: str) -> str:
+    cols = [c for c, _ in _SOURCES[source]]
+    present = ", ".join(f"CASE WHEN count({c}) > 0 THEN '{c}' END" for c in cols)
+    return (f"SELECT {_SOURCE_NAME} AS source_name, source_file, concat_ws(',', {present}) AS columns "
+            f"FROM {source} GROUP BY source_file")
+
+
+SCHEMA_VERSIONS_SQL = f"""WITH h AS ({" UNION ALL ".join(_headers(s) for s in _SOURCES_ALL)}),
+  v AS (SELECT source_name, columns, min(source_file) AS first_file, count(*)::BIGINT AS n_files,
+          string_agg(source_file, ',' ORDER BY source_file) AS files FROM h GROUP BY ALL)
+SELECT source_name, (row_number() OVER (PARTITION BY source_name ORDER BY first_file))::INT AS version, columns,
+  n_files, files FROM v
+"""
+
+REFERENCE_SQL.update({
+    "load_bronze": LOAD_BRONZE_SQL,
+    "clean_silver": CLEAN_SILVER_SQL,
+    "quarantined_acuity_rows": QUARANTINED_ACUITY_ROWS_SQL,
+    "quarantined_community_rows": QUARANTINED_COMMUNITY_ROWS_SQL,
+    "build_gold_star": BUILD_GOLD_STAR_SQL,
+    "rebuild_all_layers": REBUILD_ALL_LAYERS_SQL,
+    "incremental_monthly_load": INCREMENTAL_MONTHLY_LOAD_SQL,
+    "schema_versions": SCHEMA_VERSIONS_SQL,
+})
