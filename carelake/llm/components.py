@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,13 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ``links`` has long columns u and v in any direction, repeated or not. Each round is
     written to the scratch folder; rounds grow with the logarithm of the longest path.
     """
-    links = scratch.store(links.where("u != v").distinct(), "links-0")
+    run = uuid.uuid4().hex
+    links = scratch.store(links.where("u != v").distinct(), f"links-{run}-0")
     seen, step = None, 0
     while True:
         step += 1
-        links = scratch.store(_star(_star(links, larger=True), larger=False), f"links-{step}")
-        scratch.drop(f"links-{step - 1}")
+        links = scratch.store(_star(_star(links, larger=True), larger=False), f"links-{run}-{step}")
+        scratch.drop(f"links-{run}-{step - 1}")
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             return links

@@ -1,10 +1,11 @@
 """Near-duplicate documents: MinHash signatures in bands, exact confirmation, connected components.
 
 Documents with equal shingle sets form a class, of which one represents all. Candidates
-are representatives that share a band of their signatures. They are compared against
-hubs, a few at a time in each band, and a band is done once its members are known to be
-connected; so large groups of copies never produce all their pairs, and no link that
-joins two components goes unseen.
+are representatives that share a band of their signatures. Each band's members are first
+compared with one hub, which connects most copies of a text. Members of bands that are not
+connected by then are compared only where they share one of their rarest shingles, which
+linked documents always do. So large groups of copies never produce all their pairs, and no
+link that joins two components goes unseen.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.components import components
@@ -26,7 +27,7 @@ BANDS, ROWS = 32, 4
 #: Signatures of linked documents agree in fewer than half of 128 places with a chance below 1e-8.
 LEAST_AGREEMENT = 0.5
 SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
-SETS = "doc_id long, shingles binary"
+SETS = "doc_id long, shingles array<long>"
 
 
 def _universal(count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +70,10 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [x.tobytes() for x in shingle_sets(batch.column(1), SHINGLE_WORDS, SPACED_FOLDED)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+        sets = list(shingle_sets(batch.column(1), SHINGLE_WORDS, SPACED_FOLDED))
+        bounds = np.append(0, np.cumsum([len(x) for x in sets])).astype(np.int32)
+        values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(bounds, values)], names=["doc_id", "shingles"])
 
 
 def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +88,7 @@ def _confirm(percent: int):
         for batch in batches:
             linked = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                a, b = a.values.to_numpy(), b.values.to_numpy()
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
@@ -99,37 +102,63 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", f"{column}_a", f"{column}_b")
 
 
+def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that are linked, as u and v: by signature first, then by their full sets."""
+    close = _with_both(pairs, signed, "signature").mapInArrow(_agree, "a long, b long")
+    return _with_both(close, sets, "shingles").mapInArrow(_confirm(percent), "a long, b long").toDF("u", "v")
+
+
+def _open(members: DataFrame) -> DataFrame:
+    """Members of bands whose members are not all connected yet."""
+    bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return members.join(bands.select("band"), "band")
+
+
+def _rare_pairs(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different components that may be linked: a and b.
+
+    Each document's shingles are put in one common order, rarest first. If two documents are
+    linked, then behind the first shingle that they share both have enough left to reach the
+    overlap that their sizes demand. So only the first few shingles of a document matter, and
+    a copy with many words of its own meets no other copy at all. Of the documents that hold
+    a shingle, those of the largest component are not paired among themselves.
+    """
+    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    held = candidates.join(sizes, "component").join(sets, "doc_id").select("doc_id", "component", "members", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("holders"), F.min("n").alias("least"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.max(F.struct("members", "component")).alias("main"),
+    ).where("holders > 1")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("holders", F.lit(1)), "shingle"))
+    demand = lambda a, b: F.ceil(percent * (a + b) / (100 + percent))
+    left = F.col("n") - F.col("place") + 1
+    ranked = held.join(common, "shingle", "left").withColumn("place", place)
+    ranked = ranked.where((F.col("low") < F.col("high")) & (left >= demand(F.col("n"), F.col("least"))))
+    ranked = ranked.select("shingle", "doc_id", "component", "n", left.alias("left"), (F.col("component") == F.col("main.component")).alias("in_main"))
+    x, y = ranked.where("not in_main").alias("x"), ranked.alias("y")
+    enough = F.least("x.left", "y.left") >= demand(F.col("x.n"), F.col("y.n"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough)
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def _links(docs: DataFrame, members: DataFrame, signed: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Confirmed links (u, v) that connect all that the members of common bands connect.
 
-    Each round takes hubs from every band, compares them with the band's members of other
-    components, and retires them. The first hub of a band is the document that shares most
-    bands with others, which tends to be the original of many copies; the number of hubs
-    doubles each round. Bands whose members are all connected are dropped.
+    The hub of a band is the member that shares most bands with others, which tends to be the
+    original of many copies.
     """
-    candidates = members.select("doc_id").distinct()
-    texts = docs.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = scratch.store(texts.mapInArrow(_shingles, SETS), "sets")
-    found, hubs_each, step = None, 1, 0
-    while True:
-        open_bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-        members = scratch.store(members.join(open_bands, "band"), f"members-{step}")
-        if members.isEmpty():
-            return found
-        salt = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(hubs_each))
-        hubs = members.groupBy("band", salt.alias("salt")).agg(F.max(F.struct("weight", "doc_id", "component")).alias("hub"))
-        hubs = hubs.select("band", F.col("hub.doc_id").alias("hub"), F.col("hub.component").alias("hub_component"))
-        meetings = members.join(hubs, "band").where("component != hub_component")
-        pairs = meetings.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-        close = _with_both(pairs, signed, "signature").mapInArrow(_agree, "a long, b long")
-        links = _with_both(close, sets, "shingles").mapInArrow(_confirm(percent), "a long, b long")
-        links = scratch.store(links.select(F.col("a").alias("u"), F.col("b").alias("v")), f"found-{step}")
-        found = links if found is None else found.unionAll(links)
-        # What is connected by now needs no further comparison.
-        merged = components(found, Scratch(docs.sparkSession, "connected")).select(F.col("u").alias("doc_id"), F.col("v").alias("joined"))
-        rest = members.join(hubs.select("band", F.col("hub").alias("doc_id")), ["band", "doc_id"], "left_anti")
-        members = rest.join(merged, "doc_id", "left").select("band", "doc_id", "weight", F.coalesce("joined", "component").alias("component"))
-        hubs_each, step = 2 * hubs_each, step + 1
+    hubs = members.groupBy("band").agg(F.max(F.struct("weight", "doc_id")).alias("hub")).select("band", F.col("hub.doc_id").alias("hub"))
+    met = members.join(hubs, "band").where("doc_id != hub")
+    pairs = met.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+    links = scratch.store(_confirmed(pairs, signed, sets, percent), "hub-links")
+    joined = components(links, scratch).select(F.col("u").alias("doc_id"), F.col("v").alias("lowest"))
+    # A hub has met all members of its band, so it need not be compared there again.
+    rest = met.join(joined, "doc_id", "left").select("band", "doc_id", F.coalesce("lowest", "doc_id").alias("component"))
+    candidates = scratch.store(_open(rest).select("doc_id", "component").distinct(), "candidates")
+    more = scratch.store(_confirmed(_rare_pairs(candidates, sets, percent), signed, sets, percent), "rare-links")
+    return links.unionAll(more)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -157,11 +186,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = scratch.store(banded.join(shared, "band"), "shared-bands")
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    members = members.select("band", "doc_id").join(weights, "doc_id").withColumn("component", F.col("doc_id"))
+    members = members.select("band", "doc_id").join(weights, "doc_id")
     links = _links(docs, members, originals.dropDuplicates(["doc_id"]), percent, scratch)
 
     equal = classed.where("doc_id != class").select(F.col("doc_id").alias("u"), F.col("class").alias("v"))
-    joined = components(equal if links is None else equal.unionAll(links), scratch)
+    joined = components(equal.unionAll(links), scratch)
     reached = joined.select(F.col("u").alias("doc_id"), F.col("v").alias("lowest"))
     component = F.coalesce("lowest", "doc_id")
     return signed.select("doc_id", "n_shingles").join(reached, "doc_id", "left").select(
