@@ -27,37 +27,46 @@ PIECES = (
 )
 
 
-def balance(sizes: list[int], windows: int) -> list[list[int]]:
-    """Divides items over ``windows`` with near-equal totals (Karmarkar-Karp differencing).
+def balance(sizes: list[int], windows: int) -> np.ndarray:
+    """The window of each item when items are divided over ``windows`` with near-equal totals.
 
-    Returns the item numbers of each window. Ties are broken by item number.
+    Karmarkar-Karp differencing: of the two partial partitions with the largest spread, the
+    fullest window of one is joined with the emptiest of the other. Only sums are merged;
+    which window an item came to is read off the merges in reverse. Ties go by item number.
     """
     heap = []
     for item, size in enumerate(sizes):
         sums = np.zeros(windows, np.int64)
         sums[0] = size
-        heap.append((-size, item, sums, [[item], *([] for _ in range(windows - 1))]))
+        heap.append((-size, item, sums))
     heapq.heapify(heap)
+    merges: list[tuple[int, int, np.ndarray]] = []  # the two partitions, and how the joined windows were sorted
     while len(heap) > 1:
-        _, tie, sums, members = heapq.heappop(heap)
-        _, _, others, other_members = heapq.heappop(heap)
-        merged = sums + others[::-1]  # both are in descending order
-        order = np.argsort(-merged, kind="stable")
-        other_members.reverse()
-        members = [members[k] + other_members[k] for k in order.tolist()]
-        merged = merged[order]
-        merged -= merged[-1]
-        heapq.heappush(heap, (-int(merged[0]), tie, merged, members))
-    return heap[0][3] if heap else [[] for _ in range(windows)]
-
-
-def fill(sizes: list[int], capacity: int) -> list[list[int]]:
+        _, one, sums = heapq.heappop(heap)
+        _, other, others = heapq.heappop(heap)
+        joined = sums + others[::-1]  # both are in descending order
+        order = np.argsort(-joined, kind="stable")
+        joined = joined[order]
+        heapq.heappush(heap, (int(joined[-1] - joined[0]), len(sizes) + len(merges), joined - joined[-1]))
+        merges.append((one, other, order))
+    window, placed = np.zeros(len(sizes), np.int64), {heap[0][1]: np.arange(windows)} if heap else {}
+    for number in range(len(merges) - 1, -1, -1):
+        one, other, order = merges[number]
+        unsorted = np.empty(windows, np.int64)
+        unsorted[order] = placed.pop(len(sizes) + number)
+        placed[one], placed[other] = unsorted, unsorted[::-1]
+    for item, where in placed.items():
+        window[item] = where[0]
+    return window
+
+
+def fill(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """Balanced windows of at most ``capacity``: as few as hold the total, more if one overflows."""
-    windows = max(1, -(-sum(sizes) // capacity))
+    windows = max(1, -(-int(sizes.sum()) // capacity))
     while True:
-        found = balance(sizes, windows)
-        if max(sum(sizes[k] for k in window) for window in found) <= capacity:
-            return [window for window in found if window]
+        window = balance(sizes.tolist(), windows)
+        if np.bincount(window, sizes, windows).max() <= capacity:
+            return window
         windows += 1
 
 
@@ -98,8 +107,9 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
             rest = np.flatnonzero(~whole)
             edges = np.cumsum(length[rest]) // (capacity * GROUP_WINDOWS)
             for group in np.split(rest, np.flatnonzero(np.diff(edges)) + 1) if len(rest) else []:
-                for window in fill(length[group].tolist(), capacity):
-                    members = group[sorted(window)]
+                window = fill(length[group], capacity)
+                order = np.argsort(window, kind="stable")
+                for members in np.split(group[order], np.flatnonzero(np.diff(window[order])) + 1):
                     sequence[members] = made
                     offset[members] = np.cumsum(length[members]) - length[members]
                     filled[members] = length[members].sum()
