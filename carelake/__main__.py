@@ -85,6 +85,8 @@ def main(argv: list[str] | None = None) -> None:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(50, truncate=False)
+            if (rows := df.count()) > 50:
+                print(f"50 of {rows} rows; write all of them with --out")
 
 
 if __name__ == "__main__":

@@ -193,8 +193,9 @@ def occupancy_by_region_month(star: Star) -> DataFrame:
 def trailing_window(star: Star, days: int = 90, period_end: str | None = None) -> DataFrame:
     """One row ``window_start, window_end``: the window ends at the earlier of
     ``period_end`` (default the calendar's last day) and the latest move-out of
-    the star's leases, whatever the slicers; it spans ``days`` days."""
-    last_move = star.fact_lease.agg(F.max("move_out_date").alias("_last_move"))
+    the star's leases before any slicer; it spans ``days`` days."""
+    leases = star.fact_lease if star.unsliced_leases is None else star.unsliced_leases
+    last_move = leases.agg(F.max("move_out_date").alias("_last_move"))
     if period_end is None:
         end = star.dim_date.agg(F.max("date").alias("_end"))
     else:
@@ -275,8 +276,7 @@ def incident_count_by_care_level(fact_resident_month: DataFrame, fact_incident:
     residents = fact_resident_month.select("resident_id").distinct()
     total = (
         per_resident.join(residents, "resident_id", "left_semi")
-        .agg(F.sum("_n").cast("long").alias("incident_count"))
-        .filter(F.col("incident_count") > 0)
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("incident_count"))
         .select(F.lit(None).cast("string").alias("care_level"), F.lit(True).alias("total"), "incident_count")
     )
     return by_level.unionByName(total)

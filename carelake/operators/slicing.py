@@ -51,7 +51,9 @@ def slice_star(
         if values is not None:
             tables = {n: t.filter(F.col(column).isin(list(values))) if column in t.columns else t
                       for n, t in tables.items()}
-    return Star.from_tables(star.spark, tables)
+    sliced = Star.from_tables(star.spark, tables)
+    sliced.unsliced_leases = star.table("fact_lease") if star.unsliced_leases is None else star.unsliced_leases
+    return sliced
 
 
 def _between(df: DataFrame, column: str, start: str | None, end: str | None) -> DataFrame:

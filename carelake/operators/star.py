@@ -229,6 +229,8 @@ class Star:
         self._community_ids = community_ids or (lambda s: self._silver(s).select("community_id"))
         self._span = calendar_span
         self._given: dict[str, DataFrame] = {}
+        # Set by slicers: the leases whose latest move-out anchors the trailing window.
+        self.unsliced_leases: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> Star:

@@ -10,9 +10,10 @@ is brought up to date, ending equal to a full rebuild over the same months.
   known value per attribute with the file it came from; earliest admission,
   latest discharge), merged per batch into a new version. The merge is
   commutative and idempotent, so batch order and replays do not matter.
-* A manifest of loaded files is written last for each batch. On restart, files
-  in the manifest are skipped, and a batch that did not reach its manifest
-  entry is loaded again from the last committed state.
+* A manifest of loaded files is written last for each batch. It names only files
+  of sources that were loaded and cleaned; files of a source that failed stay
+  pending. On restart, files in the manifest are skipped, and the others are
+  loaded again on top of the last committed state.
 """
 
 from __future__ import annotations
@@ -58,10 +59,13 @@ MANIFEST_SCHEMA = "source_name string, source_file string, export_month string,
 
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none; an unreadable table is an error."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -159,6 +163,7 @@ class IncrementalLoad:
         outcomes = process_sources(spark, batch_raw, self.run_ts, self._store(names))
         record(report, outcomes, message=f"batch {month}")
         silver_batches = {o.source: o.silver for o in outcomes if o.failure is None}
+        loaded = [(source, f) for source, f in files if source in silver_batches]
 
         def write_fact(fact: str, source: str) -> None:
             rows = FACT_BUILDERS[fact](silver_batches[source].withColumn(FILE, F.col("source_file")), FILE)
@@ -166,14 +171,15 @@ class IncrementalLoad:
 
         run_in_parallel([lambda f=f, s=s: write_fact(f, s) for f, s in FACT_SOURCES.items() if s in silver_batches])
         calendar_months = self.calendar_months() | (
-            {month} if any(s in CALENDAR_SOURCES for s, _ in files) and month else set()
+            {month} if any(s in CALENDAR_SOURCES for s, _ in loaded) and month else set()
         )
         self._merge_dimensions(silver_batches, seq, calendar_months)
-        self._write_logs(report.run_log, report.quarantine_log, month)
-        manifest = spark.createDataFrame(
-            [(s, f, month, seq, self.run_ts) for s, f in files], MANIFEST_SCHEMA
-        ).withColumn(FILE, F.col("source_file"))
-        _append(manifest, f"{root}/_manifest")
+        self._write_logs(report.run_log, report.quarantine_log, f"{seq}_{month}")
+        if loaded:
+            manifest = spark.createDataFrame(
+                [(s, f, month, seq, self.run_ts) for s, f in loaded], MANIFEST_SCHEMA
+            ).withColumn(FILE, F.col("source_file"))
+            _append(manifest, f"{root}/_manifest")
 
     def _merge_dimensions(self, silver: dict[str, DataFrame], seq: int, calendar_months: set[str]) -> None:
         spark, root = self.spark, self.root
@@ -225,10 +231,11 @@ class IncrementalLoad:
         run_in_parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{root}/gold/{n}")
                          for n, df in gold.items() if df is not None])
 
-    def _write_logs(self, run_log: list, quarantine_log: list, month: str) -> None:
+    def _write_logs(self, run_log: list, quarantine_log: list, batch: str) -> None:
+        """Writes the batch's log rows; a batch that is retried replaces its own."""
         for name, rows, schema in (("run_log", run_log, RUN_LOG_SCHEMA),
                                    ("quarantine_log", quarantine_log, QUARANTINE_LOG_SCHEMA)):
-            df = self.spark.createDataFrame(rows, schema).withColumn(FILE, F.lit(f"batch_{month}"))
+            df = self.spark.createDataFrame(rows, schema).withColumn(FILE, F.lit(f"batch_{batch}"))
             _append(df.coalesce(1), f"{self.root}/logs/{name}", "csv")
 
     # Results -------------------------------------------------------------------

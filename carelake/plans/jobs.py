@@ -13,7 +13,8 @@ from carelake.operators.cleanse import community_quarantine_records
 from carelake.plans import rebuild as rb
 from carelake.plans.folder import ExportFolder
 from carelake.sources import schema_versions as sv
-from carelake.sources.exports import EXPORT_SOURCES, read_export_table
+from carelake.sources import storage
+from carelake.sources.exports import EXPORT_SOURCES, read_export_table, source_of
 
 
 def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -24,7 +25,8 @@ def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the bronze tables and returns ``source_name, source_file, rows`` per file."""
     report = rb.rebuild(spark, read_exports(spark, folder), rb.job_root(spark, "bronze"), star_tables=[],
                         clean=False)
-    return spark.createDataFrame(report.bronze_files, "source_name string, source_file string, rows bigint")
+    rows = [(source_of(f or ""), f, n) for _, f, n in report.bronze_files]
+    return spark.createDataFrame(rows, "source_name string, source_file string, rows bigint")
 
 
 def clean_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,9 +36,10 @@ def clean_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_gold_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes every layer; returns ``table_name, rows`` of the twelve star tables."""
+    """Writes every layer and makes each star table readable by its name; returns ``table_name, rows``."""
     report = rb.rebuild(spark, read_exports(spark, folder), rb.job_root(spark, "gold"))
     rows = [(t, n) for layer, t, n in report.tables if layer == "Gold"]
+    storage.register_layer(spark, report.output_dir, "gold", [t for t, _ in rows])
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
@@ -56,17 +59,22 @@ def quarantine_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_acuity_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).clean("resident_census").acuity_quarantine
+    """Writes the census rows with an invalid acuity score as a CSV set and returns what it holds."""
+    rows = ExportFolder(spark, folder).clean("resident_census").acuity_quarantine
+    path = storage.write_quarantine(rows, rb.job_root(spark, "quarantine"), "resident_census", "acuity")
+    return storage.read_quarantine(spark, path, rows.schema)
 
 
 def quarantined_community_rows(spark: SparkSession, folder: str) -> DataFrame:
-    f = ExportFolder(spark, folder)
+    """Writes each source's rows of unknown communities as a CSV set and returns what they hold."""
+    f, root = ExportFolder(spark, folder), rb.job_root(spark, "quarantine")
     out = None
     for source in EXPORT_SOURCES:
         result = f.clean(source)
         if not result.has_community_rule:
             continue
-        part = community_quarantine_records(result)
+        rows = community_quarantine_records(result)
+        part = storage.read_quarantine(spark, storage.write_quarantine(rows, root, source, "community"), rows.schema)
         out = part if out is None else out.unionByName(part)
     return out
 

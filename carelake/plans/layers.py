@@ -58,8 +58,7 @@ class SourceOutcome:
 
 
 def _reason(exc: Exception) -> str:
-    text = str(exc).strip()
-    return text.splitlines()[0][:500] if text else type(exc).__name__
+    return str(exc).strip() or type(exc).__name__
 
 
 def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str, store: LayerStore,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from carelake.functions.calendar import export_month
 from carelake.operators import latest
@@ -20,15 +20,31 @@ from carelake.plans.folder import ExportFolder
 from carelake.plans.rebuild import job_root
 
 
-def export_months(df: DataFrame) -> list[str]:
-    """The distinct export months named in ``source_file``, in order (one per file group)."""
-    months = df.select(export_month("source_file").alias("m")).distinct().collect()
-    return sorted(r.m for r in months if r.m is not None)
+NO_MONTH = "none"
+
+
+def monthly_batches(raw: DataFrame, cleaned: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The cleaned rows split by export month, in order; files whose name has no month come first.
+
+    File names are listed from the raw rows, one column wide, and each batch filters on
+    exact names, which the scan can use to skip data.
+    """
+    files = raw.select("source_file").distinct().select("source_file", export_month("source_file").alias("month")).collect()
+    months: dict[str, list[str | None]] = {}
+    for name, month in files:
+        months.setdefault(month or NO_MONTH, []).append(name)
+    order = sorted(months, key=lambda month: (month != NO_MONTH, month))
+
+    def named(names: list[str | None]) -> DataFrame:
+        chosen = F.col("source_file").isin([n for n in names if n is not None])
+        return cleaned.filter(chosen | F.col("source_file").isNull() if None in names else chosen)
+
+    return [(month, named(months[month])) for month in order]
 
 
-def monthly_batches(silver: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The cleaned rows split by export month; the filter on ``source_file`` reaches the scan."""
-    return [(m, silver.filter(export_month("source_file") == m)) for m in export_months(silver)]
+def _batches(spark: SparkSession, folder: str, source: str) -> list[tuple[str, DataFrame]]:
+    exports = ExportFolder(spark, folder)
+    return monthly_batches(exports.raw(source), exports.silver(source))
 
 
 def merge_in_order(spark: SparkSession, batches: list[tuple[str, DataFrame]],
@@ -44,18 +60,15 @@ def merge_in_order(spark: SparkSession, batches: list[tuple[str, DataFrame]],
 
 
 def upsert_leases_latest(spark: SparkSession, folder: str) -> DataFrame:
-    silver = ExportFolder(spark, folder).silver("lease_register")
-    return merge_in_order(spark, monthly_batches(silver), latest.merge_latest_leases, job_root(spark, "leases"))
+    return merge_in_order(spark, _batches(spark, folder, "lease_register"), latest.merge_latest_leases, job_root(spark, "leases"))
 
 
 def upsert_leads_latest(spark: SparkSession, folder: str) -> DataFrame:
-    silver = ExportFolder(spark, folder).silver("crm_leads")
-    return merge_in_order(spark, monthly_batches(silver), latest.merge_latest_leads, job_root(spark, "leads"))
+    return merge_in_order(spark, _batches(spark, folder, "crm_leads"), latest.merge_latest_leads, job_root(spark, "leads"))
 
 
 def upsert_dim_resident(spark: SparkSession, folder: str) -> DataFrame:
-    silver = ExportFolder(spark, folder).silver("resident_census")
-    batches = [(m, latest.resident_merge_state(b)) for m, b in monthly_batches(silver)]
+    batches = [(m, latest.resident_merge_state(b)) for m, b in _batches(spark, folder, "resident_census")]
     state = merge_in_order(spark, batches, latest.merge_resident_state, job_root(spark, "residents"))
     return latest.resident_dimension_from_state(state)
 

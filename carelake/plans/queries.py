@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import estimates, latest, measures, operations, reports, security
 from carelake.plans.folder import ExportFolder
+from carelake.plans.rebuild import job_root, rebuild
+from carelake.sources.exports import read_export_table
+from carelake.sources.storage import read_table
 
 
 def _star(spark: SparkSession, folder: str):
@@ -19,36 +22,44 @@ def _star(spark: SparkSession, folder: str):
 
 # Cleaned sources -------------------------------------------------------------
 
+def _stored_silver(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Loads and cleans one source, writes its tables and quarantine sets, and returns the cleaned table."""
+    report = rebuild(spark, {source: read_export_table(spark, folder, source)}, job_root(spark, source), star_tables=[])
+    if report.failures:
+        raise RuntimeError(f"{source} was rejected: {report.failures[source]}")
+    return read_table(spark, report.output_dir, "silver", f"silver_{source}")
+
+
 def silver_resident_census(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).silver("resident_census")
+    return _stored_silver(spark, folder, "resident_census")
 
 
 def silver_unit_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).silver("unit_inventory")
+    return _stored_silver(spark, folder, "unit_inventory")
 
 
 def silver_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).silver("incident_reports")
+    return _stored_silver(spark, folder, "incident_reports")
 
 
 def silver_care_level_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).silver("care_level_changes")
+    return _stored_silver(spark, folder, "care_level_changes")
 
 
 def silver_lease_register(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).silver("lease_register")
+    return _stored_silver(spark, folder, "lease_register")
 
 
 def silver_payroll_shifts(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).silver("payroll_shifts")
+    return _stored_silver(spark, folder, "payroll_shifts")
 
 
 def silver_online_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).silver("online_reviews")
+    return _stored_silver(spark, folder, "online_reviews")
 
 
 def silver_crm_leads(spark: SparkSession, folder: str) -> DataFrame:
-    return ExportFolder(spark, folder).silver("crm_leads")
+    return _stored_silver(spark, folder, "crm_leads")
 
 
 # Star tables -----------------------------------------------------------------

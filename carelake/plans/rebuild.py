@@ -1,8 +1,8 @@
 """The full rebuild: raw exports -> bronze -> silver (+ quarantine) -> gold star,
 with a run log and a quarantine log.
 
-Every table is overwritten, never appended, and each layer reads the previous
-one back from storage. The cleaned-and-flagged form of a source is checkpointed
+Each run writes to a new folder below the warehouse, which becomes the current one when
+the run ends, and each layer reads the previous one back from storage. The cleaned-and-flagged form of a source is checkpointed
 to the shared checkpoint folder once, so the silver table, both quarantine sets
 and the rule counts come from one computation that survives executor loss.
 Sources are processed concurrently (``carelake.plans.layers``). A source whose
@@ -152,34 +152,39 @@ def write_logs(spark: SparkSession, report: RunReport) -> None:
 def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run_ts: str | None = None,
             rejected_files: list[tuple[str, str, str]] = (), star_tables: list[str] = STAR_TABLES,
             clean: bool = True) -> RunReport:
-    """Full rebuild of every layer into ``output_dir``; returns the run's report.
+    """Full rebuild of every layer below ``output_dir``; returns the run's report.
 
+    ``report.output_dir`` is the run's own folder. Folders of earlier runs are left alone;
+    readers that go through ``storage.current_run`` no longer see them.
     ``clean=False`` stops after bronze; ``star_tables`` chooses the gold tables.
     """
-    report = RunReport(run_ts or run_timestamp(), output_dir)
+    run = f"run-{uuid.uuid4().hex}"
+    root = f"{output_dir}/{run}"
+    report = RunReport(run_ts or run_timestamp(), root)
     for f, s, reason in rejected_files:
         report.run_log.append((report.run_ts, f, "Bronze", "REJECTED", 0, reason))
     try:
-        outcomes = load_and_clean(spark, raw, output_dir, report, clean)
+        outcomes = load_and_clean(spark, raw, root, report, clean)
         bronze = {o.source: o.bronze for o in outcomes if not o.bronze_failed}
         silver = {o.source: o.silver for o in outcomes if o.failure is None}
         if star_tables and clean:
-            build_star_layer(spark, silver, bronze, output_dir, report, star_tables)
+            build_star_layer(spark, silver, bronze, root, report, star_tables)
     finally:
         write_logs(spark, report)
+        storage.switch_run(spark, output_dir, run)
     return report
 
 
 def read_run_log(spark: SparkSession, output_dir: str) -> DataFrame:
     return (
         spark.read.schema(RUN_LOG_SCHEMA + ", run string").option("header", True).option("escape", '"')
-        .option("multiLine", True).csv(f"{output_dir}/logs/run_log").drop("run")
+        .option("multiLine", True).csv(f"{storage.current_run(spark, output_dir)}/logs/run_log").drop("run")
     )
 
 
 def read_quarantine_log(spark: SparkSession, output_dir: str) -> DataFrame:
     return (
         spark.read.schema(QUARANTINE_LOG_SCHEMA + ", run string").option("header", True).option("escape", '"')
-        .csv(f"{output_dir}/logs/quarantine_log").drop("run")
+        .csv(f"{storage.current_run(spark, output_dir)}/logs/quarantine_log").drop("run")
     )
 

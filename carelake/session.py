@@ -31,8 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs keep streaming progress and lineage cuts below it. Only when the setting
-    is absent (a local run or a test) a fresh local folder is registered instead.
+    Jobs keep streaming progress and lineage cuts below it. Only in a local session
+    may the setting be absent; a fresh local folder is registered then.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="carelake-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -48,7 +50,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 # Bytes a shuffle or scan partition should hold: small enough to stay in executor
 # memory during the full-row duplicate removal, large enough to keep task counts sane.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def size_for_input(spark: SparkSession, input_bytes: int) -> int:
@@ -60,7 +61,7 @@ def size_for_input(spark: SparkSession, input_bytes: int) -> int:
     Returns the shuffle partition count it set.
     """
     parts = -(-2 * input_bytes // TARGET_PARTITION_BYTES)
-    parts = max(spark.sparkContext.defaultParallelism, min(MAX_SHUFFLE_PARTITIONS, parts))
+    parts = max(spark.sparkContext.defaultParallelism, parts)
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))

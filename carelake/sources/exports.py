@@ -8,6 +8,8 @@ CSV files (``carelake.sources.csv_exports``); both end in ``to_bronze``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def source_name(source_file: Column | str) -> Column:
     return F.regexp_replace(stem, r"_\d{4}_\d{2}$", "")
 
 
+def source_of(file_name: str) -> str:
+    """``source_name`` of one file name."""
+    return re.sub(r"_\d{4}_\d{2}$", "", re.sub(r"\.[^./]*$", "", file_name))
+
+
 def read_export_table(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """The raw export rows of one source stored as ``{folder}/{source}.parquet``."""
     return spark.read.parquet(f"{folder}/{source}.parquet")
@@ -61,19 +68,3 @@ def to_bronze(raw: DataFrame, run_ts: str | None = None) -> DataFrame:
     if run_ts is not None:
         out = out.withColumn("ingestion_timestamp", F.lit(run_ts))
     return out
-
-
-def bronze_file_counts(bronze_by_source: dict[str, DataFrame]) -> DataFrame:
-    """One row per export file: ``source_name, source_file, rows``.
-
-    Only ``source_file`` is scanned; counts are partial-aggregated before the shuffle.
-    """
-    files = None
-    for df in bronze_by_source.values():
-        part = df.select("source_file")
-        files = part if files is None else files.unionByName(part)
-    return (
-        files.groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(source_name("source_file").alias("source_name"), "source_file", "rows")
-    )

@@ -1,12 +1,14 @@
 """Layer storage: Parquet tables, CSV quarantine sets and CSV logs.
 
-Every write overwrites its target, so a rerun never accumulates rows, and every
-table is read back from storage by the next layer, which also cuts lineage.
+A rebuild writes to a folder of its own below the warehouse and names it in a pointer
+once it ends, so readers never see tables of an older run beside those of the current
+one. Every table is read back from storage by the next layer, which also cuts lineage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -34,13 +36,28 @@ def write_table(df: DataFrame, root: str, layer: str, name: str, partition_by: l
     return path
 
 
+def switch_run(spark: SparkSession, root: str, run: str) -> None:
+    """Makes the folder ``run`` below ``root`` the one that readers of ``root`` see."""
+    spark.createDataFrame([(run,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/_current")
+
+
+def current_run(spark: SparkSession, root: str) -> str:
+    """The folder of the latest rebuild into ``root``; ``root`` itself where tables lie in it directly."""
+    try:
+        return f"{root}/{spark.read.text(f'{root}/_current').first()[0]}"
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return root
+        raise
+
+
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, layer, name))
 
 
 def register_layer(spark: SparkSession, root: str, layer: str, names: list[str]) -> dict[str, DataFrame]:
     """Reads stored tables and makes each queryable by its name as a temporary view."""
-    tables = {}
+    root, tables = current_run(spark, root), {}
     for name in names:
         df = read_table(spark, root, layer, name)
         df.createOrReplaceTempView(name)
@@ -59,6 +76,12 @@ def write_quarantine(df: DataFrame, root: str, source: str, rule: str) -> str:
     return path
 
 
+def read_quarantine(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A quarantine set as it was written: blank fields are NULL, quoted empty ones empty text."""
+    options = CSV_WRITE_OPTIONS | {"multiLine": True}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def write_log(df: DataFrame, root: str, name: str, run_label: str) -> str:
     """Overwrites the log ``name``; its CSV lies in a folder named by the run time
     (``run=<label>``), and logs of earlier runs are replaced."""
@@ -82,7 +105,7 @@ def read_star(spark: SparkSession, root: str):
     the reports and measures; hidden partition columns are dropped."""
     from carelake.operators.star import STAR_TABLES, Star
 
-    tables = {}
+    root, tables = current_run(spark, root), {}
     for name in STAR_TABLES:
         df = read_table(spark, root, "gold", name)
         tables[name] = df.drop("_file") if "_file" in df.columns else df

@@ -83,11 +83,13 @@ def test_clean_run_replaces_a_dirty_one(spark, small, scratch):
     report = rb.rebuild(spark, clean, out, run_ts="2025-08-01T00:00:00", star_tables=[])
     assert report.quarantine_log == []
     for source in clean:
-        q = spark.read.option("header", True).csv(f"{out}/quarantine/{source}_invalid_community")
+        q = spark.read.option("header", True).csv(f"{report.output_dir}/quarantine/{source}_invalid_community")
         assert q.count() == 0
     log = rb.read_run_log(spark, out)
     assert {r.run_timestamp for r in log.select("run_timestamp").distinct().collect()} == {"2025-08-01T00:00:00"}
-    assert spark.read.parquet(f"{out}/bronze/bronze_resident_census").count() == clean["resident_census"].count()
+    assert sorted(os.listdir(f"{report.output_dir}/silver")) == ["silver_resident_census", "silver_unit_inventory"]
+    assert sorted(os.listdir(report.output_dir)) == ["bronze", "logs", "quarantine", "silver"]
+    assert spark.read.parquet(f"{report.output_dir}/bronze/bronze_resident_census").count() == clean["resident_census"].count()
 
 
 def test_failed_source_is_rejected_and_star_fails_clearly(spark, small, scratch):
@@ -161,7 +163,7 @@ def test_quarantine_sets_and_log_agree_on_odd_rows(spark, odd, scratch):
     report = rb.rebuild(spark, raw, f"{scratch}/odd", star_tables=[])
     logged = {(s, reason): n for _, s, reason, n in report.quarantine_log}
     acuity = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
-        f"{scratch}/odd/quarantine/resident_census_invalid_acuity")
+        f"{report.output_dir}/quarantine/resident_census_invalid_acuity")
     assert acuity.count() == logged.get(("resident_census", "Acuity score outside documented 1-10 range"), 0)
     assert acuity.count() == j.quarantined_acuity_rows(spark, odd).count()
     records = j.quarantined_community_rows(spark, odd)
@@ -169,7 +171,7 @@ def test_quarantine_sets_and_log_agree_on_odd_rows(spark, odd, scratch):
     for source, n in per_source.items():
         assert logged[(source, "Community ID outside C001-C014")] == n
         stored = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
-            f"{scratch}/odd/quarantine/{source}_invalid_community")
+            f"{report.output_dir}/quarantine/{source}_invalid_community")
         assert stored.count() == n
         ids = sorted(r.community_id for r in records.filter(F.col("source_name") == source).collect())
         assert sorted(r.community_id for r in stored.select("community_id").collect()) == ids
@@ -202,3 +204,51 @@ def test_csv_round_trip_gives_the_same_bronze_rows(spark, small, scratch):
         expected = to_bronze(tables[source])
         got = to_bronze(df).select(*expected.columns)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, source
+
+
+def test_csv_fields_with_line_breaks_and_blank_surplus_fields(spark, scratch):
+    # Made-up export files for the test.
+    _write(scratch, "crm_leads_2025_01.csv", 'id,note\n1,"first\nsecond"\n2,plain\n')
+    _write(scratch, "crm_leads_2025_02.csv", "id,note\n3,x,\n")
+    raw, rejected, _ = csv_exports.read_csv_exports(spark, scratch)
+    rows = sorted((r.id, r.note) for r in raw["crm_leads"].collect())
+    assert rows == [("1", "first\nsecond"), ("2", "plain")]
+    assert rejected == [("crm_leads_2025_02.csv", "crm_leads", "row longer than header")]
+
+
+def test_incremental_load_retries_files_of_a_source_that_failed(spark, small, scratch, monkeypatch):
+    raw = {s: df for s, df in jobs.read_exports(spark, small).items() if s in ("resident_census", "unit_inventory")}
+    inc = f"{scratch}/inc"
+    load = IncrementalLoad(spark, inc)
+    store = load._store
+
+    def failing(names):
+        own = store(names)
+
+        def silver(df, source):
+            if source == "resident_census":
+                raise OSError("disk full")
+            return own.silver(df, source)
+
+        return LayerStore(own.bronze, silver, own.quarantine)
+
+    monkeypatch.setattr(load, "_store", failing)
+    load.run(raw, max_batches=1)
+    assert not any("census" in f for f in load.loaded_files())
+    assert IncrementalLoad(spark, inc).run(raw) == 12  # the first month again, for the census alone
+    full = rb.rebuild(spark, raw, f"{scratch}/full", star_tables=["dim_resident", "fact_resident_month", "fact_unit_snapshot"])
+    for name in ("dim_resident", "fact_resident_month", "fact_unit_snapshot"):
+        b = spark.read.parquet(f"{full.output_dir}/gold/{name}")
+        a = read_partitioned(spark, f"{inc}/gold/{name}").select(*b.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    log = spark.read.option("header", True).csv(f"{inc}/logs/run_log")
+    assert log.filter("status = 'REJECTED'").count() == 1
+    assert log.filter("layer = 'Silver' and status = 'PROCESSED'").count() == 24
+
+
+def test_merges_keep_rows_of_files_without_a_month(spark):
+    from carelake.plans.merges import NO_MONTH, monthly_batches
+
+    rows = spark.createDataFrame([("a", "x_2025_01.csv"), ("b", "walk_ins.csv"), ("c", None)], "id string, source_file string")
+    batches = {month: sorted(r.id for r in df.collect()) for month, df in monthly_batches(rows, rows)}
+    assert batches == {NO_MONTH: ["b", "c"], "2025_01": ["a"]}
