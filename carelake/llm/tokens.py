@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids one Python worker keeps (about 200 bytes each); others are encoded again.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
+#: Bytes of text worked on at a time, which bounds a worker's memory (a longer text is taken whole).
+SLICE_BYTES = 8 << 20
 _BEYOND_LATIN = "\u0180"
 
 
@@ -68,6 +70,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's begin, with the total at the end."""
+        rows = max(1, len(texts) * SLICE_BYTES // max(1, texts.nbytes))
+        parts = [self._encode_slice(texts[k : k + rows]) for k in range(0, len(texts), rows)]
+        pa.default_memory_pool().release_unused()
+        totals = np.cumsum([0, *(bounds[-1] for _, bounds in parts)])
+        bounds = [start + bounds[1:] for start, (_, bounds) in zip(totals[:-1], parts, strict=True)]
+        return np.concatenate([np.zeros(0, self.width), *(ids for ids, _ in parts)]), np.concatenate([np.zeros(1, np.int64), *bounds])
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
         if not self.by_word:
             parts = self._encode(texts.to_pylist())
