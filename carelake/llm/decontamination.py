@@ -15,15 +15,18 @@ from carelake.llm.words import ALNUM_FOLDED, Words, word_blocks
 WINDOW = 10
 #: Documents of which benchmark passages cover more than this share of words are dropped whole.
 MOST_COVERED = 0.5
-#: Words of benchmark text in one automaton (about 1 KB each in every worker); more take further passes.
-WORDS_PER_PASS = 200_000
+#: Words of benchmark text in one automaton, which takes about 1 KB a word in every worker. A larger
+#: benchmark is divided over several, which are built one after another for each batch of documents.
+WORDS_PER_PASS = 100_000
 HITS = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
 
+Items = list[tuple[int, str | None]]
+
 
 class Matcher:
     """Streams the words of texts through an automaton of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str | None]], window: int):
+    def __init__(self, items: Items, window: int):
         self.names = [item for item, _ in items]
         hashes: dict[int, np.ndarray] = {}
         for words in word_blocks(pa.array([text for _, text in items], pa.string()), ALNUM_FOLDED):
@@ -58,8 +61,36 @@ class Matcher:
         return hit, found
 
 
-def _passes(benchmark: DataFrame) -> list[list[tuple[int, str | None]]]:
-    """The benchmark's items in lists of bounded size, each for one pass over the documents."""
+class Search:
+    """Finds benchmark passages in columns of texts, holding one automaton at a time."""
+
+    def __init__(self, passes: list[Items], window: int):
+        self.passes, self.window = passes, window
+        self.only = Matcher(passes[0], window) if len(passes) == 1 else None
+
+    def blocks(self, texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, dict[int, set]]]:
+        """Blocks of words, which of them lie in passages, and the item_ids found in each text."""
+        found: list[tuple[np.ndarray, dict[int, set]]] = []
+        for items in self.passes:
+            matcher = self.only or Matcher(items, self.window)
+            for k, words in enumerate(word_blocks(texts, ALNUM_FOLDED)):
+                hit, which = matcher.hits(words)
+                named = {text: {matcher.names[x] for x in own} for text, own in which.items()}
+                if self.only:
+                    yield words, hit, named
+                elif k == len(found):
+                    found.append((hit, named))
+                else:
+                    found[k][0][hit] = True
+                    for text, own in named.items():
+                        found[k][1].setdefault(text, set()).update(own)
+        if not self.only:
+            for words, (hit, named) in zip(word_blocks(texts, ALNUM_FOLDED), found, strict=True):
+                yield words, hit, named
+
+
+def _passes(benchmark: DataFrame) -> list[Items]:
+    """The benchmark's items in lists of bounded size, each for one automaton."""
     passes, size = [[]], 0
     for item, text in benchmark.select("item_id", "text").toLocalIterator():
         words = len((text or "").split())
@@ -86,20 +117,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     passes = _passes(benchmark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matchers = [Matcher(items, window) for items in passes]
+        search = Search(passes, window)
         for batch in batches:
             counts, hits, items = [], [], []
-            for words in word_blocks(batch.column(1), ALNUM_FOLDED):
+            for words, hit, named in search.blocks(batch.column(1)):
                 size = words.last - words.first
-                hit, named = np.zeros(len(words.hash), bool), [set() for _ in range(size)]
-                for matcher in matchers:
-                    own, found = matcher.hits(words)
-                    hit |= own
-                    for k, which in found.items():
-                        named[k] |= {matcher.names[x] for x in which}
                 counts.append(words.counts())
                 hits.append(np.bincount(words.doc[hit], minlength=size))
-                items += named
+                items += [named.get(k, set()) for k in range(size)]
             n_hit = np.concatenate([*hits, np.zeros(0, np.int64)])
             columns = [batch.column(0), np.concatenate([*counts, np.zeros(0, np.int64)]), n_hit, [len(x) for x in items], list(map(_digest, items)), n_hit > 0]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_()]
@@ -118,13 +143,10 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     passes, at = _passes(benchmark), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matchers = [Matcher(items, window) for items in passes]
+        search = Search(passes, window)
         for batch in batches:
             texts, keep = batch.column(at).to_pylist(), np.ones(batch.num_rows, bool)
-            for words in word_blocks(batch.column(at), ALNUM_FOLDED):
-                hit = np.zeros(len(words.hash), bool)
-                for matcher in matchers:
-                    hit |= matcher.hits(words)[0]
+            for words, hit, _ in search.blocks(batch.column(at)):
                 size = words.last - words.first
                 covered, bounds = np.bincount(words.doc[hit], minlength=size), words.text_bounds()
                 keep[words.first : words.last] = covered <= most_covered * words.counts()
