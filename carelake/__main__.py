@@ -7,7 +7,7 @@
 
 ``--exports`` is a folder of export tables (``{source}.parquet`` with
 ``source_file``), or of CSV files with ``--csv``. Reports read the export tables,
-or the star of a warehouse built by ``rebuild``; with ``--out`` the result is
+or the tables of a warehouse built by ``rebuild`` or ``incremental``; with ``--out`` the result is
 written as Parquet, otherwise shown.
 """
 
@@ -18,26 +18,17 @@ import json
 
 from pyspark.sql import SparkSession
 
-from carelake.operators import estimates, measures, operations, reports
 from carelake.plans import jobs, queries
 from carelake.plans.incremental import IncrementalLoad
 from carelake.plans.rebuild import rebuild
 from carelake.session import input_size, size_for_input
-from carelake.sources import csv_exports, storage
+from carelake.sources import csv_exports
 
-# Reports that can run on a stored star, by name.
-STAR_REPORTS = {
-    "monthly_occupancy": lambda s: reports.monthly_occupancy(s.fact_resident_month, s.fact_unit_snapshot),
-    "top_move_out_reasons": lambda s: reports.top_move_out_reasons(s.fact_lease),
-    "resident_days_by_month": lambda s: reports.resident_days_by_month(s.fact_resident_month, s.dim_resident),
-    "occupancy_by_month": lambda s: reports.occupancy_by_month(s.fact_resident_month, s.fact_unit_snapshot),
-    "move_outs_by_month": lambda s: reports.move_outs_by_month(s.fact_lease),
-    "occupancy_month_over_month": measures.occupancy_month_over_month,
-    "occupancy_by_region_month": measures.occupancy_by_region_month,
-    "executive_kpis": lambda s: measures.headline_kpis(s, None).drop("_g"),
-    "labor_cost_by_community_month": lambda s: operations.labor_cost_by_community_month(s.fact_shift),
-    "approx_rent_quantiles": lambda s: estimates.approx_rent_quantiles(s.fact_unit_snapshot),
-}
+
+def find_report(name: str):
+    """The report function of that name, or None."""
+    found = getattr(queries, name, None)
+    return found if not name.startswith("_") and getattr(found, "__module__", None) == queries.__name__ else None
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -57,6 +48,10 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--warehouse")
     rep.add_argument("--out")
     args = parser.parse_args(argv)
+    if args.command == "report" and not find_report(args.name):
+        parser.error(f"there is no report named {args.name}")
+    if args.command == "report" and not (args.warehouse or args.exports):
+        parser.error("name the folder to read with --exports or --warehouse")
 
     spark = (
         SparkSession.builder.appName(f"carelake-{args.command}")
@@ -77,10 +72,7 @@ def main(argv: list[str] | None = None) -> None:
         n = IncrementalLoad(spark, args.warehouse).run(jobs.read_exports(spark, args.exports), args.max_batches)
         print(json.dumps({"batches_loaded": n}))
     else:
-        if args.warehouse:
-            df = STAR_REPORTS[args.name](storage.read_star(spark, args.warehouse))
-        else:
-            df = getattr(queries, args.name)(spark, args.exports)
+        df = find_report(args.name)(spark, args.warehouse or args.exports)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:

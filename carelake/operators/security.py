@@ -10,13 +10,13 @@ which has at most one row per valid community id, so it is broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.star import STAR_TABLES, Star
 
-ROLES = ("region", "community")
-
 
 def _single_scope(mapping: DataFrame, column: str, email: str) -> DataFrame:
     """At most one row holding the user's single ``column`` value.
@@ -42,25 +42,28 @@ def visible_by_community(dim_community: DataFrame, community_access: DataFrame,
     return dim_community.join(F.broadcast(scope), "community_id", "left_semi").select(*dim_community.columns)
 
 
-def visible_communities(star: Star, role: str, email: str, region_access: DataFrame,
-                        community_access: DataFrame) -> DataFrame:
-    if role == "region":
-        return visible_by_region(star.dim_community, region_access, email)
-    if role == "community":
-        return visible_by_community(star.dim_community, community_access, email)
-    raise ValueError(f"role must be one of {ROLES}, not {role!r}")
-
-
 def restrict(df: DataFrame, visible: DataFrame) -> DataFrame:
     """Rows whose ``community_id`` is visible; NULL communities are never visible.
     Columns keep their order."""
     return df.join(F.broadcast(visible.select("community_id")), "community_id", "left_semi").select(*df.columns)
 
 
+def keep_visible(visible: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for any star table: rows of visible communities, if it has ``community_id``.
+
+    The ids are looked up once. They are part of ``dim_community``, so there are no more than
+    valid community ids, and as constants they reach every table's scan.
+    """
+    ids = [row.community_id for row in visible.select("community_id").collect()]
+    return lambda table: table.filter(F.col("community_id").isin(ids)) if "community_id" in table.columns else table
+
+
 def secure_star(star: Star, visible: DataFrame) -> Star:
-    """The star with every table that has ``community_id`` restricted to ``visible``."""
-    tables = {}
-    for name in STAR_TABLES:
-        t = star.table(name)
-        tables[name] = restrict(t, visible) if "community_id" in t.columns else t
-    return Star.from_tables(star.spark, tables)
+    """The star with every table that has ``community_id`` restricted to ``visible``.
+
+    The leases that anchor a sliced star's trailing window are restricted too.
+    """
+    keep = keep_visible(visible)
+    secured = Star.from_tables(star.spark, {name: keep(star.table(name)) for name in STAR_TABLES})
+    secured.unsliced_leases = None if star.unsliced_leases is None else keep(star.unsliced_leases)
+    return secured

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.security import restrict
+from carelake.operators.security import keep_visible
 from carelake.operators.star import FACT_DATE_KEYS, STAR_TABLES, Star
 
 
@@ -37,7 +37,8 @@ def slice_star(
             visible = visible.filter(F.col("region").isin(list(regions)))
         if communities is not None:
             visible = visible.filter(F.col("community_id").isin(list(communities)))
-        tables = {n: restrict(t, visible) if "community_id" in t.columns else t for n, t in tables.items()}
+        keep = keep_visible(visible)
+        tables = {n: keep(t) for n, t in tables.items()}
     if period is not None:
         start, end = period
         tables["dim_date"] = _between(tables["dim_date"], "date", start, end)

@@ -2,7 +2,8 @@
 
 ``ExportFolder`` reads each source once per session object and hands out its
 raw, bronze, cleaned and star forms lazily, so a query only scans the sources
-and columns it needs.
+and columns it needs. ``WarehouseFolder`` hands out the same tables as a rebuild
+or an incremental load stored them; ``open_folder`` tells the two apart.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.operators.cleanse import CleanResult, clean_source, valid_community_ids
 from carelake.operators.star import Star
 from carelake.sources.exports import read_export_table, to_bronze
+from carelake.sources.storage import current_run, folder_exists, read_star, read_table
 
 
 class ExportFolder:
@@ -52,3 +54,25 @@ class ExportFolder:
                 community_ids=lambda s: valid_community_ids(to_bronze(self.raw(s))),
             )
         return self._star
+
+
+class WarehouseFolder:
+    """The stored layers of a warehouse. Access mappings (``region_access``,
+    ``community_access``) are no exports; put them at the top of its folder as Parquet."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.star: Star = read_star(spark, folder)
+
+    def silver(self, source: str) -> DataFrame:
+        return read_table(self.spark, current_run(self.spark, self.folder), "silver", f"silver_{source}").drop("_file")
+
+    def access(self, table: str) -> DataFrame:
+        return read_export_table(self.spark, self.folder, table)
+
+
+def open_folder(spark: SparkSession, folder: str) -> ExportFolder | WarehouseFolder:
+    """The stored tables where ``folder`` is a warehouse, else the export tables in it."""
+    stored = folder_exists(spark, f"{folder}/_current") or folder_exists(spark, f"{folder}/gold")
+    return WarehouseFolder(spark, folder) if stored else ExportFolder(spark, folder)

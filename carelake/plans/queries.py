@@ -1,5 +1,6 @@
 """Entry points taking ``(spark, folder)``: each reads the export tables in
-``folder`` and returns one report or table as a DataFrame.
+``folder``, or the tables stored there if it is a warehouse, and returns one report
+or table as a DataFrame.
 
 They are thin compositions of the operators; the operators themselves take and
 return DataFrames and can be used on any source of the same shape.
@@ -10,20 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import estimates, latest, measures, operations, reports, security
-from carelake.plans.folder import ExportFolder
+from carelake.plans.folder import WarehouseFolder, open_folder
 from carelake.plans.rebuild import job_root, rebuild
 from carelake.sources.exports import read_export_table
 from carelake.sources.storage import read_table
 
 
 def _star(spark: SparkSession, folder: str):
-    return ExportFolder(spark, folder).star
+    return open_folder(spark, folder).star
 
 
 # Cleaned sources -------------------------------------------------------------
 
 def _stored_silver(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Loads and cleans one source, writes its tables and quarantine sets, and returns the cleaned table."""
+    """Loads and cleans one source, writes its tables and quarantine sets, and returns the cleaned table.
+
+    A warehouse has that table already.
+    """
+    found = open_folder(spark, folder)
+    if isinstance(found, WarehouseFolder):
+        return found.silver(source)
     report = rebuild(spark, {source: read_export_table(spark, folder, source)}, job_root(spark, source), star_tables=[])
     if report.failures:
         raise RuntimeError(f"{source} was rejected: {report.failures[source]}")
@@ -160,9 +167,6 @@ def census_by_care_level_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # Measures ----------------------------------------------------------------------
 
-
-
-
 def avg_occupied_residents_by_community(spark: SparkSession, folder: str) -> DataFrame:
     return measures.avg_occupied_residents(_star(spark, folder).fact_resident_month)
 
@@ -223,7 +227,7 @@ EXAMPLE_COMMUNITY_USER = "ed.c007@example.com"
 
 
 def _visible(spark: SparkSession, folder: str, role: str, email: str):
-    f = ExportFolder(spark, folder)
+    f = open_folder(spark, folder)
     star = f.star
     if role == "region":
         visible = security.visible_by_region(star.dim_community, f.access("region_access"), email)
@@ -275,16 +279,16 @@ def review_scores_by_community_month(spark: SparkSession, folder: str) -> DataFr
 
 
 def lead_funnel_by_community_month(spark: SparkSession, folder: str) -> DataFrame:
-    current = latest.latest_leads(ExportFolder(spark, folder).silver("crm_leads"))
+    current = latest.latest_leads(open_folder(spark, folder).silver("crm_leads"))
     return operations.lead_funnel_by_community_month(current)
 
 
 def lead_funnel_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return operations.lead_funnel_date_anomalies(ExportFolder(spark, folder).silver("crm_leads"))
+    return operations.lead_funnel_date_anomalies(open_folder(spark, folder).silver("crm_leads"))
 
 
 def care_level_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return operations.care_level_transitions(ExportFolder(spark, folder).silver("care_level_changes"))
+    return operations.care_level_transitions(open_folder(spark, folder).silver("care_level_changes"))
 
 
 def rent_by_unit_type_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,15 +300,15 @@ def incident_mix_by_type_severity(spark: SparkSession, folder: str) -> DataFrame
 
 
 def lease_repeat_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return operations.lease_repeat_exports(ExportFolder(spark, folder).silver("lease_register"))
+    return operations.lease_repeat_exports(open_folder(spark, folder).silver("lease_register"))
 
 
 def lead_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return operations.lead_id_collisions(ExportFolder(spark, folder).silver("crm_leads"))
+    return operations.lead_id_collisions(open_folder(spark, folder).silver("crm_leads"))
 
 
 def late_arrivals_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    f = ExportFolder(spark, folder)
+    f = open_folder(spark, folder)
     out = None
     for source, column in operations.EVENT_DATE_COLUMNS.items():
         part = operations.late_arrivals(f.silver(source), column)

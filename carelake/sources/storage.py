@@ -36,6 +36,12 @@ def write_table(df: DataFrame, root: str, layer: str, name: str, partition_by: l
     return path
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists in whatever store ``path`` names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def switch_run(spark: SparkSession, root: str, run: str) -> None:
     """Makes the folder ``run`` below ``root`` the one that readers of ``root`` see."""
     spark.createDataFrame([(run,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/_current")

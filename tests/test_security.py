@@ -63,6 +63,19 @@ def test_secured_star_is_a_subset_and_roster_is_a_union(spark, star):
     assert kpis.occupied_residents <= total.occupied_residents
 
 
+def test_ambiguous_user_gets_no_star(spark, star):
+    regions = spark.createDataFrame(REGIONS, "email string, region string")
+    with pytest.raises(Exception, match="ambiguous"):
+        security.secure_star(star, security.visible_by_region(star.dim_community, regions, "two@example.com"))
+
+
+def test_secured_kpis_scan_no_more_than_open_ones(spark, star):
+    regions = spark.createDataFrame(REGIONS, "email string, region string")
+    visible = security.visible_by_region(star.dim_community, regions, "boss@example.com")
+    scans = lambda s: measures.headline_kpis(s, None)._jdf.queryExecution().executedPlan().toString().count("FileScan")
+    assert 0 < scans(security.secure_star(star, visible)) <= scans(star)
+
+
 def test_user_without_communities_sees_zero(spark, star):
     regions = spark.createDataFrame(REGIONS, "email string, region string")
     visible = security.visible_by_region(star.dim_community, regions, "nobody@example.com")
