@@ -1,7 +1,7 @@
 """Command line for the jobs.
 
     python -m carelake rebuild --exports DIR --warehouse DIR [--csv]
-    python -m carelake incremental --exports DIR --warehouse DIR [--max-batches N]
+    python -m carelake incremental --exports DIR --warehouse DIR [--csv] [--max-batches N]
     python -m carelake report NAME --exports DIR [--out DIR]
     python -m carelake report NAME --warehouse DIR [--out DIR]
 
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     inc.add_argument("--exports", required=True)
     inc.add_argument("--warehouse", required=True)
     inc.add_argument("--max-batches", type=int)
+    inc.add_argument("--csv", action="store_true")
     rep = sub.add_parser("report")
     rep.add_argument("name")
     rep.add_argument("--exports")
@@ -60,17 +61,18 @@ def main(argv: list[str] | None = None) -> None:
     )
     if args.exports:
         size_for_input(spark, input_size(spark, [args.exports]))
-    if args.command == "rebuild":
-        rejected = []
+    rejected = []
+    if args.command != "report":
         if args.csv:
             raw, rejected, _ = csv_exports.read_csv_exports(spark, args.exports)
         else:
             raw = jobs.read_exports(spark, args.exports)
+    if args.command == "rebuild":
         report = rebuild(spark, raw, args.warehouse, rejected_files=rejected)
         print(json.dumps({"tables": report.tables, "failures": report.failures}))
     elif args.command == "incremental":
-        n = IncrementalLoad(spark, args.warehouse).run(jobs.read_exports(spark, args.exports), args.max_batches)
-        print(json.dumps({"batches_loaded": n}))
+        n = IncrementalLoad(spark, args.warehouse).run(raw, args.max_batches)
+        print(json.dumps({"batches_loaded": n, "rejected_files": [[name, reason] for name, _, reason in rejected]}))
     else:
         df = find_report(args.name)(spark, args.warehouse or args.exports)
         if args.out:

@@ -78,8 +78,9 @@ def _append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by this job, without its hidden partition column."""
-    return spark.read.parquet(path).drop(FILE)
+    """A table written by this job, without its hidden partition column. Columns that only
+    later exports have are NULL in the rows of earlier ones."""
+    return spark.read.option("mergeSchema", "true").parquet(path).drop(FILE)
 
 
 class IncrementalLoad:
@@ -134,18 +135,17 @@ class IncrementalLoad:
     def _store(self, names: dict[str, list[str]]) -> LayerStore:
         spark, root = self.spark, self.root
 
-        def this_batch(path: str, source: str) -> DataFrame:
-            return spark.read.parquet(path).filter(F.col(FILE).isin(names[source])).drop(FILE)
+        def append_and_read(df: DataFrame, path: str, source: str) -> DataFrame:
+            keyed = df.withColumn(FILE, F.col("source_file"))
+            _append(keyed, path)
+            # Earlier batches may lack columns of this one, so its own schema is read.
+            return spark.read.schema(keyed.schema).parquet(path).filter(F.col(FILE).isin(names[source])).drop(FILE)
 
         def bronze(df: DataFrame, source: str) -> DataFrame:
-            path = f"{root}/bronze/bronze_{source}"
-            _append(df.withColumn(FILE, F.col("source_file")), path)
-            return this_batch(path, source)
+            return append_and_read(df, f"{root}/bronze/bronze_{source}", source)
 
         def silver(df: DataFrame, source: str) -> DataFrame:
-            path = f"{root}/silver/silver_{source}"
-            _append(df.withColumn(FILE, F.col("source_file")), path)
-            return this_batch(path, source)
+            return append_and_read(df, f"{root}/silver/silver_{source}", source)
 
         def quarantine(df: DataFrame, source: str, rule: str) -> None:
             _append(df.withColumn(FILE, F.col("source_file")), f"{root}/quarantine/{source}_invalid_{rule}", "csv")
