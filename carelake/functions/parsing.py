@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,9 +42,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_date(col: Column | str, fmt: str = DATE_FORMAT) -> Column:
-    """Date for text of form ``fmt`` naming a real day, else NULL (never an error)."""
-    return F.try_to_date(_col(col), fmt)
+def parse_date(col: Column | str, formats: Sequence[str] = (DATE_FORMAT,)) -> Column:
+    """Date for text in one of ``formats`` naming a real day, else NULL (never an error).
+
+    The first format that fits decides, so list the more likely of two that can be confused first.
+    """
+    return F.coalesce(*[F.try_to_date(_col(col), fmt) for fmt in formats])
 
 
 def parse_number(col: Column | str) -> Column:

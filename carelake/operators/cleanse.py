@@ -11,12 +11,14 @@ each row's copy count, so the rule statistics need no second pass over the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.parsing import (
+    DATE_FORMAT,
     canonical_care_level,
     is_valid_community,
     parse_date,
@@ -65,7 +67,7 @@ def dedup_exact(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(*keys).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def type_columns(df: DataFrame) -> DataFrame:
+def type_columns(df: DataFrame, date_formats: Sequence[str] = (DATE_FORMAT,)) -> DataFrame:
     """Care levels canonical, hourly rate resolved, dates and numbers parsed."""
     cols = set(df.columns)
     exprs = []
@@ -75,7 +77,7 @@ def type_columns(df: DataFrame) -> DataFrame:
         elif c == "hourly_rate" and "role" in cols:
             e = resolve_hourly_rate("hourly_rate", "role")
         elif c in DATE_COLUMNS:
-            e = parse_date(c)
+            e = parse_date(c, date_formats)
         elif c in NUMBER_COLUMNS:
             e = parse_number(c)
         else:
@@ -166,10 +168,10 @@ class CleanResult:
         )
 
 
-def clean_source(source: str, bronze: DataFrame) -> CleanResult:
+def clean_source(source: str, bronze: DataFrame, date_formats: Sequence[str] = (DATE_FORMAT,)) -> CleanResult:
     """Applies the rule chain to one source's bronze rows."""
     deduped = dedup_exact(bronze)
-    typed = type_columns(deduped.select(*data_columns(bronze), "source_file", COPIES))
+    typed = type_columns(deduped.select(*data_columns(bronze), "source_file", COPIES), date_formats)
     return CleanResult(source, bronze, flag_rules(typed))
 
 

@@ -19,12 +19,14 @@ is brought up to date, ending equal to a full rebuild over the same months.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from carelake.functions.calendar import EXPORT_MONTH_PATTERN
+from carelake.functions.parsing import DATE_FORMAT
 from carelake.operators import latest
 from carelake.operators.star import (
     CALENDAR_SOURCES,
@@ -84,9 +86,11 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 
 class IncrementalLoad:
-    def __init__(self, spark: SparkSession, output_dir: str, run_ts: str | None = None):
+    def __init__(self, spark: SparkSession, output_dir: str, run_ts: str | None = None,
+                 date_formats: Sequence[str] = (DATE_FORMAT,)):
         self.spark = spark
         self.root = output_dir
+        self.date_formats = date_formats
         self.run_ts = run_ts or run_timestamp()
 
     # Manifest ----------------------------------------------------------------
@@ -160,7 +164,7 @@ class IncrementalLoad:
             names.setdefault(source, []).append(f)
         batch_raw = {s: raw[s].filter(F.col("source_file").isin(n)) for s, n in names.items()}
         report = RunReport(self.run_ts, root)
-        outcomes = process_sources(spark, batch_raw, self.run_ts, self._store(names))
+        outcomes = process_sources(spark, batch_raw, self.run_ts, self._store(names), date_formats=self.date_formats)
         record(report, outcomes, message=f"batch {month}")
         silver_batches = {o.source: o.silver for o in outcomes if o.failure is None}
         loaded = [(source, f) for source, f in files if source in silver_batches]

@@ -9,13 +9,14 @@ sources run as concurrent Spark jobs, so small sources do not wait on large ones
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.parsing import DATE_FORMAT
 from carelake.operators.cleanse import (
     ACUITY_REASON,
     BAD_ACUITY,
@@ -62,7 +63,7 @@ def _reason(exc: Exception) -> str:
 
 
 def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str, store: LayerStore,
-                   clean: bool = True) -> SourceOutcome:
+                   clean: bool = True, date_formats: Sequence[str] = (DATE_FORMAT,)) -> SourceOutcome:
     """Bronze (and, with ``clean``, silver and quarantine) for one source."""
     out = SourceOutcome(source)
     try:
@@ -77,7 +78,7 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
         out.bronze_files = sorted((r.source_file, int(r["count"])) for r in counts)
         return out
     try:
-        result = clean_source(source, data)
+        result = clean_source(source, data, date_formats)
         flagged = result.flagged.checkpoint(eager=True)
         done = CleanResult(source, data, flagged)
         per_file = flagged.groupBy("source_file").agg(
@@ -110,11 +111,12 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
 
 
 def process_sources(spark: SparkSession, raw: dict[str, DataFrame], run_ts: str, store: LayerStore,
-                    parallelism: int = SOURCE_PARALLELISM, clean: bool = True) -> list[SourceOutcome]:
+                    parallelism: int = SOURCE_PARALLELISM, clean: bool = True,
+                    date_formats: Sequence[str] = (DATE_FORMAT,)) -> list[SourceOutcome]:
     """Runs ``process_source`` for every source, concurrently; results keep the input order."""
     checkpoint_dir(spark)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(raw)))) as pool:
-        futures = [pool.submit(process_source, spark, s, df, run_ts, store, clean) for s, df in raw.items()]
+        futures = [pool.submit(process_source, spark, s, df, run_ts, store, clean, date_formats) for s, df in raw.items()]
         return [f.result() for f in futures]
 
 

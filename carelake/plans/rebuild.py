@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.functions.parsing import DATE_FORMAT
 from carelake.operators.star import CALENDAR_SOURCES, FACT_SOURCES, STAR_TABLES, Star
 from carelake.plans.layers import LayerStore, SourceOutcome, process_sources, run_in_parallel
 from carelake.session import checkpoint_dir
@@ -106,8 +108,9 @@ def record(report: RunReport, outcomes: list[SourceOutcome], message: str = "loa
 
 
 def load_and_clean(spark: SparkSession, raw: dict[str, DataFrame], root: str,
-                   report: RunReport, clean: bool = True) -> list[SourceOutcome]:
-    outcomes = process_sources(spark, raw, report.run_ts, overwrite_store(spark, root), clean=clean)
+                   report: RunReport, clean: bool = True,
+                   date_formats: Sequence[str] = (DATE_FORMAT,)) -> list[SourceOutcome]:
+    outcomes = process_sources(spark, raw, report.run_ts, overwrite_store(spark, root), clean=clean, date_formats=date_formats)
     record(report, outcomes)
     return outcomes
 
@@ -151,11 +154,12 @@ def write_logs(spark: SparkSession, report: RunReport) -> None:
 
 def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run_ts: str | None = None,
             rejected_files: list[tuple[str, str, str]] = (), star_tables: list[str] = STAR_TABLES,
-            clean: bool = True) -> RunReport:
+            clean: bool = True, date_formats: Sequence[str] = (DATE_FORMAT,)) -> RunReport:
     """Full rebuild of every layer below ``output_dir``; returns the run's report.
 
     ``report.output_dir`` is the run's own folder. Folders of earlier runs are left alone;
     readers that go through ``storage.current_run`` no longer see them.
+    ``date_formats`` are tried in turn on every date.
     ``clean=False`` stops after bronze; ``star_tables`` chooses the gold tables.
     """
     run = f"run-{uuid.uuid4().hex}"
@@ -164,7 +168,7 @@ def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run
     for f, s, reason in rejected_files:
         report.run_log.append((report.run_ts, f, "Bronze", "REJECTED", 0, reason))
     try:
-        outcomes = load_and_clean(spark, raw, root, report, clean)
+        outcomes = load_and_clean(spark, raw, root, report, clean, date_formats)
         bronze = {o.source: o.bronze for o in outcomes if not o.bronze_failed}
         silver = {o.source: o.silver for o in outcomes if o.failure is None}
         if star_tables and clean:

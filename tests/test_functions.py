@@ -35,6 +35,12 @@ def test_dates_are_strict_iso_days(spark):
     assert [str(x) if x else None for x in got] == ["2025-03-04", None, None, None, "2024-02-29", None, None]
 
 
+def test_dates_in_several_formats_take_the_first_that_fits(spark):
+    texts = ["2025-02-03", "02/03/2025", "13/02/2025", "2/3/2025", "soon", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date("t", ["yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy"]).alias("d"))
+    assert [r.d and r.d.isoformat() for r in rows.collect()] == ["2025-02-03", "2025-02-03", "2025-02-13", None, None, None]
+
+
 def test_numbers_reject_currency_and_specials(spark):
     got = _one(spark, ["4", "4.5", "4512.00", "$4,512", "1,234", "TBD", "NaN", "Infinity", "-5", " 7 ", ".5", None],
                parse_number)

@@ -254,14 +254,16 @@ def test_merges_keep_rows_of_files_without_a_month(spark):
     assert batches == {NO_MONTH: ["b", "c"], "2025_01": ["a"]}
 
 
-def test_incremental_load_of_csv_keeps_a_column_that_appears_later(spark, scratch):
+def test_incremental_load_of_csv_keeps_later_columns_and_date_formats(spark, scratch):
     # Made-up export files for the test.
     _write(scratch, "crm_leads_2025_01.csv", "lead_id,community_id,lead_source,created_date,tour_date,deposit_date,move_in_date,status,lost_reason\n"
            "l1,C001,web,2025-01-02,,,,Open,\n")
-    load = lambda: IncrementalLoad(spark, f"{scratch}/out").run(csv_exports.read_csv_exports(spark, scratch)[0])
+    formats = ["yyyy-MM-dd", "MM/dd/yyyy"]
+    load = lambda: IncrementalLoad(spark, f"{scratch}/out", date_formats=formats).run(csv_exports.read_csv_exports(spark, scratch)[0])
     assert load() == 1
     _write(scratch, "crm_leads_2025_02.csv", "lead_id,campaign,community_id,lead_source,created_date,tour_date,deposit_date,move_in_date,status,lost_reason\n"
-           "l2,spring,C002,web,2025-02-02,,,,Open,\n")
+           "l2,spring,C002,web,02/05/2025,,,,Open,\n")
     assert load() == 1
     silver = read_partitioned(spark, f"{scratch}/out/silver/silver_crm_leads")
-    assert sorted(map(tuple, silver.select("lead_id", "community_id", "campaign").collect())) == [("l1", "C001", None), ("l2", "C002", "spring")]
+    found = silver.select("lead_id", F.col("created_date").cast("string"), "campaign")
+    assert sorted(map(tuple, found.collect())) == [("l1", "2025-01-02", None), ("l2", "2025-02-05", "spring")]
