@@ -39,6 +39,9 @@ LEAST_TRUST = 0.8
 _BEFORE = re.compile(r"(\S+)\s+(\S+)\s+\Z")
 #: What a context may introduce: a run without white space that holds a digit or an at sign, less its marks.
 _IDENTIFIER = re.compile(r"[^\s\"'(<]*[0-9@][^\s\"')>]*[^\s\"')>.,;:!?]")
+#: After contexts of these kinds also groups of digits with single spaces between them; no such number has more than eight.
+SPACED_KINDS = ("card", "phone")
+_GROUPS = re.compile(r"\+?(?:\([0-9]+\)|[0-9]+)(?:[\x20.-]?\([0-9]+\)|[\x20.-]?(?<=[\x20.)-])[0-9]+){0,7}")
 
 Span = tuple[int, int, str]
 
@@ -92,6 +95,14 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(3)], names=["kind", "entity", "context"])
 
 
+def _identifier_end(text: str, start: int, kind: str, base: dict[int, int]) -> int | None:
+    """Where the identifier at a place ends, if there is one; ``base`` has the ends of the fixed patterns' spans by start."""
+    if start in base:
+        return base[start]
+    patterns = (_IDENTIFIER, _GROUPS) if kind in SPACED_KINDS else (_IDENTIFIER,)
+    return max((found.end() for pattern in patterns if (found := pattern.match(text, start))), default=None)
+
+
 class Contexts:
     """Finds what follows known contexts in a text."""
 
@@ -100,13 +111,15 @@ class Contexts:
         words = sorted({context.split()[-1] for context in kinds})
         self.last = re.compile(r"(?<!\S)(?:" + "|".join(map(re.escape, words)) + r")\s+(?=\S)", re.IGNORECASE) if words else None
 
-    def introduced(self, text: str) -> Iterator[tuple[str, str, Span | None]]:
-        """Context, its kind and the identifier after it, if what follows is one."""
+    def introduced(self, text: str, base: list[Span]) -> Iterator[tuple[str, str, Span | None]]:
+        """Context, its kind and the identifier after it, if what follows is one. Spans in ``base`` are taken whole."""
+        ends = {start: end for start, end, _ in base}
         for found in self.last.finditer(text) if self.last else ():
             context = _context(text, found.end())
             if context in self.kinds:
-                after = _IDENTIFIER.match(text, found.end())
-                yield context, self.kinds[context], (after.start(), after.end(), self.kinds[context]) if after else None
+                kind = self.kinds[context]
+                end = _identifier_end(text, found.end(), kind, ends)
+                yield context, kind, (found.end(), end, kind) if end else None
 
 
 def _occurrences(kinds: dict[str, str]):
@@ -115,7 +128,7 @@ def _occurrences(kinds: dict[str, str]):
         for batch in batches:
             rows = []
             for text in filter(None, batch.column(0).to_pylist()):
-                rows += [(context, text[span[0] : span[1]] if span else None) for context, _, span in contexts.introduced(text)]
+                rows += [(context, text[span[0] : span[1]] if span else None) for context, _, span in contexts.introduced(text, base_spans(text))]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(2)], names=["context", "entity"])
 
     return run
@@ -151,7 +164,7 @@ def learn_contexts(docs: DataFrame) -> dict[str, str]:
 def all_spans(text: str, base: list[Span], contexts: Contexts) -> list[Span]:
     """The fixed patterns' spans and those that contexts reveal elsewhere in the text."""
     added: list[Span] = []
-    for _, _, span in contexts.introduced(text):
+    for _, _, span in contexts.introduced(text, base):
         if span and not any(a < span[1] and span[0] < b for a, b, _ in base + added):
             added.append(span)
     return sorted(base + added, key=lambda span: (span[0], KINDS.index(span[2])))

@@ -122,6 +122,17 @@ def test_contexts_reveal_identifiers_that_the_patterns_miss(spark):
     assert masked[100] == "please write to [EMAIL] today" and masked[101] == "we walk to user8 often"
 
 
+def test_contexts_reveal_numbers_written_with_spaces(spark):
+    # Made-up phone and card numbers for the test.
+    cards = [c for k in range(200) if _valid("card", c := f"4111 1111 1111 {1000 + k}")]
+    texts = [f"text {k} please call me +1 (974) 555-{3000 + k} today" for k in range(20)] + [f"text {k} we charged card {c} today" for k, c in enumerate(cards)]
+    unseen = ["please call me (974) 555 3436 today", "we charged card 4111 1111 1111 today"]
+    docs = spark.createDataFrame(list(enumerate(unseen + texts)), "doc_id long, text string")
+    masked = {row.doc_id: row.text for row in personal_data.masked(docs, personal_data.learn_contexts(docs)).collect()}
+    assert masked[0] == "please call me [PHONE] today" and masked[1] == "we charged card [CARD] today"
+    assert masked[2] == "text 0 please call me [PHONE] today"
+
+
 def test_language_profiles_tell_held_out_documents_apart(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
