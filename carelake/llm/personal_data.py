@@ -1,20 +1,23 @@
 """Personal data in texts: fixed patterns, and lexical contexts learned from what they find.
 
 Matches of the fixed patterns are seeds. The words before a seed form a context; contexts
-that introduce many different seeds are looked up in all texts, and contexts and the
+that introduce several different seeds are counted in all texts, and contexts and the
 identifiers they introduce score each other over a few rounds in Spark. Identifiers that
-only a trusted context reveals are added to the fixed patterns' matches.
+only a trusted context reveals are added to the fixed patterns' matches. Contexts are
+Spark tables throughout, so their number has no bound.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.scratch import Scratch
@@ -28,21 +31,26 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-#: Words of a context, and the share of all seeds of a kind that one must introduce. The
-#: share bounds the number of contexts: each seed has one, so there are at most 200 a kind.
+#: Words of a context, and the different seeds that one must introduce.
 CONTEXT_WORDS = 2
-LEAST_SHARE = 0.005
 LEAST_SEEDS = 5
 #: Rounds of scoring, and the trust a context needs.
 ROUNDS = 3
 LEAST_TRUST = 0.8
-_BEFORE = re.compile(r"(\S+)\s+(\S+)\s+\Z")
+#: Contexts are counted only if they fall into the slot of a candidate; the rest of the choice is a join.
+SLOTS = 1 << 20
+#: Characters of text whose contexts are counted at a time (a longer text is taken whole).
+SLICE_CHARS = 1 << 20
+_MARKED = re.compile(r"[0-9@]\S*")
 #: What a context may introduce: a run without white space that holds a digit or an at sign, less its marks.
 _IDENTIFIER = re.compile(r"[^\s\"'(<]*[0-9@][^\s\"')>]*[^\s\"')>.,;:!?]")
 #: After contexts of these kinds also groups of digits with single spaces between them; no such number has more than eight.
 SPACED_KINDS = ("card", "phone")
 _GROUPS = re.compile(r"\+?(?:\([0-9]+\)|[0-9]+)(?:[\x20.-]?\([0-9]+\)|[\x20.-]?(?<=[\x20.)-])[0-9]+){0,7}")
 
+#: Columns added to documents for a while.
+REVEALED, TEXT_KEY = "_revealed_spans", "_text_key"
+
 Span = tuple[int, int, str]
 
 
@@ -83,90 +91,156 @@ def base_spans(text: str) -> list[Span]:
 
 def _context(text: str, start: int) -> str | None:
     """The words before a place, in lower case."""
-    found = _BEFORE.search(text[max(0, start - 80) : start])
-    return " ".join(found.groups()).lower() if found else None
+    width = 80
+    while start and text[start - 1].isspace():
+        begin = max(0, start - width)
+        words = text[begin:start].split()
+        if len(words) > CONTEXT_WORDS or (not begin and len(words) == CONTEXT_WORDS):
+            return " ".join(words[-CONTEXT_WORDS:]).lower()
+        if not begin:
+            break
+        width *= 4
+    return None
+
+
+def _identifiers(text: str, base: list[Span]) -> Iterator[tuple[str, int, int, int]]:
+    """Context, start and end of every identifier after white space, and its end after a context of ``SPACED_KINDS``.
+
+    Spans in ``base`` are taken whole.
+    """
+    ends = {start: end for start, end, _ in base}
+    for found in _MARKED.finditer(text):
+        start = found.start()
+        while start and not text[start - 1].isspace():
+            start -= 1
+        if context := _context(text, start):
+            plain = _IDENTIFIER.match(text, start)
+            end = ends.get(start) or (plain.end() if plain else start)
+            groups = None if start in ends else _GROUPS.match(text, start)
+            spaced_end = max(end, groups.end()) if groups else end
+            if spaced_end > start:
+                yield context, start, end, spaced_end
+
 
+INTRODUCED = "context string, entity string, spaced string, kind string, n long"
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _introduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Identifiers with their contexts, and seeds (which have a kind) with theirs or none, counted by batch."""
     for batch in batches:
-        rows = []
+        rows: Counter = Counter()
         for text in filter(None, batch.column(0).to_pylist()):
-            rows += [(kind, text[start:end], _context(text, start)) for start, end, kind in base_spans(text)]
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(3)], names=["kind", "entity", "context"])
-
+            base = base_spans(text)
+            rows.update((context, text[start:end] or None, text[start:spaced], None) for context, start, end, spaced in _identifiers(text, base))
+            rows.update((_context(text, start), text[start:end], None, kind) for start, end, kind in base)
+        columns = [pa.array([row[k] for row in rows], pa.string()) for k in range(4)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(rows.values(), pa.int64())], names=[c.split()[0] for c in INTRODUCED.split(", ")])
 
-def _identifier_end(text: str, start: int, kind: str, base: dict[int, int]) -> int | None:
-    """Where the identifier at a place ends, if there is one; ``base`` has the ends of the fixed patterns' spans by start."""
-    if start in base:
-        return base[start]
-    patterns = (_IDENTIFIER, _GROUPS) if kind in SPACED_KINDS else (_IDENTIFIER,)
-    return max((found.end() for pattern in patterns if (found := pattern.match(text, start))), default=None)
 
+def _slot(context: str) -> Column:
+    """The slot that ``_occurrences`` gives a context."""
+    words = F.split(context, " ")
+    return (F.crc32(words[0]) * 31 + F.crc32(words[1])) % SLOTS
 
-class Contexts:
-    """Finds what follows known contexts in a text."""
 
-    def __init__(self, kinds: dict[str, str]):
-        self.kinds = kinds
-        words = sorted({context.split()[-1] for context in kinds})
-        self.last = re.compile(r"(?<!\S)(?:" + "|".join(map(re.escape, words)) + r")\s+(?=\S)", re.IGNORECASE) if words else None
+def _slices(texts: list[str | None]) -> Iterator[list[str]]:
+    """Words of several texts in lower case, with an empty one after each text."""
+    words: list[str] = []
+    size = 0
+    for text in filter(None, texts):
+        words += text.lower().split()
+        words.append("")
+        size += len(text)
+        if size >= SLICE_CHARS:
+            yield words
+            words, size = [], 0
+    if words:
+        yield words
 
-    def introduced(self, text: str, base: list[Span]) -> Iterator[tuple[str, str, Span | None]]:
-        """Context, its kind and the identifier after it, if what follows is one. Spans in ``base`` are taken whole."""
-        ends = {start: end for start, end, _ in base}
-        for found in self.last.finditer(text) if self.last else ():
-            context = _context(text, found.end())
-            if context in self.kinds:
-                kind = self.kinds[context]
-                end = _identifier_end(text, found.end(), kind, ends)
-                yield context, kind, (found.end(), end, kind) if end else None
 
+def _occurrences(wanted: np.ndarray):
+    """Counts contexts in ``wanted`` slots that a word follows, by slice of text."""
 
-def _occurrences(kinds: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = Contexts(kinds)
         for batch in batches:
-            rows = []
-            for text in filter(None, batch.column(0).to_pylist()):
-                rows += [(context, text[span[0] : span[1]] if span else None) for context, _, span in contexts.introduced(text, base_spans(text))]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(2)], names=["context", "entity"])
+            for words in _slices(batch.column(0).to_pylist()):
+                distinct = pa.array(words, pa.string()).dictionary_encode()
+                hashes = np.array([zlib.crc32(word.encode()) for word in distinct.dictionary.to_pylist()], np.int64)[distinct.indices.to_numpy()]
+                found = np.flatnonzero(wanted[(hashes[:-2] * 31 + hashes[1:-1]) % SLOTS]).tolist()
+                counts = Counter(f"{words[k]} {words[k + 1]}" for k in found if words[k] and words[k + 1] and words[k + 2])
+                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["context", "n"])
 
     return run
 
 
-def learn_contexts(docs: DataFrame) -> dict[str, str]:
-    """Contexts that reliably introduce personal data, with its kind.
+def learn_contexts(docs: DataFrame) -> DataFrame:
+    """Contexts that reliably introduce personal data, with its kind: context and kind.
 
     A context's trust is the mean trust of what follows it, where seeds count 1, other words 0
     and unknown identifiers the highest trust of the contexts that introduce them.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
-    seeds = scratch.store(docs.select("text").mapInArrow(_seeds, "kind string, entity string, context string"), "seeds")
-    totals = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("total"))
-    counts = seeds.dropna().groupBy("kind", "context").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("entity").alias("entities"))
-    frequent = counts.join(F.broadcast(totals), "kind").where((F.col("entities") >= LEAST_SEEDS) & (F.col("n") >= LEAST_SHARE * F.col("total")))
-    kinds = {row["context"]: row["kind"] for row in frequent.orderBy("n", "kind").collect()}
-    if not kinds:
-        return {}
-    follows = docs.select("text").mapInArrow(_occurrences(kinds), "context string, entity string").groupBy("context", "entity").agg(F.count(F.lit(1)).alias("n"))
+    introduced = scratch.store(docs.select("text").mapInArrow(_introduced, INTRODUCED), "introduced")
+    seeds = introduced.where("kind is not null")
+    counts = seeds.where("context is not null").groupBy("context", "kind").agg(F.sum("n").alias("n"), F.countDistinct("entity").alias("entities"))
+    first = F.row_number().over(Window.partitionBy("context").orderBy(F.desc("n"), "kind"))
+    candidates = scratch.store(counts.where(F.col("entities") >= LEAST_SEEDS).withColumn("place", first).where("place = 1").select("context", "kind"), "candidates")
+    wanted = np.zeros(SLOTS, bool)
+    wanted[candidates.select(_slot("context").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    if not wanted.any():
+        return candidates
+    totals = docs.select("text").mapInArrow(_occurrences(wanted), "context string, n long").groupBy("context").agg(F.sum("n").alias("total"))
+    totals = scratch.store(candidates.join(totals, "context"), "totals")
+    entity = F.when(F.col("kind").isin(*SPACED_KINDS), F.col("spaced")).otherwise(F.col("entity"))
+    follows = introduced.where("kind is null").drop("kind").join(candidates, "context").select("context", entity.alias("entity"), "n")
+    follows = follows.where("entity is not null").groupBy("context", "entity").agg(F.sum("n").alias("n"))
     known = seeds.select("entity").distinct().withColumn("seed", F.lit(1.0))
-    graph = scratch.store(follows.join(known, "entity", "left").withColumn("trust", F.coalesce("seed", F.lit(0.0))), "graph")
-    trust = {}
-    for _ in range(ROUNDS):
-        rated = graph.groupBy("context").agg((F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("context_trust"))
-        trust = {row["context"]: row["context_trust"] for row in rated.collect()}
-        backed = graph.join(F.broadcast(rated), "context").where("entity is not null").groupBy("entity").agg(F.max("context_trust").alias("backing"))
-        graph = graph.select("context", "entity", "n", "seed").join(backed, "entity", "left")
-        graph = graph.select("context", "entity", "n", "seed", F.coalesce("seed", "backing", F.lit(0.0)).alias("trust"))
-    return {context: kinds[context] for context, value in trust.items() if value >= LEAST_TRUST}
-
-
-def all_spans(text: str, base: list[Span], contexts: Contexts) -> list[Span]:
+    graph = scratch.store(follows.join(known, "entity", "left"), "graph")
+    trust = F.coalesce("seed", F.lit(0.0))
+    rated, trusted = graph, None
+    for k in range(ROUNDS):
+        sums = rated.groupBy("context").agg(F.sum(F.col("n") * trust).alias("sum"))
+        trusted = scratch.store(totals.join(sums, "context").select("context", "kind", (F.col("sum") / F.col("total")).alias("context_trust")), f"trust-{k}")
+        backed = graph.join(trusted, "context").groupBy("entity").agg(F.max("context_trust").alias("backing"))
+        rated, trust = graph.join(backed, "entity"), F.coalesce("seed", "backing")
+    return trusted.where(F.col("context_trust") >= LEAST_TRUST).select("context", "kind")
+
+
+def _candidate_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Identifiers outside the fixed patterns' spans: text_key, context, start, end and spaced_end."""
+    for batch in batches:
+        rows = []
+        for key, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            base = base_spans(text)
+            taken = {start for start, _, _ in base}
+            rows += [(key, *found) for found in _identifiers(text, base) if found[1] not in taken]
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)], names=["text_key", "context", "start", "end", "spaced_end"])
+
+
+def _with_revealed(docs: DataFrame, contexts: DataFrame | None) -> DataFrame:
+    """``docs`` with a last column of what ``contexts`` reveal in each text: a list of (start, end, kind), or null.
+
+    Texts are matched by digest, as ids may be missing or repeated.
+    """
+    shape = "array<struct<start:bigint,end:bigint,kind:string>>"
+    if contexts is None or contexts.isEmpty():
+        return docs.withColumn(REVEALED, F.lit(None).cast(shape))
+    texts = docs.select(F.sha2("text", 256).alias("text_key"), "text").where("text is not null")
+    spans = texts.mapInArrow(_candidate_spans, "text_key string, context string, start long, end long, spaced_end long").distinct().join(contexts, "context")
+    end = F.when(F.col("kind").isin(*SPACED_KINDS), F.col("spaced_end")).otherwise(F.col("end"))
+    spans = spans.select("text_key", F.struct("start", end.alias("end"), "kind").alias("span")).where("span.end > span.start")
+    revealed = spans.groupBy("text_key").agg(F.sort_array(F.collect_list("span")).cast(shape).alias(REVEALED))
+    revealed = Scratch(docs.sparkSession, "revealed").store(revealed.withColumnRenamed("text_key", TEXT_KEY), "spans")
+    return docs.withColumn(TEXT_KEY, F.sha2("text", 256)).join(revealed, TEXT_KEY, "left").drop(TEXT_KEY)
+
+
+def all_spans(base: list[Span], revealed: list[dict] | None) -> list[Span]:
     """The fixed patterns' spans and those that contexts reveal elsewhere in the text."""
     added: list[Span] = []
-    for _, _, span in contexts.introduced(text, base):
-        if span and not any(a < span[1] and span[0] < b for a, b, _ in base + added):
-            added.append(span)
+    for start, end, kind in (span.values() for span in revealed or ()):
+        if not any(a < end and start < b for a, b, _ in base + added[-1:]):
+            added.append((start, end, kind))
     return sorted(base + added, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
@@ -177,7 +251,7 @@ def _listed(spans: list[Span]) -> str:
 FOUND = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
 
-def find(docs: DataFrame, contexts: dict[str, str]) -> DataFrame:
+def find(docs: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
     """Personal data in every text: doc_id, counts by kind, base_sha256 and spans.
 
     Counts and the digest are of the fixed patterns; ``spans`` lists all as kind:start:end in
@@ -185,37 +259,36 @@ def find(docs: DataFrame, contexts: dict[str, str]) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Contexts(contexts)
         for batch in batches:
             counts, digests, spans = np.zeros((batch.num_rows, len(KINDS)), np.int64), [], []
-            for k, text in enumerate(batch.column(1).to_pylist()):
+            for k, (text, revealed) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
                 base = base_spans(text or "")
                 for _, _, kind in base:
                     counts[k, KINDS.index(kind)] += 1
                 digests.append(hashlib.sha256(_listed(base).encode()).hexdigest())
-                spans.append(_listed(all_spans(text or "", base, known)))
+                spans.append(_listed(all_spans(base, revealed)))
             columns = [batch.column(0), *map(pa.array, np.ascontiguousarray(counts.T)), pa.array(digests, pa.string()), pa.array(spans, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in FOUND.split(", ")])
 
-    return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, FOUND)
+    return _with_revealed(docs.select(docs["doc_id"].cast("long"), docs["text"]), contexts).mapInArrow(run, FOUND)
 
 
-def masked(docs: DataFrame, contexts: dict[str, str]) -> DataFrame:
+def masked(docs: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
     """``docs`` with every piece of personal data replaced by its kind in brackets; other columns stay."""
     at = docs.columns.index("text")
 
-    def mask(text: str | None, known: Contexts) -> str | None:
+    def mask(text: str | None, revealed: list[dict] | None) -> str | None:
         parts, done = [], 0
-        for start, end, kind in all_spans(text, base_spans(text), known) if text else ():
+        for start, end, kind in all_spans(base_spans(text), revealed) if text else ():
             if start >= done:
                 parts += [text[done:start], f"[{kind.upper()}]"]
             done = max(done, end)
         return "".join([*parts, text[done:]]) if parts else text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Contexts(contexts)
         for batch in batches:
-            texts = [mask(text, known) for text in batch.column(at).to_pylist()]
+            texts = list(map(mask, batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()))
+            batch = batch.select(range(batch.num_columns - 1))
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return _with_revealed(docs, contexts).mapInArrow(run, docs.schema)

@@ -97,7 +97,7 @@ def test_personal_data_equals_the_plain_patterns(spark):
              "+1 (988) 555-2485 or +12", "é 10.0.0.1 é@b.co", "9" * 6000 + ".1.1.1", None, "", "nothing here"]
     rng = random.Random(4)
     texts += ["".join(rng.choice("a1.@+- 2") for _ in range(200)) for _ in range(60)]
-    found = {row.doc_id: row for row in personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {}).collect()}
+    found = {row.doc_id: row for row in personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     some = 0
     for k, text in enumerate(texts):
         spans = [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for order, (kind, pattern) in enumerate(PATTERNS.items())
@@ -115,7 +115,7 @@ def test_contexts_reveal_identifiers_that_the_patterns_miss(spark):
     seeds = [(k, f"text {k} please write to user{k}@mail.example.com today") for k in range(40)]
     docs = spark.createDataFrame([*seeds, (100, "please write to user7@localhost today"), (101, "we walk to user8 often")], "doc_id long, text string")
     contexts = personal_data.learn_contexts(docs)
-    assert contexts == {"write to": "email"}
+    assert {row.context: row.kind for row in contexts.collect()} == {"write to": "email"}
     found = {row.doc_id: row.spans for row in personal_data.find(docs, contexts).collect()}
     assert found[100] == "email:16:31" and found[101] == ""
     masked = {row.doc_id: row.text for row in personal_data.masked(docs, contexts).collect()}
@@ -133,6 +133,16 @@ def test_contexts_reveal_numbers_written_with_spaces(spark):
     assert masked[2] == "text 0 please call me [PHONE] today"
 
 
+def test_contexts_stay_when_other_documents_are_added(spark):
+    # Made-up addresses for the test.
+    few = [f"please write to user{k}@mail.example.com today" for k in range(6)] + ["please write to user7@localhost today"]
+    many = [f"{a}{b} knows: {a}{b}@example.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in range(60)]
+    docs = spark.createDataFrame(list(enumerate(few + many)), "doc_id long, text string")
+    contexts = personal_data.learn_contexts(docs)
+    assert ("write to", "email") in {tuple(row) for row in contexts.collect()}
+    assert {row.doc_id: row.text for row in personal_data.masked(docs, contexts).collect()}[6] == "please write to [EMAIL] today"
+
+
 def test_language_profiles_tell_held_out_documents_apart(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
