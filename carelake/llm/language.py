@@ -16,8 +16,15 @@ RANKS = 300
 LONGEST = 3
 #: Documents of each language, at most, that its profile is learned from (a random share).
 DOCS_PER_LANGUAGE = 4_000
-#: Documents whose best score is below this are taken to be in none of the languages.
+#: Texts whose best score is below this are taken to be in none of the languages, however few n-grams they have.
 LEAST_SCORE = 0.2
+#: Other languages of the same script score more. So the least score is learned for each range of n-gram counts
+#: (by lower ends) from texts that the profiles have not seen: all but this share of them score more, with room to spare.
+GRAM_RANGES = (0, 8, 16, 24, 32, 48, 64, 96, 128, 192, 256)
+LOWEST_SHARE = 0.001
+ROOM = 0.9
+#: Scores that a range needs for that; with fewer, only LEAST_SCORE holds.
+LEAST_SCORED = 50
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _SPACE = 32
@@ -73,16 +80,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([str(lang)] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["lang", "gram", "n"])
 
 
+def _chosen(labelled: DataFrame) -> DataFrame:
+    """Language and text of at most about ``DOCS_PER_LANGUAGE`` random documents of each language."""
+    labelled = labelled.select("lang", "text").dropna()
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    return labelled.sampleBy("lang", {lang: min(1.0, DOCS_PER_LANGUAGE / size) for lang, size in sizes.items()}, seed=11)
+
+
 def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """The ranked n-grams of each language in ``labelled`` (columns text and lang).
 
     Rows without a language or text are ignored. At most about ``DOCS_PER_LANGUAGE`` random
     documents of each language are read.
     """
-    labelled = labelled.select("lang", "text").dropna()
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    chosen = labelled.sampleBy("lang", {lang: min(1.0, DOCS_PER_LANGUAGE / size) for lang, size in sizes.items()}, seed=11)
-    counted = chosen.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = _chosen(labelled).mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles: dict[str, list[int]] = {}
     for row in counted.withColumn("rank", rank).where(F.col("rank") <= RANKS).orderBy("lang", "rank").collect():
@@ -100,24 +111,62 @@ class Comparer:
         for k, lang in enumerate(self.langs):
             self.places[k, np.searchsorted(self.grams, profiles[lang])] = np.arange(len(profiles[lang]))
 
-    def best(self, text: bytes) -> tuple[str, float]:
-        """The nearest language, and how near it is (1: the same order, 0: nothing in common)."""
+    def best(self, text: bytes) -> tuple[str, float, int]:
+        """The nearest language, how near it is (1: the same order, 0: nothing in common), and the n-grams compared."""
         ranked = _ranked(*_grams(text))
         if not len(ranked) or not len(self.grams):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0
         at = np.minimum(np.searchsorted(self.grams, ranked), len(self.grams) - 1)
         places = self.places[:, np.where(self.grams[at] == ranked, at, len(self.grams))]
         own = np.arange(len(ranked))
         distance = np.where(places < RANKS, np.abs(places - own), RANKS).sum(axis=1)
         nearest = int(np.argmin(distance))
-        return self.langs[nearest], 1.0 - float(distance[nearest]) / (RANKS * len(ranked))
+        return self.langs[nearest], 1.0 - float(distance[nearest]) / (RANKS * len(ranked)), len(ranked)
 
 
-def _predictions(texts: pa.Array, comparer: Comparer) -> tuple[list[str], list[float]]:
+def _predictions(texts: pa.Array, comparer: Comparer) -> tuple[list[str], list[float], list[int]]:
     found = []
     for text, lower in zip(texts, _lower(texts), strict=True):
-        found.append(comparer.best(lower) if text.is_valid and _LETTER.search(text.as_py()) else (UNKNOWN, 0.0))
-    return [lang for lang, _ in found], [score for _, score in found]
+        found.append(comparer.best(lower) if text.is_valid and _LETTER.search(text.as_py()) else (UNKNOWN, 0.0, 0))
+    return [lang for lang, _, _ in found], [score for _, score, _ in found], [grams for _, _, grams in found]
+
+
+def _range(grams: np.ndarray) -> np.ndarray:
+    """The place in ``GRAM_RANGES`` of each number of n-grams."""
+    return np.searchsorted(GRAM_RANGES, grams, side="right") - 1
+
+
+def _beginnings(text: str) -> Iterator[str]:
+    """The whole text and its first 1, 2, 4, 8 ... words, as far as those can fill all ranges."""
+    words = text.split(None, 512)
+    yield text
+    for power in range(10):
+        if 1 << power < len(words):
+            yield " ".join(words[: 1 << power])
+
+
+def learn_least_scores(labelled: DataFrame) -> list[float]:
+    """The score that a text needs to count as one of the languages in ``labelled``, for each of ``GRAM_RANGES``.
+
+    Profiles of four fifths of the texts are compared with the rest and with their beginnings,
+    which stand for short texts.
+    """
+    held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    profiles = learn_profiles(labelled.where(~held_out))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        comparer = Comparer(profiles)
+        for batch in batches:
+            for text in batch.column(1).to_pylist():
+                _, scores, grams = _predictions(pa.array(_beginnings(text), pa.string()), comparer)
+                yield pa.RecordBatch.from_arrays([pa.array(_range(np.array(grams))), pa.array(scores, pa.float64())], names=["range", "score"])
+
+    least = [LEAST_SCORE] * len(GRAM_RANGES)
+    scored = _chosen(labelled.where(held_out)).mapInArrow(run, "range long, score double").where("score > 0").groupBy("range")
+    for row in scored.agg(F.count("score").alias("n"), F.percentile_approx("score", LOWEST_SHARE).alias("low")).collect():
+        if row["n"] >= LEAST_SCORED:
+            least[row["range"]] = max(LEAST_SCORE, ROOM * row["low"])
+    return least
 
 
 def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
@@ -129,16 +178,17 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         comparer = Comparer(profiles)
         for batch in batches:
-            langs, scores = _predictions(batch.column(1), comparer)
+            langs, scores, _ = _predictions(batch.column(1), comparer)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["doc_id", "lang_pred", "score"])
 
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def in_known_languages(docs: DataFrame, profiles: dict[str, list[int]], least_score: float = LEAST_SCORE) -> DataFrame:
+def in_known_languages(docs: DataFrame, profiles: dict[str, list[int]], least_scores: list[float]) -> DataFrame:
     """The rows of ``docs`` whose text resembles one of the languages; columns stay as they are.
 
-    Without any profile there is nothing to compare with, and all rows stay.
+    ``least_scores`` come from ``learn_least_scores``. Without any profile there is nothing to
+    compare with, and all rows stay.
     """
     if not profiles:
         return docs
@@ -147,6 +197,7 @@ def in_known_languages(docs: DataFrame, profiles: dict[str, list[int]], least_sc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         comparer = Comparer(profiles)
         for batch in batches:
-            yield batch.filter(pa.array(np.array(_predictions(batch.column(at), comparer)[1]) >= least_score, pa.bool_()))
+            _, scores, grams = _predictions(batch.column(at), comparer)
+            yield batch.filter(pa.array(np.array(scores) >= np.array(least_scores)[_range(np.array(grams, np.int64))], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -155,6 +155,18 @@ def test_language_profiles_tell_held_out_documents_apart(spark, medium):
     assert language.learn_profiles(docs.limit(0)) == {}
 
 
+def test_texts_in_an_unlisted_language_are_dropped_and_short_listed_ones_stay(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").where("length(text) > 500")
+    listed = docs.where("lang != 'es'")
+    profiles, least = language.learn_profiles(listed), language.learn_least_scores(listed)
+    kept = {row["lang"]: row["count"] for row in language.in_known_languages(docs, profiles, least).groupBy("lang").count().collect()}
+    total = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
+    assert kept.pop("es", 0) < 0.05 * total.pop("es")
+    assert sum(kept.values()) > 0.99 * sum(total.values())
+    short = listed.withColumn("text", F.substring_index("text", " ", 6))
+    assert language.in_known_languages(short, profiles, least).count() > 0.98 * short.count()
+
+
 def test_quality_is_learned_for_held_out_documents(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
