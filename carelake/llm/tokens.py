@@ -29,7 +29,8 @@ class Encoder:
     text's ids are those of its words one after another. Likewise a full stop or comma at
     the end of a word of ASCII letters is always a token of its own. Other tokenizers get
     whole texts. Words of Latin letters alone need none of the tokenizer's normalising and
-    splitting once they are in lower case; they go to its model directly.
+    splitting once they are in lower case; they go to its model directly. The lower case of a
+    capital I with a dot ends in a combining dot, which is no letter and is split off.
     """
 
     def __init__(self, path: str):
@@ -102,7 +103,7 @@ class Encoder:
     def _words(self, words: list[str]) -> list[bytes]:
         known = self._known
         missing = {k for k in words if k not in known}
-        direct = [k for k in missing if k.isalpha() and max(k) < _BEYOND_LATIN] if self._direct else []
+        direct = [k for k in missing if k.isalpha() and k.lower().isalpha() and max(k) < _BEYOND_LATIN] if self._direct else []
         others = list(missing.difference(direct))
         new = dict(zip(direct, self._encode_letters([k.lower() for k in direct]), strict=True))
         new.update(zip(others, self._encode(others), strict=True))

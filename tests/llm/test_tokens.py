@@ -34,6 +34,15 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
         assert ids[bounds[k] : bounds[k + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_with_any_latin_letter_get_the_ids_of_the_library():
+    letters = [chr(k) for k in range(0x180) if chr(k).isalpha()]
+    words = [word for x in letters for word in (x, f"{x}stanbul", f"stan{x}bul", f"STAN{x}")]
+    ids, bounds = Encoder(_file("word_bpe_49k.json")).encode(pa.array(words))
+    tokenizer = Tokenizer.from_file(_file("word_bpe_49k.json"))
+    wrong = [word for k, word in enumerate(words) if ids[bounds[k] : bounds[k + 1]].tolist() != tokenizer.encode(word, add_special_tokens=False).ids]
+    assert wrong == []
+
+
 def test_packing_places_every_id_once_without_gaps(spark, expected):
     docs = spark.createDataFrame([(k, *row[1:]) for k, row in enumerate(rows())], SCHEMA)
     pieces = packing.pack(docs, _file("word_bpe_49k.json"), END, capacity=512).collect()
