@@ -132,3 +132,28 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return documents.join(blocks, ["part", "block"]).select(
         "doc_id", (F.col("block_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32", "part", "block", "offset", "position"
     )
+
+
+def read_ids(spark: SparkSession, path: str, chosen: DataFrame) -> DataFrame:
+    """Token ids of chosen documents of a file set: part, block, position, doc_id and ids.
+
+    ``chosen`` has the columns part, block and position of ``read_tokens``. Of each block only
+    the boundaries of its chosen documents are decoded.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, block, docs, ends, raw, width, positions in zip(*batch.columns, strict=True):
+                coded, places = ends.as_py(), positions.as_py()
+                begins = [ef_select(coded, k - 1) if k else 0 for k in places]
+                ids = np.frombuffer(raw.as_buffer(), f"<u{width.as_py()}")
+                own = [ids[begin : ef_select(coded, k)].astype(np.int64) for begin, k in zip(begins, places, strict=True)]
+                size = len(places)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part.as_py()] * size, pa.int32()), pa.array([block.as_py()] * size, pa.int32()), positions.values, docs.values.take(positions.values), pa.array(own, pa.list_(pa.int64()))],
+                    names=["part", "block", "position", "doc_id", "ids"],
+                )
+
+    wanted = chosen.groupBy("part", "block").agg(F.collect_set("position").alias("positions"))
+    blocks = spark.read.schema(BLOCK).parquet(path).join(wanted, ["part", "block"])
+    return blocks.select("part", "block", "doc_ids", "ends", "ids", "id_bytes", "positions").mapInArrow(run, "part int, block int, position int, doc_id long, ids array<long>")

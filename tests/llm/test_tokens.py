@@ -83,6 +83,15 @@ def test_token_files_give_back_all_ids_in_order(spark, expected):
     assert sorted(map(str, seen)) == sorted(map(str, wanted))
 
 
+def test_chosen_documents_ids_are_read_from_token_files(spark, expected):
+    path = f"{Scratch(spark, 'test').path}/tokens"
+    token_files.write_tokens(spark.createDataFrame(rows(), SCHEMA), path, _file("word_bpe_49k.json"), END)
+    chosen = token_files.read_tokens(spark, path).where("doc_id % 2 = 0 or doc_id is null")
+    found = [(row.doc_id, row.ids) for row in token_files.read_ids(spark, path, chosen).collect()]
+    wanted = [(row[0], ids) for row, ids in zip(rows(), expected, strict=True) if row[0] is None or row[0] % 2 == 0]
+    assert sorted(map(str, found)) == sorted(map(str, wanted))
+
+
 @pytest.mark.parametrize("values", [[], [0], [7], [0, 0, 0], list(range(1000)), [3, 3, 10**9], [5 * k * k for k in range(3000)]])
 def test_elias_fano_round_trip_and_select(values):
     coded = token_files.ef_encode(np.array(values, np.int64))
