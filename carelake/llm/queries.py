@@ -16,6 +16,7 @@ from carelake.llm import (
     personal_data,
     quality,
     repeated_passages,
+    simhash,
     token_counts,
     token_files,
 )
@@ -96,3 +97,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, with contexts learned from all of them."""
     docs = _table(spark, folder, "documents")
     return personal_data.find(docs, personal_data.learn_contexts(docs))
+
+
+def near_copy_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of those that differ in few bits."""
+    return simhash.near_copies(_table(spark, folder, "documents"))
