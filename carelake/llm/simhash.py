@@ -6,7 +6,9 @@ segment is the same, or two segments differ in exactly one bit each: otherwise a
 five bits would differ. The first case is met by the segment itself as key. For the second,
 segments are decoded with the binary Golay code, whose codewords lie seven bits apart: of
 two segments that differ in one bit, the codeword nearest to one is always among those
-within four bits of the other. So each fingerprint gives a few keys, and linked ones share one.
+within four bits of the other. Either way few differing bits are left for the rest of the
+fingerprint, so one of a few blocks of it is the same too and completes the key. Linked
+fingerprints thus share a key, and others hardly ever do.
 """
 
 from __future__ import annotations
@@ -112,11 +114,24 @@ def keys_of(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     table, counts = _corrections()
     plain = fingerprints.view(np.uint64)
     parts = [(plain >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64) for first, width in SEGMENTS]
-    everyone = np.arange(len(plain))
-    at, keys = [everyone] * len(parts), [kind << 40 | part for kind, part in enumerate(parts)]
+    widths = [width for _, width in SEGMENTS]
+    at, keys = [], []
+
+    def add(kind: int, rows: np.ndarray, found: np.ndarray, rest: np.ndarray, width: int, errors: int) -> None:
+        """If at most ``errors`` bits of ``rest`` differ, one of one more blocks is the same, and makes the key rarer."""
+        size = -(-width // (errors + 1))
+        for block in range(errors + 1):
+            held = rest[rows] >> block * size & ((1 << size) - 1)
+            at.append(rows)
+            keys.append((kind * (DISTANCE + 1) + block) << 34 | held << 25 | found)
+
+    for kind, part in enumerate(parts):
+        i, j = (k for k in range(len(parts)) if k != kind)
+        add(kind, np.arange(len(plain)), part, parts[j] << widths[i] | parts[i], widths[i] + widths[j], DISTANCE)
     odd = [np.bitwise_count(part) & 1 for part in parts]
     decoded = [_Codewords(part, table, counts) for part in parts]
     for kind, (i, j) in enumerate(itertools.combinations(range(len(parts)), 2), len(parts)):
+        third = 3 - i - j
         # One bit apart means that one of the two has an even number of set bits, the other an odd one. The even one
         # gives its own codeword of segment i and all near ones of segment j, the odd one the other way round.
         for role, (one, many) in enumerate(((i, j), (j, i))):
@@ -126,8 +141,8 @@ def keys_of(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             place = np.arange(len(rows)) - np.repeat(np.cumsum(several) - several, several)
             own, near = decoded[one].nearest[rows], decoded[many].near[rows, place]
             first, second = (own, near) if role == 0 else (near, own)
-            at.append(rows)
-            keys.append(kind << 40 | (odd[j][rows] ^ role).astype(np.int64) << 24 | first << 12 | second)
+            found = (odd[j][rows] ^ role).astype(np.int64) << 24 | first << 12 | second
+            add(kind, rows, found, parts[third], widths[third], DISTANCE - 2)
     return np.concatenate(at), np.concatenate(keys)
 
 

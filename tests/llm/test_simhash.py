@@ -36,7 +36,9 @@ def test_close_fingerprints_share_a_key():
     for k, key in zip(at.tolist(), keys.tolist(), strict=True):
         own.setdefault(k, set()).add(key)
     assert all(own[k] & own[k + 1] for k in range(0, len(pairs), 2))
-    assert len(keys) < 20 * len(pairs)
+    assert len(keys) < 70 * len(pairs)
+    unlike = [own[k] & own[k + 2] for k in range(0, len(pairs) - 2, 2)]
+    assert not any(unlike)
 
 
 def _expected(made):
