@@ -61,18 +61,17 @@ def main(argv: list[str] | None = None) -> None:
     )
     if args.exports:
         size_for_input(spark, input_size(spark, [args.exports]))
-    rejected = []
-    if args.command != "report":
-        if args.csv:
-            raw, rejected, _ = csv_exports.read_csv_exports(spark, args.exports)
-        else:
-            raw = jobs.read_exports(spark, args.exports)
     if args.command == "rebuild":
+        raw, rejected = (csv_exports.read_csv_exports(spark, args.exports)[:2] if args.csv else (jobs.read_exports(spark, args.exports), []))
         report = rebuild(spark, raw, args.warehouse, rejected_files=rejected)
         print(json.dumps({"tables": report.tables, "failures": report.failures}))
     elif args.command == "incremental":
-        n = IncrementalLoad(spark, args.warehouse).run(raw, args.max_batches)
-        print(json.dumps({"batches_loaded": n, "rejected_files": [[name, reason] for name, _, reason in rejected]}))
+        load = IncrementalLoad(spark, args.warehouse)
+        if args.csv:
+            loaded, rejected = load.run_csv(args.exports, args.max_batches)
+        else:
+            loaded, rejected = load.run(jobs.read_exports(spark, args.exports), args.max_batches), []
+        print(json.dumps({"batches_loaded": loaded, "rejected_files": rejected}))
     else:
         df = find_report(args.name)(spark, args.warehouse or args.exports)
         if args.out:

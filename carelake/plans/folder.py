@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.operators.cleanse import CleanResult, clean_source, valid_community_ids
 from carelake.operators.star import Star
 from carelake.sources.exports import read_export_table, to_bronze
-from carelake.sources.storage import current_run, folder_exists, read_star, read_table
+from carelake.sources.storage import find_files, read_star, stored_tables
 
 
 class ExportFolder:
@@ -66,7 +66,7 @@ class WarehouseFolder:
         self.star: Star = read_star(spark, folder)
 
     def silver(self, source: str) -> DataFrame:
-        return read_table(self.spark, current_run(self.spark, self.folder), "silver", f"silver_{source}").drop("_file")
+        return stored_tables(self.spark, self.folder)("silver", f"silver_{source}")
 
     def access(self, table: str) -> DataFrame:
         return read_export_table(self.spark, self.folder, table)
@@ -74,5 +74,5 @@ class WarehouseFolder:
 
 def open_folder(spark: SparkSession, folder: str) -> ExportFolder | WarehouseFolder:
     """The stored tables where ``folder`` is a warehouse, else the export tables in it."""
-    stored = folder_exists(spark, f"{folder}/_current") or folder_exists(spark, f"{folder}/gold")
+    stored = find_files(spark, f"{folder}/_states") or find_files(spark, f"{folder}/gold")
     return WarehouseFolder(spark, folder) if stored else ExportFolder(spark, folder)

@@ -2,28 +2,28 @@
 is brought up to date, ending equal to a full rebuild over the same months.
 
 * Rows of bronze, silver, quarantine and fact tables depend only on their own
-  export file (duplicates are removed within a file), so each batch appends its
-  files. Tables are partitioned by the hidden column ``_file`` and written with
-  dynamic partition overwrite: a batch that is retried after a stop replaces its
-  own partitions instead of adding rows twice.
+  export file (duplicates are removed within a file), so each batch adds a part
+  with its own rows and touches no earlier one.
 * Dimensions that depend on earlier months are kept as merge states (earliest
   known value per attribute with the file it came from; earliest admission,
-  latest discharge), merged per batch into a new version. The merge is
-  commutative and idempotent, so batch order and replays do not matter.
-* A manifest of loaded files is written last for each batch. It names only files
-  of sources that were loaded and cleaned; files of a source that failed stay
-  pending. On restart, files in the manifest are skipped, and the others are
-  loaded again on top of the last committed state.
+  latest discharge). The merge is commutative and idempotent, so files may arrive
+  in any order.
+* A batch becomes visible in one step (``carelake.sources.warehouse``), together
+  with its log rows and the ledger of its files. After a stop the warehouse is as
+  the last complete batch left it, and the next run goes on from there.
+* The load goes on from whatever the warehouse shows, a full rebuild included.
+* A CSV file that was rejected is logged once. It is read again when its length or
+  time of change differs, that is, when another copy has arrived.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from carelake.functions.calendar import EXPORT_MONTH_PATTERN
 from carelake.functions.parsing import DATE_FORMAT
@@ -32,6 +32,7 @@ from carelake.operators.star import (
     CALENDAR_SOURCES,
     COMMUNITY_SOURCES,
     FACT_SOURCES,
+    STAR_TABLES,
     calendar,
     dim_care_level,
     dim_community,
@@ -44,10 +45,10 @@ from carelake.operators.star import (
     fact_unit_snapshot,
 )
 from carelake.plans.layers import LayerStore, process_sources, run_in_parallel
-from carelake.plans.rebuild import QUARANTINE_LOG_SCHEMA, RUN_LOG_SCHEMA, RunReport, record, run_timestamp
-from carelake.sources.storage import CSV_WRITE_OPTIONS
+from carelake.plans.rebuild import LEDGER_SCHEMA, QUARANTINE_LOG_SCHEMA, RUN_LOG_SCHEMA, RunReport, record, run_timestamp
+from carelake.sources.csv_exports import list_export_files, read_csv_exports
+from carelake.sources.warehouse import Part, Warehouse
 
-FILE = "_file"
 FACT_BUILDERS = {
     "fact_resident_month": fact_resident_month,
     "fact_unit_snapshot": fact_unit_snapshot,
@@ -57,61 +58,31 @@ FACT_BUILDERS = {
     "fact_review": fact_review,
     "fact_lead": fact_lead,
 }
-MANIFEST_SCHEMA = "source_name string, source_file string, export_month string, batch bigint, loaded_at string"
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if there is none; an unreadable table is an error."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def _append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Writes the batch's partitions (one per export file), replacing only those."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE)
-    if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
-    else:
-        writer.parquet(path)
-
-
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by this job, without its hidden partition column. Columns that only
-    later exports have are NULL in the rows of earlier ones."""
-    return spark.read.option("mergeSchema", "true").parquet(path).drop(FILE)
+def export_month_of(file_name: str | None) -> str:
+    """'YYYY_MM' of a file name, empty if it has none."""
+    found = re.search(EXPORT_MONTH_PATTERN, file_name or "")
+    return found.group(1) if found else ""
 
 
 class IncrementalLoad:
     def __init__(self, spark: SparkSession, output_dir: str, run_ts: str | None = None,
                  date_formats: Sequence[str] = (DATE_FORMAT,)):
         self.spark = spark
-        self.root = output_dir
+        self.warehouse = Warehouse(spark, output_dir)
         self.date_formats = date_formats
         self.run_ts = run_ts or run_timestamp()
+        self._folder = ""
+        self._written: list[tuple[str, Part]] = []
 
-    # Manifest ----------------------------------------------------------------
-    def manifest(self) -> DataFrame | None:
-        return _try_read(self.spark, f"{self.root}/_manifest")
+    # Ledger --------------------------------------------------------------------
+    def ledger(self) -> list:
+        """Every export that was loaded or rejected (names and counts only)."""
+        return self.warehouse.read("ledger", "files").collect() if self.warehouse.has("ledger", "files") else []
 
     def loaded_files(self) -> set[str]:
-        m = self.manifest()
-        return set() if m is None else {r.source_file for r in m.select("source_file").distinct().collect()}
-
-    def last_batch(self) -> int:
-        """Sequence number of the last committed batch (0 before the first)."""
-        m = self.manifest()
-        return 0 if m is None else int(m.agg(F.max("batch")).collect()[0][0] or 0)
-
-    def calendar_months(self) -> set[str]:
-        m = self.manifest()
-        if m is None:
-            return set()
-        rows = m.filter(F.col("source_name").isin(*CALENDAR_SOURCES)).select("export_month").distinct().collect()
-        return {r.export_month for r in rows if r.export_month}
+        return {r.source_file for r in self.ledger() if r.status == "PROCESSED"}
 
     # Batches -------------------------------------------------------------------
     def pending(self, raw: dict[str, DataFrame]) -> dict[str, list[tuple[str, str]]]:
@@ -120,11 +91,8 @@ class IncrementalLoad:
         out: dict[str, list[tuple[str, str]]] = {}
         for source, df in raw.items():
             for r in df.select("source_file").distinct().collect():
-                if r.source_file in done:
-                    continue
-                found = re.search(EXPORT_MONTH_PATTERN, r.source_file or "")
-                key = found.group(1) if found else ""
-                out.setdefault(key, []).append((source, r.source_file))
+                if r.source_file not in done:
+                    out.setdefault(export_month_of(r.source_file), []).append((source, r.source_file))
         return dict(sorted(out.items()))
 
     def run(self, raw: dict[str, DataFrame], max_batches: int | None = None) -> int:
@@ -136,123 +104,130 @@ class IncrementalLoad:
             self.load_batch(raw, month, files)
         return len(batches)
 
-    def _store(self, names: dict[str, list[str]]) -> LayerStore:
-        spark, root = self.spark, self.root
-
-        def append_and_read(df: DataFrame, path: str, source: str) -> DataFrame:
-            keyed = df.withColumn(FILE, F.col("source_file"))
-            _append(keyed, path)
-            # Earlier batches may lack columns of this one, so its own schema is read.
-            return spark.read.schema(keyed.schema).parquet(path).filter(F.col(FILE).isin(names[source])).drop(FILE)
-
-        def bronze(df: DataFrame, source: str) -> DataFrame:
-            return append_and_read(df, f"{root}/bronze/bronze_{source}", source)
+    def run_csv(self, folder: str, max_batches: int | None = None) -> tuple[int, list[tuple[str, str]]]:
+        """Loads the CSV exports that are new in ``folder``; returns the number of batches, and the files
+        rejected now with the reason.
+
+        Files that were loaded before are not opened again, and rejected ones only if they have changed.
+        """
+        known = self.ledger()
+        done = {r.source_file for r in known if r.status == "PROCESSED"}
+        rejected_before = {(r.source_file, r.length, r.modified) for r in known if r.status == "REJECTED"}
+        found = {f.name: f for f in list_export_files(self.spark, folder)}
+        new = {name for name, f in found.items() if name not in done and (name, f.length, f.modified) not in rejected_before}
+        if not new:
+            return 0, []
+        raw, rejected, _ = read_csv_exports(self.spark, folder, new)
+        if rejected:
+            self._log_rejected([(source, name, reason, found[name].length, found[name].modified) for name, source, reason in rejected])
+        return self.run(raw, max_batches), [(name, reason) for name, _, reason in rejected]
+
+    def _log_rejected(self, files: list[tuple[str, str, str, int, int]]) -> None:
+        self._begin()
+        logs = self._logs([(self.run_ts, name, "Bronze", "REJECTED", 0, reason) for _, name, reason, _, _ in files], [])
+        ledger = self._ledger([(source, name, "REJECTED", 0, length, modified) for source, name, _, length, modified in files])
+        self.warehouse.publish([*self.warehouse.parts, *logs, ledger])
+
+    def _begin(self) -> None:
+        self._folder, self._written = f"load-{uuid.uuid4().hex}", []
 
-        def silver(df: DataFrame, source: str) -> DataFrame:
-            return append_and_read(df, f"{root}/silver/silver_{source}", source)
-
-        def quarantine(df: DataFrame, source: str, rule: str) -> None:
-            _append(df.withColumn(FILE, F.col("source_file")), f"{root}/quarantine/{source}_invalid_{rule}", "csv")
-
-        return LayerStore(bronze, silver, quarantine)
+    def _store(self, names: dict[str, list[str]]) -> LayerStore:
+        def keep(df: DataFrame, source: str, layer: str, name: str, kind: str = "parquet") -> Part:
+            part = self.warehouse.write(df, self._folder, layer, name, [f for f in names[source] if f is not None], kind)
+            self._written.append((source, part))
+            return part
+
+        return LayerStore(
+            bronze=lambda df, source: self.warehouse.read_parts([keep(df, source, "bronze", f"bronze_{source}")]),
+            silver=lambda df, source: self.warehouse.read_parts([keep(df, source, "silver", f"silver_{source}")]),
+            quarantine=lambda df, source, rule: keep(df, source, "quarantine", f"{source}_invalid_{rule}", "csv"),
+        )
 
     def load_batch(self, raw: dict[str, DataFrame], month: str, files: list[tuple[str, str]]) -> None:
-        spark, root = self.spark, self.root
-        seq = self.last_batch() + 1
+        """Loads the given files. Those of a source that fails are logged, add nothing else, and stay pending."""
+        self._begin()
         names: dict[str, list[str]] = {}
         for source, f in files:
             names.setdefault(source, []).append(f)
-        batch_raw = {s: raw[s].filter(F.col("source_file").isin(n)) for s, n in names.items()}
-        report = RunReport(self.run_ts, root)
-        outcomes = process_sources(spark, batch_raw, self.run_ts, self._store(names), date_formats=self.date_formats)
-        record(report, outcomes, message=f"batch {month}")
-        silver_batches = {o.source: o.silver for o in outcomes if o.failure is None}
-        loaded = [(source, f) for source, f in files if source in silver_batches]
 
-        def write_fact(fact: str, source: str) -> None:
-            rows = FACT_BUILDERS[fact](silver_batches[source].withColumn(FILE, F.col("source_file")), FILE)
-            _append(rows, f"{root}/gold/{fact}")
+        def chosen(source: str) -> DataFrame:
+            known = F.col("source_file").isin([f for f in names[source] if f is not None])
+            return raw[source].filter(known | F.col("source_file").isNull() if None in names[source] else known)
 
-        run_in_parallel([lambda f=f, s=s: write_fact(f, s) for f, s in FACT_SOURCES.items() if s in silver_batches])
-        calendar_months = self.calendar_months() | (
-            {month} if any(s in CALENDAR_SOURCES for s, _ in loaded) and month else set()
-        )
-        self._merge_dimensions(silver_batches, seq, calendar_months)
-        self._write_logs(report.run_log, report.quarantine_log, f"{seq}_{month}")
-        if loaded:
-            manifest = spark.createDataFrame(
-                [(s, f, month, seq, self.run_ts) for s, f in loaded], MANIFEST_SCHEMA
-            ).withColumn(FILE, F.col("source_file"))
-            _append(manifest, f"{root}/_manifest")
-
-    def _merge_dimensions(self, silver: dict[str, DataFrame], seq: int, calendar_months: set[str]) -> None:
-        spark, root = self.spark, self.root
-        prev = seq - 1
-
-        def state(name: str) -> DataFrame | None:
-            return None if prev == 0 else _try_read(spark, f"{root}/state/{name}/v_{prev}")
-
-        def save(name: str, df: DataFrame | None) -> DataFrame | None:
-            if df is None:
-                return None
-            path = f"{root}/state/{name}/v_{seq}"
-            df.write.mode("overwrite").parquet(path)
-            return spark.read.parquet(path)
-
-        def residents() -> DataFrame | None:
-            current = state("dim_resident")
-            if "resident_census" in silver:
-                current = latest.merge_resident_state(current, latest.resident_merge_state(silver["resident_census"]))
-            return save("dim_resident", current)
-
-        def units() -> DataFrame | None:
-            current = state("dim_unit")
-            if "unit_inventory" in silver:
-                current = latest.merge_unit_state(current, latest.unit_merge_state(silver["unit_inventory"]))
-            return save("dim_unit", current)
-
-        def communities() -> DataFrame | None:
+        report = RunReport(self.run_ts, self.warehouse.root)
+        outcomes = process_sources(self.spark, {s: chosen(s) for s in names}, self.run_ts, self._store(names), date_formats=self.date_formats)
+        record(report, outcomes, message=f"batch {month}")
+        silver = {o.source: o.silver for o in outcomes if o.failure is None}
+        added = [part for source, part in self._written if source in silver]
+
+        def fact(name: str, source: str) -> Part:
+            return self.warehouse.write(FACT_BUILDERS[name](silver[source]), self._folder, "gold", name, [f for f in names[source] if f is not None])
+
+        added += run_in_parallel([lambda f=f, s=s: fact(f, s) for f, s in FACT_SOURCES.items() if s in silver])
+        merged = self._merged_dimensions(silver, names)
+        replaced = {(part.layer, part.table_name) for part in merged}
+        kept = [part for part in self.warehouse.parts if (part.layer, part.table_name) not in replaced]
+        rows = {f: n for o in outcomes for f, n in o.bronze_files}
+        ledger = [(s, f, "PROCESSED", rows.get(f, 0), None, None) for s, f in files if s in silver]
+        logs = self._logs(report.run_log, report.quarantine_log)
+        self.warehouse.publish([*kept, *added, *merged, *logs, *([self._ledger(ledger)] if ledger else [])])
+
+    def _merged_dimensions(self, silver: dict[str, DataFrame], names: dict[str, list[str]]) -> list[Part]:
+        """New versions of the dimensions that this batch can change."""
+        warehouse = self.warehouse
+
+        def keyed(name: str, source: str, state_of: Callable, merge: Callable, dimension_of: Callable) -> list[Part]:
+            if source not in silver:
+                return []
+            current = None
+            if warehouse.has("merge", name):
+                current = warehouse.read("merge", name)
+            elif warehouse.has("silver", f"silver_{source}"):  # written by a full rebuild
+                current = state_of(warehouse.read("silver", f"silver_{source}"))
+            state = warehouse.write(merge(current, state_of(silver[source])), self._folder, "merge", name)
+            return [state, warehouse.write(dimension_of(warehouse.read_parts([state])), self._folder, "gold", name)]
+
+        def communities() -> list[Part]:
             ids = [silver[s].select("community_id") for s in COMMUNITY_SOURCES if s in silver]
-            previous = state("dim_community")
-            if previous is not None:
-                ids.append(previous.select("community_id"))
-            return save("dim_community", dim_community(ids) if ids else None)
-
-        resident_state, unit_state, community_dim = run_in_parallel([residents, units, communities])
-        dates = None
-        if calendar_months:
-            y0, y1 = min(int(m[:4]) for m in calendar_months), max(int(m[:4]) for m in calendar_months)
-            dates = calendar(F.make_date(F.lit(y0), F.lit(1), F.lit(1)), F.make_date(F.lit(y1), F.lit(12), F.lit(31)),
-                             spark.range(1))
-
-        gold = {
-            "dim_resident": None if resident_state is None else latest.resident_dimension_from_state(resident_state),
-            "dim_unit": None if unit_state is None else latest.unit_dimension_from_state(unit_state),
-            "dim_community": community_dim,
-            "dim_date": dates,
-            "dim_care_level": dim_care_level(spark),
-        }
-        run_in_parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{root}/gold/{n}")
-                         for n, df in gold.items() if df is not None])
-
-    def _write_logs(self, run_log: list, quarantine_log: list, batch: str) -> None:
-        """Writes the batch's log rows; a batch that is retried replaces its own."""
-        for name, rows, schema in (("run_log", run_log, RUN_LOG_SCHEMA),
-                                   ("quarantine_log", quarantine_log, QUARANTINE_LOG_SCHEMA)):
-            df = self.spark.createDataFrame(rows, schema).withColumn(FILE, F.lit(f"batch_{batch}"))
-            _append(df.coalesce(1), f"{self.root}/logs/{name}", "csv")
+            if not ids:
+                return []
+            if warehouse.has("gold", "dim_community"):
+                ids.append(warehouse.read("gold", "dim_community").select("community_id"))
+            return [warehouse.write(dim_community(ids), self._folder, "gold", "dim_community")]
+
+        def dates() -> list[Part]:
+            new = {export_month_of(f) for s in CALENDAR_SOURCES if s in silver for f in names[s]} - {""}
+            if not new:
+                return []
+            known = {export_month_of(r.source_file) for r in self.ledger() if r.status == "PROCESSED" and r.source_name in CALENDAR_SOURCES} - {""}
+            years = [int(month[:4]) for month in new | known]
+            first, last = F.make_date(F.lit(min(years)), F.lit(1), F.lit(1)), F.make_date(F.lit(max(years)), F.lit(12), F.lit(31))
+            return [warehouse.write(calendar(first, last, self.spark.range(1)), self._folder, "gold", "dim_date")]
+
+        def care_levels() -> list[Part]:
+            known = warehouse.has("gold", "dim_care_level")
+            return [] if known else [warehouse.write(dim_care_level(self.spark), self._folder, "gold", "dim_care_level")]
+
+        residents = lambda: keyed("dim_resident", "resident_census", latest.resident_merge_state, latest.merge_resident_state, latest.resident_dimension_from_state)
+        units = lambda: keyed("dim_unit", "unit_inventory", latest.unit_merge_state, latest.merge_unit_state, latest.unit_dimension_from_state)
+        return [part for parts in run_in_parallel([residents, units, communities, dates, care_levels]) for part in parts]
+
+    def _logs(self, run_log: list, quarantine_log: list) -> list[Part]:
+        """The batch's log rows, added to those of earlier batches."""
+        return [
+            self.warehouse.write(self.spark.createDataFrame(rows, schema).coalesce(1), self._folder, "logs", name, format="csv")
+            for name, rows, schema in (("run_log", run_log, RUN_LOG_SCHEMA), ("quarantine_log", quarantine_log, QUARANTINE_LOG_SCHEMA))
+            if rows
+        ]
+
+    def _ledger(self, rows: list[tuple]) -> Part:
+        return self.warehouse.write(self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1), self._folder, "ledger", "files")
 
     # Results -------------------------------------------------------------------
     def table_counts(self, sources: list[str]) -> DataFrame:
-        rows = []
-        for s in sources:
-            for layer, name in (("Bronze", f"bronze/bronze_{s}"), ("Silver", f"silver/silver_{s}")):
-                t = _try_read(self.spark, f"{self.root}/{name}")
-                rows.append((layer, name.split("/")[1], 0 if t is None else t.count()))
-        for name in ["dim_community", "dim_date", "dim_resident", "dim_unit", "dim_care_level",
-                     *FACT_BUILDERS]:
-            t = _try_read(self.spark, f"{self.root}/gold/{name}")
-            rows.append(("Gold", name, 0 if t is None else t.count()))
+        """Rows of every bronze, silver and star table; 0 for those without any export yet."""
+        wanted = [("Bronze", "bronze", f"bronze_{s}") for s in sources] + [("Silver", "silver", f"silver_{s}") for s in sources]
+        wanted += [("Gold", "gold", name) for name in STAR_TABLES]
+        count = lambda layer, name: self.warehouse.read(layer, name).count() if self.warehouse.has(layer, name) else 0
+        rows = run_in_parallel([lambda w=w: (w[0], w[2], count(w[1], w[2])) for w in wanted])
         return self.spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
-
-

@@ -1,14 +1,15 @@
 """Bronze and silver processing of one source, shared by the full rebuild and the
 incremental load, which differ only in how they store tables.
 
-Per source: write bronze; clean it once and checkpoint the cleaned-and-flagged
-rows to the shared checkpoint folder; from that one computation derive the
-per-file counts, the silver table and both quarantine sets. Independent
+Per source: write bronze; clean it once and keep the cleaned-and-flagged rows in
+the shared checkpoint folder until the source is done; from that one computation derive
+the per-file counts, the silver table and both quarantine sets. Independent
 sources run as concurrent Spark jobs, so small sources do not wait on large ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -28,6 +29,7 @@ from carelake.operators.cleanse import (
 )
 from carelake.session import checkpoint_dir
 from carelake.sources.exports import to_bronze
+from carelake.sources.storage import delete_folder
 
 # How many sources are processed at once.
 SOURCE_PARALLELISM = 8
@@ -50,6 +52,7 @@ class SourceOutcome:
     silver: DataFrame | None = None
     bronze: DataFrame | None = None
     quarantine_hits: list[tuple[str, int]] = field(default_factory=list)
+    quarantined: dict[str, DataFrame] = field(default_factory=dict)
     failure: str | None = None
     bronze_failed: bool = False
 
@@ -77,9 +80,11 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
         counts = out.bronze.groupBy("source_file").count().collect()
         out.bronze_files = sorted((r.source_file, int(r["count"])) for r in counts)
         return out
+    once = f"{checkpoint_dir(spark)}/carelake-cleaned-{uuid.uuid4().hex}"
     try:
         result = clean_source(source, data, date_formats)
-        flagged = result.flagged.checkpoint(eager=True)
+        result.flagged.write.parquet(once)
+        flagged = spark.read.schema(result.flagged.schema).parquet(once)
         done = CleanResult(source, data, flagged)
         per_file = flagged.groupBy("source_file").agg(
             F.sum(COPIES).cast("long").alias("bronze_rows"),
@@ -95,10 +100,12 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
         out.stats = (source, bronze_rows, bronze_rows - distinct, acuity, community, distinct - community)
         out.silver = store.silver(done.silver, source)
         if done.has_acuity_rule:
+            out.quarantined["acuity"] = done.acuity_quarantine
             store.quarantine(done.acuity_quarantine, source, "acuity")
             if acuity:
                 out.quarantine_hits.append((ACUITY_REASON, acuity))
         if done.has_community_rule:
+            out.quarantined["community"] = done.community_quarantine
             store.quarantine(done.community_quarantine, source, "community")
             if community:
                 out.quarantine_hits.append((COMMUNITY_REASON, community))
@@ -107,6 +114,8 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
         if not out.bronze_files:
             counts = out.bronze.groupBy("source_file").count().collect()
             out.bronze_files = sorted((r.source_file, int(r["count"])) for r in counts)
+    finally:
+        delete_folder(spark, once)
     return out
 
 

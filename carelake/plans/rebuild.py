@@ -1,14 +1,14 @@
 """The full rebuild: raw exports -> bronze -> silver (+ quarantine) -> gold star,
 with a run log and a quarantine log.
 
-Each run writes to a new folder below the warehouse, which becomes the current one when
-the run ends, and each layer reads the previous one back from storage. The cleaned-and-flagged form of a source is checkpointed
-to the shared checkpoint folder once, so the silver table, both quarantine sets
-and the rule counts come from one computation that survives executor loss.
+Each run writes to a new folder below the warehouse, which readers see once all its tables
+are complete, and each layer reads the previous one back from storage. The cleaned-and-flagged
+form of a source is written to the shared checkpoint folder once, so the silver table, both
+quarantine sets and the rule counts come from one computation that survives executor loss.
 Sources are processed concurrently (``carelake.plans.layers``). A source whose
 cleaning fails is logged REJECTED and the others go on; the
 star then fails with a clear message if it needs that source. Logs are written
-even when a later layer fails.
+even when a later layer fails; the tables that readers saw before then stay current.
 """
 
 from __future__ import annotations
@@ -25,10 +25,13 @@ from carelake.operators.star import CALENDAR_SOURCES, FACT_SOURCES, STAR_TABLES,
 from carelake.plans.layers import LayerStore, SourceOutcome, process_sources, run_in_parallel
 from carelake.session import checkpoint_dir
 from carelake.sources import storage
+from carelake.sources.warehouse import Part, Warehouse
 
 RUN_LOG_SCHEMA = "run_timestamp string, source_file string, layer string, status string, rows bigint, message string"
 QUARANTINE_LOG_SCHEMA = "run_timestamp string, source_file string, reason string, rows bigint"
 TABLE_COUNTS_SCHEMA = "layer string, table_name string, rows bigint"
+# Exports that a warehouse has loaded or rejected; length and time of change of a rejected CSV file.
+LEDGER_SCHEMA = "source_name string, source_file string, status string, rows bigint, length bigint, modified bigint"
 CLEAN_STATS_SCHEMA = (
     "source_name string, bronze_rows bigint, duplicate_rows bigint, acuity_quarantined bigint, "
     "community_dropped bigint, silver_rows bigint"
@@ -144,12 +147,14 @@ def build_star_layer(spark: SparkSession, silver: dict[str, DataFrame], bronze:
     return out
 
 
-def write_logs(spark: SparkSession, report: RunReport) -> None:
+def write_logs(spark: SparkSession, report: RunReport) -> str:
+    """Writes both logs and returns the label of the folders that hold them."""
     label = report.run_ts.replace(":", "").replace("-", "").replace(".", "")
     storage.write_log(spark.createDataFrame(report.run_log, RUN_LOG_SCHEMA), report.output_dir, "run_log", label)
     storage.write_log(
         spark.createDataFrame(report.quarantine_log, QUARANTINE_LOG_SCHEMA), report.output_dir, "quarantine_log", label
     )
+    return label
 
 
 def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run_ts: str | None = None,
@@ -157,8 +162,9 @@ def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run
             clean: bool = True, date_formats: Sequence[str] = (DATE_FORMAT,)) -> RunReport:
     """Full rebuild of every layer below ``output_dir``; returns the run's report.
 
-    ``report.output_dir`` is the run's own folder. Folders of earlier runs are left alone;
-    readers that go through ``storage.current_run`` no longer see them.
+    ``report.output_dir`` is the run's own folder. If all goes well its tables replace those
+    that readers of ``output_dir`` see. If the star fails, they stay and the run's log rows
+    are added to theirs. Folders of earlier runs are left for you to remove.
     ``date_formats`` are tried in turn on every date.
     ``clean=False`` stops after bronze; ``star_tables`` chooses the gold tables.
     """
@@ -167,28 +173,53 @@ def rebuild(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str, run
     report = RunReport(run_ts or run_timestamp(), root)
     for f, s, reason in rejected_files:
         report.run_log.append((report.run_ts, f, "Bronze", "REJECTED", 0, reason))
+    parts: list[Part] = []
+    complete = False
+
+    def add(layer: str, name: str, df: DataFrame, files: Sequence[str] = (), kind: str = "parquet", path: str | None = None) -> None:
+        parts.append(Part(layer, name, f"{run}/{path or f'{layer}/{name}'}", kind, df.schema.json(), tuple(files)))
+
     try:
         outcomes = load_and_clean(spark, raw, root, report, clean, date_formats)
         bronze = {o.source: o.bronze for o in outcomes if not o.bronze_failed}
-        silver = {o.source: o.silver for o in outcomes if o.failure is None}
-        if star_tables and clean:
-            build_star_layer(spark, silver, bronze, root, report, star_tables)
+        silver = {o.source: o.silver for o in outcomes if o.failure is None and clean}
+        gold = build_star_layer(spark, silver, bronze, root, report, star_tables) if star_tables and clean else {}
+        files = {o.source: [f for f, _ in o.bronze_files if f is not None] for o in outcomes}
+        for source, df in bronze.items():
+            add("bronze", f"bronze_{source}", df, files[source])
+        for source, df in silver.items():
+            add("silver", f"silver_{source}", df, files[source])
+        for o in outcomes:
+            for rule, df in o.quarantined.items():
+                add("quarantine", f"{o.source}_invalid_{rule}", df, files[o.source], "csv")
+        for table, df in gold.items():
+            add("gold", table, df, files.get(FACT_SOURCES.get(table), ()))
+        ledger = [(o.source, f, "PROCESSED", n, None, None) for o in outcomes if clean and o.failure is None for f, n in o.bronze_files]
+        ledger += [(s, f, "REJECTED", 0, None, None) for f, s, _ in rejected_files]
+        loaded = spark.createDataFrame(ledger, LEDGER_SCHEMA)
+        storage.write_table(loaded, root, "ledger", "files")
+        add("ledger", "files", loaded)
+        complete = True
     finally:
-        write_logs(spark, report)
-        storage.switch_run(spark, output_dir, run)
+        label = write_logs(spark, report)
+        for name, schema in (("run_log", RUN_LOG_SCHEMA), ("quarantine_log", QUARANTINE_LOG_SCHEMA)):
+            add("logs", name, spark.createDataFrame([], schema), kind="csv", path=f"logs/{name}/run={label}")
+        warehouse = Warehouse(spark, output_dir)
+        warehouse.publish(parts if complete else warehouse.parts + [part for part in parts if part.layer == "logs"])
     return report
 
 
+def _read_log(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
+    """A log of the warehouse, or of one run's own folder."""
+    warehouse = Warehouse(spark, output_dir)
+    if warehouse.number:
+        return warehouse.read("logs", name)
+    return storage.read_quarantine(spark, f"{output_dir}/logs/{name}", f"{schema}, run string").drop("run")
+
+
 def read_run_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    return (
-        spark.read.schema(RUN_LOG_SCHEMA + ", run string").option("header", True).option("escape", '"')
-        .option("multiLine", True).csv(f"{storage.current_run(spark, output_dir)}/logs/run_log").drop("run")
-    )
+    return _read_log(spark, output_dir, "run_log", RUN_LOG_SCHEMA)
 
 
 def read_quarantine_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    return (
-        spark.read.schema(QUARANTINE_LOG_SCHEMA + ", run string").option("header", True).option("escape", '"')
-        .csv(f"{storage.current_run(spark, output_dir)}/logs/quarantine_log").drop("run")
-    )
-
+    return _read_log(spark, output_dir, "quarantine_log", QUARANTINE_LOG_SCHEMA)

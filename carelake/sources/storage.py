@@ -1,16 +1,15 @@
 """Layer storage: Parquet tables, CSV quarantine sets and CSV logs.
 
-A rebuild writes to a folder of its own below the warehouse and names it in a pointer
-once it ends, so readers never see tables of an older run beside those of the current
-one. Every table is read back from storage by the next layer, which also cuts lineage.
+Each job writes to a folder of its own; ``carelake.sources.warehouse`` says which of these
+folders readers see. Every table is read back from storage by the next layer, which also
+cuts lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from collections.abc import Callable
 
-LAYERS = ("bronze", "silver", "gold")
+from pyspark.sql import DataFrame, SparkSession
 
 # CSV writer options that keep every character of a text field: Spark's writer
 # trims leading and trailing blanks unless told otherwise.
@@ -36,38 +35,37 @@ def write_table(df: DataFrame, root: str, layer: str, name: str, partition_by: l
     return path
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists in whatever store ``path`` names."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
-
-
-def switch_run(spark: SparkSession, root: str, run: str) -> None:
-    """Makes the folder ``run`` below ``root`` the one that readers of ``root`` see."""
-    spark.createDataFrame([(run,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/_current")
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern`` in whatever store it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(status.getPath().toString() for status in found)
 
 
-def current_run(spark: SparkSession, root: str) -> str:
-    """The folder of the latest rebuild into ``root``; ``root`` itself where tables lie in it directly."""
-    try:
-        return f"{root}/{spark.read.text(f'{root}/_current').first()[0]}"
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return root
-        raise
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder. Only for folders that the calling job has written itself."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found.getFileSystem(spark._jsc.hadoopConfiguration()).delete(found, True)
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, layer, name))
 
 
+def stored_tables(spark: SparkSession, root: str) -> Callable[[str, str], DataFrame]:
+    """Reads tables by layer and name: from the latest state of a warehouse, or from one job's own folder."""
+    from carelake.sources.warehouse import Warehouse
+
+    warehouse = Warehouse(spark, root)
+    return warehouse.read if warehouse.number else lambda layer, name: read_table(spark, root, layer, name)
+
+
 def register_layer(spark: SparkSession, root: str, layer: str, names: list[str]) -> dict[str, DataFrame]:
     """Reads stored tables and makes each queryable by its name as a temporary view."""
-    root, tables = current_run(spark, root), {}
+    read, tables = stored_tables(spark, root), {}
     for name in names:
-        df = read_table(spark, root, layer, name)
-        df.createOrReplaceTempView(name)
-        tables[name] = df
+        tables[name] = read(layer, name)
+        tables[name].createOrReplaceTempView(name)
     return tables
 
 
@@ -107,12 +105,8 @@ def write_log(df: DataFrame, root: str, name: str, run_label: str) -> str:
 
 
 def read_star(spark: SparkSession, root: str):
-    """The star written by a rebuild (or an incremental load) below ``root``, ready for
-    the reports and measures; hidden partition columns are dropped."""
+    """The star stored below ``root``, ready for the reports and measures."""
     from carelake.operators.star import STAR_TABLES, Star
 
-    root, tables = current_run(spark, root), {}
-    for name in STAR_TABLES:
-        df = read_table(spark, root, "gold", name)
-        tables[name] = df.drop("_file") if "_file" in df.columns else df
-    return Star.from_tables(spark, tables)
+    read = stored_tables(spark, root)
+    return Star.from_tables(spark, {name: read("gold", name) for name in STAR_TABLES})

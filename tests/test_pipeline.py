@@ -2,14 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators.star import STAR_TABLES
 from carelake.plans import jobs, rebuild as rb
-from carelake.plans.incremental import IncrementalLoad, read_partitioned
+from carelake.plans.incremental import IncrementalLoad
 from carelake.plans.layers import LayerStore, process_sources
 from carelake.sources import csv_exports
 from carelake.sources.exports import EXPORT_SOURCES
+from carelake.sources.warehouse import Warehouse
 
 
 def _write(folder, name, text):
@@ -88,7 +90,7 @@ def test_clean_run_replaces_a_dirty_one(spark, small, scratch):
     log = rb.read_run_log(spark, out)
     assert {r.run_timestamp for r in log.select("run_timestamp").distinct().collect()} == {"2025-08-01T00:00:00"}
     assert sorted(os.listdir(f"{report.output_dir}/silver")) == ["silver_resident_census", "silver_unit_inventory"]
-    assert sorted(os.listdir(report.output_dir)) == ["bronze", "logs", "quarantine", "silver"]
+    assert sorted(os.listdir(report.output_dir)) == ["bronze", "ledger", "logs", "quarantine", "silver"]
     assert spark.read.parquet(f"{report.output_dir}/bronze/bronze_resident_census").count() == clean["resident_census"].count()
 
 
@@ -132,7 +134,7 @@ def test_incremental_load_restarts_and_ends_equal_to_a_rebuild(spark, small, scr
     for layer, name in [("silver", "silver_resident_census"), ("silver", "silver_lease_register"),
                         ("gold", "dim_resident"), ("gold", "dim_unit"), ("gold", "dim_date"),
                         ("gold", "fact_resident_month"), ("gold", "fact_lease")]:
-        a = read_partitioned(spark, f"{inc}/{layer}/{name}")
+        a = Warehouse(spark, inc).read(layer, name)
         b = spark.read.parquet(f"{full.output_dir}/{layer}/{name}")
         a = a.select(*b.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
@@ -239,9 +241,9 @@ def test_incremental_load_retries_files_of_a_source_that_failed(spark, small, sc
     full = rb.rebuild(spark, raw, f"{scratch}/full", star_tables=["dim_resident", "fact_resident_month", "fact_unit_snapshot"])
     for name in ("dim_resident", "fact_resident_month", "fact_unit_snapshot"):
         b = spark.read.parquet(f"{full.output_dir}/gold/{name}")
-        a = read_partitioned(spark, f"{inc}/gold/{name}").select(*b.columns)
+        a = Warehouse(spark, inc).read("gold", name).select(*b.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
-    log = spark.read.option("header", True).csv(f"{inc}/logs/run_log")
+    log = rb.read_run_log(spark, inc)
     assert log.filter("status = 'REJECTED'").count() == 1
     assert log.filter("layer = 'Silver' and status = 'PROCESSED'").count() == 24
 
@@ -264,6 +266,58 @@ def test_incremental_load_of_csv_keeps_later_columns_and_date_formats(spark, scr
     _write(scratch, "crm_leads_2025_02.csv", "lead_id,campaign,community_id,lead_source,created_date,tour_date,deposit_date,move_in_date,status,lost_reason\n"
            "l2,spring,C002,web,02/05/2025,,,,Open,\n")
     assert load() == 1
-    silver = read_partitioned(spark, f"{scratch}/out/silver/silver_crm_leads")
+    silver = Warehouse(spark, f"{scratch}/out").read("silver", "silver_crm_leads")
     found = silver.select("lead_id", F.col("created_date").cast("string"), "campaign")
     assert sorted(map(tuple, found.collect())) == [("l1", "2025-01-02", None), ("l2", "2025-02-05", "spring")]
+
+
+def _seen(spark, root, layer="gold", leave=()):
+    """Rows of every table that readers see, as text."""
+    warehouse = Warehouse(spark, root)
+    return {n: sorted(str(r) for r in warehouse.read(x, n).collect()) for x, n in warehouse.tables() if x == layer and n not in leave}
+
+
+def test_a_warehouse_shows_its_latest_complete_state(spark, small, scratch):
+    """Rebuild, monthly load on top, a rebuild that fails, and the last months."""
+    raw = jobs.read_exports(spark, small)
+    until = lambda month: {s: df.filter(F.regexp_extract("source_file", r"_(\d{4}_\d{2})", 1) <= month) for s, df in raw.items()}
+    rb.rebuild(spark, until("2025_03"), scratch)
+    assert IncrementalLoad(spark, scratch).run(until("2025_05")) == 2
+    before = _seen(spark, scratch)
+    assert before == _seen(spark, _rebuilt(spark, until("2025_05"), f"{scratch}-full"))
+    with pytest.raises(RuntimeError, match="lease_register"):
+        rb.rebuild(spark, {s: df for s, df in raw.items() if s != "lease_register"}, scratch, run_ts="failed run")
+    assert _seen(spark, scratch) == before
+    assert rb.read_run_log(spark, scratch).filter("run_timestamp = 'failed run'").count() > 0
+    assert IncrementalLoad(spark, scratch).run(raw) == 1
+    whole = _rebuilt(spark, raw, f"{scratch}-whole")
+    assert _seen(spark, scratch) == _seen(spark, whole)
+    columns = lambda root: set(Warehouse(spark, root).read("silver", "silver_unit_inventory").columns)
+    assert columns(scratch) == columns(whole)
+
+
+def _rebuilt(spark, raw, path):
+    rb.rebuild(spark, raw, path)
+    return path
+
+
+LEADS = "lead_id,community_id,lead_source,created_date,tour_date,deposit_date,move_in_date,status,lost_reason\n"
+
+
+def test_damaged_csv_files_are_logged_once_and_loaded_when_they_come_intact(spark, scratch):
+    # Made-up export files for the test; the second has a surplus field.
+    _write(scratch, "crm_leads_2025_01.csv", f"{LEADS}l1,C001,web,2025-01-02,,,,Open,\n")
+    _write(scratch, "crm_leads_2025_02.csv", f"{LEADS}l2,C001,web,2025-02-02,,,,Open,,\n")
+    run = lambda: IncrementalLoad(spark, f"{scratch}/out").run_csv(scratch)
+    assert run() == (1, [("crm_leads_2025_02.csv", "row longer than header")])
+    assert run() == (0, [])
+    _write(scratch, "crm_leads_2025_03.csv", f"{LEADS}l3,C002,web,2025-03-02,,,,Open,\nl3,C002,web,2025-03-02,,,,Open,\n")
+    assert run() == (1, [])
+    leads = lambda: sorted(r.lead_id for r in Warehouse(spark, f"{scratch}/out").read("gold", "fact_lead").collect())
+    assert leads() == ["l1", "l3"]
+    _write(scratch, "crm_leads_2025_02.csv", f"{LEADS}l2,C001,web,2025-02-02,,,,Open,\n")
+    assert run() == (1, []) and run() == (0, [])
+    assert leads() == ["l1", "l2", "l3"]
+    log = rb.read_run_log(spark, f"{scratch}/out").filter("layer = 'Bronze'")
+    assert sorted((r.source_file[10:17], r.status, r.rows) for r in log.collect()) == [
+        ("2025_01", "PROCESSED", 1), ("2025_02", "PROCESSED", 1), ("2025_02", "REJECTED", 0), ("2025_03", "PROCESSED", 2)]
