@@ -186,15 +186,14 @@ def valid_community_ids(bronze: DataFrame) -> DataFrame:
     return bronze.select(c).filter(c.isNotNull() & is_valid_community(c, COMMUNITY_ID_PATTERN))
 
 
-def community_quarantine_records(result: CleanResult) -> DataFrame:
+def community_quarantine_records(source: str, quarantined: DataFrame) -> DataFrame:
     """``source_name, source_file, record_id, community_id`` of rows the community check removed.
 
     ``record_id`` is the value of the source's first column (its natural id).
     """
-    first = data_columns(result.bronze)[0]
-    return result.flagged.filter(F.col(BAD_COMMUNITY)).select(
-        F.lit(result.source).alias("source_name"),
+    return quarantined.select(
+        F.lit(source).alias("source_name"),
         "source_file",
-        F.col(first).cast("string").alias("record_id"),
+        F.col(data_columns(quarantined)[0]).cast("string").alias("record_id"),
         F.col("community_id").cast("string").alias("community_id"),
     )

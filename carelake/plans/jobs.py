@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.operators import attributes, checks
 from carelake.operators.cleanse import community_quarantine_records
+from carelake.operators.star import COMMUNITY_SOURCES, STAR_TABLES, Star
 from carelake.plans import rebuild as rb
-from carelake.plans.folder import ExportFolder
+from carelake.plans.folder import ExportFolder, WarehouseFolder, open_folder
 from carelake.sources import schema_versions as sv
 from carelake.sources import storage
-from carelake.sources.exports import EXPORT_SOURCES, read_export_table, source_of
+from carelake.sources.exports import EXPORT_SOURCES, read_export_table, source_of, to_bronze
 
 
 def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -66,15 +68,16 @@ def quarantined_acuity_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_community_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes each source's rows of unknown communities as a CSV set and returns what they hold."""
+    """Writes each source's rows of unknown communities, whole, as a CSV set; returns where each comes from."""
     f, root = ExportFolder(spark, folder), rb.job_root(spark, "quarantine")
     out = None
     for source in EXPORT_SOURCES:
         result = f.clean(source)
         if not result.has_community_rule:
             continue
-        rows = community_quarantine_records(result)
-        part = storage.read_quarantine(spark, storage.write_quarantine(rows, root, source, "community"), rows.schema)
+        rows = result.community_quarantine
+        stored = storage.read_quarantine(spark, storage.write_quarantine(rows, root, source, "community"), rows.schema)
+        part = community_quarantine_records(source, stored)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -90,3 +93,42 @@ def incremental_monthly_load(spark: SparkSession, folder: str) -> DataFrame:
     load = IncrementalLoad(spark, rb.job_root(spark, "incremental"))
     load.run(read_exports(spark, folder))
     return load.table_counts(EXPORT_SOURCES)
+
+
+def _stored(spark: SparkSession, folder: str, sources: list[str], tables: list[str]) -> Star:
+    """The star of a warehouse, or one built and stored from export tables. Only ``tables`` are built."""
+    if isinstance(open_folder(spark, folder), WarehouseFolder):
+        return storage.read_star(spark, folder)
+    root = rb.job_root(spark, "star")
+    rb.rebuild(spark, {s: read_export_table(spark, folder, s) for s in sources}, root, star_tables=tables)
+    return Star.from_tables(spark, storage.register_layer(spark, root, "gold", tables))
+
+
+def validate_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks keys and relationships of the stored star."""
+    return checks.validate_star(_stored(spark, folder, EXPORT_SOURCES, STAR_TABLES))
+
+
+def values_lost_in_typing(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates and numbers of all sources that cleaning cannot read."""
+    found = [checks.values_lost_in_typing(to_bronze(read_export_table(spark, folder, s))) for s in EXPORT_SOURCES]
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionAll(part)
+    return out
+
+
+MEASURED_TABLES = ["dim_community", "dim_date", "dim_resident", "fact_resident_month", "fact_unit_snapshot", "fact_incident", "fact_lease"]
+
+
+def measures_by_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """All ten measures by any mix of region or community, month and care level."""
+    return attributes.measures(_stored(spark, folder, COMMUNITY_SOURCES, MEASURED_TABLES))
+
+
+def executive_dashboard(spark: SparkSession, folder: str, period_start: str = "2025-01-01", period_end: str = "2025-06-30") -> DataFrame:
+    """Writes every visual of the dashboard as one table and returns it."""
+    shown = attributes.executive_dashboard(_stored(spark, folder, COMMUNITY_SOURCES, MEASURED_TABLES), (period_start, period_end))
+    path = f"{rb.job_root(spark, 'dashboard')}/executive_dashboard"
+    shown.write.parquet(path)
+    return spark.read.parquet(path)

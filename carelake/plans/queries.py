@@ -8,9 +8,14 @@ return DataFrames and can be used on any source of the same shape.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import estimates, latest, measures, operations, reports, security
+from carelake.operators import estimates, latest, measures, operations, reports, security, stays
+from carelake.operators.cleanse import clean_source
+from carelake.operators.star import CALENDAR_SOURCES
+from carelake.operators.star import dim_date as calendar_between
 from carelake.plans.folder import WarehouseFolder, open_folder
 from carelake.plans.rebuild import job_root, rebuild
 from carelake.sources.exports import read_export_table
@@ -75,8 +80,13 @@ def dim_community(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder).dim_community
 
 
-def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim_date
+def dim_date(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The calendar of the export years, or from ``start`` to ``end`` (yyyy-MM-dd)."""
+    if start is None and end is None:
+        return _star(spark, folder).dim_date
+    found = open_folder(spark, folder)
+    raw = found.silver if isinstance(found, WarehouseFolder) else found.raw
+    return calendar_between([raw(s) for s in CALENDAR_SOURCES], start, end)
 
 
 def dim_resident(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +132,8 @@ def monthly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_occupancy(s.fact_resident_month, s.fact_unit_snapshot)
 
 
-def top_move_out_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_move_out_reasons(_star(spark, folder).fact_lease, k=3)
+def top_move_out_reasons(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return reports.top_move_out_reasons(_star(spark, folder).fact_lease, k=k)
 
 
 def top_move_out_reasons_distinct_leases(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,3 +350,41 @@ def labor_cost_per_resident_day(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     days = measures.resident_days_measure(s.fact_resident_month, s.dim_resident)
     return operations.labor_cost_per_resident_day(s.fact_shift, days)
+
+
+# Stays, leases, leads and reviews --------------------------------------------------------
+
+def length_of_stay(spark: SparkSession, folder: str, date_formats: Sequence[str] = ("yyyy-MM-dd", "MM/dd/yyyy")) -> DataFrame:
+    """Reads the census with all its date formats; a warehouse has dates already, in the formats it was loaded with."""
+    found = open_folder(spark, folder)
+    if isinstance(found, WarehouseFolder):
+        return stays.length_of_stay(found.silver("resident_census"))
+    return stays.length_of_stay(clean_source("resident_census", found.bronze("resident_census"), date_formats).silver)
+
+
+def _leases(spark: SparkSession, folder: str):
+    found = open_folder(spark, folder)
+    return found.star, latest.latest_leases(found.silver("lease_register"))
+
+
+def census_lease_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    star, leases = _leases(spark, folder)
+    return stays.census_lease_conflicts(star.dim_resident, leases, star.fact_resident_month)
+
+
+def move_out_reasons_by_care_level(spark: SparkSession, folder: str) -> DataFrame:
+    star, leases = _leases(spark, folder)
+    return stays.move_out_reasons_by_care_level(leases, star.fact_resident_month)
+
+
+def lease_rate_vs_asking_rent(spark: SparkSession, folder: str) -> DataFrame:
+    star, leases = _leases(spark, folder)
+    return stays.lease_rate_vs_asking_rent(leases, star.fact_unit_snapshot, star.dim_unit)
+
+
+def lead_conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.lead_conversion_by_source(latest.latest_leads(open_folder(spark, folder).silver("crm_leads")))
+
+
+def review_response_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.review_response_backlog(_star(spark, folder).fact_review)

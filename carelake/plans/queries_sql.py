@@ -430,14 +430,14 @@ UNION ALL SELECT lead_id, source_file, 'move_in_without_deposit', move_in_date,
   FROM silver_crm_leads WHERE move_in_date IS NOT NULL AND deposit_date IS NULL
 """
 
-UPSERT_LEASES_LATEST_SQL = _with("lease_register") + """
+_LEASES_BY_FILE = _with("lease_register") + """
 SELECT lease_id, max({'f': source_file, 'r': resident_id, 'u': unit_id, 'c': community_id, 'i': move_in_date,
   'o': move_out_date, 'why': move_out_reason, 'rate': monthly_rate}) AS b
 FROM silver_lease_register GROUP BY lease_id
 """
 UPSERT_LEASES_LATEST_SQL = f"""SELECT lease_id, b.r AS resident_id, b.u AS unit_id, b.c AS community_id,
   b.i AS move_in_date, b.o AS move_out_date, b.why AS move_out_reason, b.rate AS monthly_rate, b.f AS source_file
-FROM ({UPSERT_LEASES_LATEST_SQL})"""
+FROM ({_LEASES_BY_FILE})"""
 
 _LATE = " UNION ALL ".join(
     f"""SELECT '{s}' AS source_name, regexp_extract(source_file, '_(\\d{{4}}_\\d{{2}})', 1) AS export_month,
@@ -868,3 +868,146 @@ REFERENCE_SQL.update({
     "incremental_monthly_load": INCREMENTAL_MONTHLY_LOAD_SQL,
     "schema_versions": SCHEMA_VERSIONS_SQL,
 })
+
+# Stays, leases, leads and reviews ------------------------------------------------------
+
+_LATEST_LEASES = (
+    "leases AS (SELECT DISTINCT l.* FROM silver_lease_register l JOIN (SELECT lease_id, max(source_file) AS f "
+    "FROM silver_lease_register GROUP BY ALL) x ON l.lease_id = x.lease_id AND l.source_file = x.f)"
+)
+
+_ANY_DATE = {
+    c: f"COALESCE({_date(c)}, CASE WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') "
+       f"THEN TRY_CAST(substr({c}, 7, 4) || '-' || substr({c}, 1, 2) || '-' || substr({c}, 4, 2) AS DATE) END)"
+    for c in ("admit_date", "discharge_date")
+}
+LENGTH_OF_STAY_SQL = f"""WITH b AS (SELECT resident_id, source_file,
+    CASE WHEN community_id IN ({_TOKENS}) THEN NULL ELSE community_id END AS community_id,
+    CASE WHEN care_level IN ({_TOKENS}) THEN NULL ELSE {_care('care_level')} END AS care_level,
+    {_ANY_DATE['admit_date']} AS a, {_ANY_DATE['discharge_date']} AS d FROM resident_census),
+  s AS (SELECT * FROM b WHERE community_id IS NULL OR {_VALID_COMMUNITY}),
+  r AS (SELECT resident_id, min(a) AS a, max(d) AS d,
+    (SELECT community_id FROM s x WHERE x.resident_id = s.resident_id AND community_id IS NOT NULL
+     ORDER BY source_file DESC, community_id LIMIT 1) AS community_id,
+    (SELECT care_level FROM s x WHERE x.resident_id = s.resident_id AND care_level IS NOT NULL
+     ORDER BY source_file DESC, care_level LIMIT 1) AS care_level
+    FROM s GROUP BY resident_id)
+SELECT community_id, care_level, count(*)::BIGINT AS residents, count(*) FILTER (WHERE d >= a)::BIGINT AS completed,
+  avg(d - a) FILTER (WHERE d >= a) AS avg_days, quantile_cont((d - a)::DOUBLE, 0.5) FILTER (WHERE d >= a) AS median_days
+FROM r GROUP BY ALL
+"""
+
+CENSUS_LEASE_CONFLICTS_SQL = _with("resident_census", "lease_register", extra=",\n".join([_FRM, _DR, _LATEST_LEASES])) + """
+, m AS (SELECT resident_id, max(move_out_date) AS o FROM leases GROUP BY ALL),
+  b AS (SELECT COALESCE(d.resident_id, m.resident_id) AS resident_id, d.resident_id IS NULL AS unlisted,
+          d.discharge_date AS d, m.o FROM dim_resident d FULL JOIN m ON d.resident_id = m.resident_id),
+  n AS (SELECT b.*, (SELECT count(DISTINCT snapshot_date) FROM fact_resident_month f WHERE f.resident_id = b.resident_id
+          AND f.snapshot_date > greatest(b.d, b.o)) AS later FROM b WHERE d IS NOT NULL OR o IS NOT NULL)
+SELECT resident_id, CASE WHEN unlisted THEN 'not_in_census' WHEN d IS NULL THEN 'no_discharge' WHEN o IS NULL THEN 'no_move_out'
+    WHEN d <> o THEN 'dates_differ' ELSE 'listed_after_leaving' END AS problem,
+  d AS discharge_date, o AS move_out_date, later::BIGINT AS months_after
+FROM n WHERE unlisted OR d IS NULL OR o IS NULL OR d <> o OR later > 0
+"""
+
+MOVE_OUT_REASONS_BY_CARE_LEVEL_SQL = _with("resident_census", "lease_register", extra=",\n".join([_FRM, _LATEST_LEASES])) + f"""
+, j AS (SELECT DISTINCT l.lease_id, l.move_out_reason, f.care_level FROM leases l LEFT JOIN fact_resident_month f
+        ON f.resident_id = l.resident_id AND f.care_level IS NOT NULL AND f.snapshot_date = date_trunc('month', l.move_out_date)
+        WHERE l.move_out_date IS NOT NULL),
+  t AS (SELECT care_level, count(DISTINCT lease_id) AS total FROM j GROUP BY ALL),
+  c AS (SELECT care_level, move_out_reason, count(DISTINCT lease_id) AS n FROM j GROUP BY ALL)
+SELECT c.care_level, c.move_out_reason, c.n::BIGINT AS move_outs, t.total::BIGINT AS total_moveouts, {_pct('c.n', 't.total')} AS pct_of_moveouts
+FROM c JOIN t ON c.care_level IS NOT DISTINCT FROM t.care_level
+"""
+
+LEASE_RATE_VS_ASKING_RENT_SQL = _with("unit_inventory", "lease_register", extra=",\n".join([_FUS, _DU, _LATEST_LEASES])) + """
+, j AS (SELECT l.community_id, date_trunc('month', l.move_in_date)::DATE AS month_start, l.monthly_rate AS rate,
+    (SELECT unit_type FROM dim_unit u WHERE u.unit_id = l.unit_id) AS unit_type,
+    (SELECT avg(monthly_rent) FROM fact_unit_snapshot s WHERE s.unit_id = l.unit_id
+     AND s.snapshot_date = date_trunc('month', l.move_in_date)) AS asking
+    FROM leases l WHERE l.move_in_date IS NOT NULL AND l.monthly_rate IS NOT NULL)
+SELECT community_id, unit_type, month_start, count(*)::BIGINT AS leases, avg(rate) AS avg_rate, avg(asking) AS avg_asking_rent,
+  avg(rate - asking) AS avg_difference, count(*) FILTER (WHERE rate < asking)::BIGINT AS below_asking
+FROM j WHERE asking IS NOT NULL GROUP BY ALL
+"""
+
+LEAD_CONVERSION_BY_SOURCE_SQL = _with("crm_leads", extra=_LATEST_LEADS) + """
+, q AS (SELECT *, date_trunc('quarter', created_date)::DATE AS quarter_start, {'i': lead_id, 'c': community_id, 'd': created_date} AS lead FROM latest),
+  n AS (SELECT lead_source, quarter_start, count(DISTINCT lead) AS leads, count(DISTINCT lead) FILTER (WHERE tour_date IS NOT NULL) AS tours,
+    count(DISTINCT lead) FILTER (WHERE deposit_date IS NOT NULL) AS deposits,
+    count(DISTINCT lead) FILTER (WHERE move_in_date IS NOT NULL) AS move_ins FROM q GROUP BY ALL)
+SELECT *, tours / leads AS tour_rate, deposits / leads AS deposit_rate, move_ins / leads AS move_in_rate FROM n
+"""
+
+REVIEW_RESPONSE_BACKLOG_SQL = _with("online_reviews") + """
+, e AS (SELECT last_day(unnest(generate_series(date_trunc('month', min(review_date)), date_trunc('month', max(review_date)), INTERVAL 1 MONTH))::DATE) AS month_end
+        FROM silver_online_reviews),
+  c AS (SELECT DISTINCT community_id FROM silver_online_reviews),
+  o AS (SELECT r.community_id, e.month_end, date_diff('day', r.review_date, e.month_end) AS age FROM silver_online_reviews r JOIN e
+        ON r.review_date <= e.month_end AND (r.response_text IS NULL OR r.responded_at > e.month_end))
+SELECT c.community_id, e.month_end, count(o.age)::BIGINT AS open_reviews, avg(o.age) AS avg_age_days, max(o.age)::INT AS max_age_days
+FROM c CROSS JOIN e LEFT JOIN o ON o.community_id IS NOT DISTINCT FROM c.community_id AND o.month_end = e.month_end GROUP BY ALL
+"""
+
+
+# Checks of the data ------------------------------------------------------------------------
+
+def _lost(source: str) -> str:
+    """One row per file and typed column of a source, from its distinct rows."""
+    columns = [(c, k) for c, k in _SOURCES[source] if k in "dn"]
+    names = ", ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c, _ in _SOURCES[source])
+    american = "regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') AND TRY_CAST(substr({c}, 7) || '-' || substr({c}, 1, 2) || '-' || substr({c}, 4, 2) AS DATE) IS NOT NULL"
+    parts = []
+    for c, kind in columns:
+        read = _date(c) if kind == "d" else _num(c)
+        other = f"count(*) FILTER (WHERE ({read}) IS NULL AND {american.format(c=c)})" if kind == "d" else "0"
+        parts.append(f"SELECT {_SOURCE_NAME} AS source_name, source_file, '{c}' AS column_name, count({c})::BIGINT AS filled, "
+                     f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({read}) IS NULL)::BIGINT AS lost, ({other})::BIGINT AS other_format "
+                     f"FROM (SELECT DISTINCT {names}, source_file FROM {source}) GROUP BY source_file HAVING count({c}) > 0")
+    return " UNION ALL ".join(parts)
+
+
+VALUES_LOST_IN_TYPING_SQL = " UNION ALL ".join(_lost(s) for s in _SOURCES_ALL)
+
+
+def _key_check(table: str, source: str, columns: str) -> str:
+    names = columns.split(",")
+    null = " OR ".join(f"{c} IS NULL" for c in names)
+    return (f"SELECT '{table}' AS table_name, '{columns}' AS column_name, NULL::VARCHAR AS refers_to, count(*)::BIGINT AS rows, "
+            f"count(*) FILTER (WHERE {null})::BIGINT AS null_rows, count(*) FILTER (WHERE NOT ({null}) AND copies > 1)::BIGINT AS bad_rows "
+            f"FROM (SELECT {columns}, count(*) OVER (PARTITION BY {columns}) AS copies FROM {source})")
+
+
+def _relationship(table: str, source: str, column: str, dimension: str, key: str) -> str:
+    return (f"SELECT '{table}', '{column}', '{dimension}', count(*)::BIGINT, count(*) FILTER (WHERE {column} IS NULL)::BIGINT, "
+            f"count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {dimension} WHERE {key} IS NOT NULL))::BIGINT FROM {source}")
+
+
+_FACTS = {
+    "fact_resident_month": ("fact_resident_month", "snapshot_date"), "fact_unit_snapshot": ("fact_unit_snapshot", "snapshot_date"),
+    "fact_incident": ("fact_incident", "incident_date"), "fact_lease": ("fact_lease", "move_out_date"), "fact_shift": ("fact_shift", "shift_date"),
+    "fact_review": ("silver_online_reviews", "review_date"), "fact_lead": ("silver_crm_leads", "created_date"),
+}
+_LEVELS = "dim_care_level AS (SELECT unnest(['Independent Living', 'Assisted Living', 'Memory Care']) AS care_level)"
+VALIDATE_STAR_SQL = _with(*_SOURCES_ALL, extra=_STAR_CTES + ",\n" + _LEVELS) + " UNION ALL ".join(
+    [_key_check(t, _FACTS.get(t, (t,))[0], c) for t, c in (
+        ("dim_community", "community_id"), ("dim_date", "date"), ("dim_resident", "resident_id"), ("dim_unit", "unit_id"),
+        ("dim_care_level", "care_level"), ("fact_incident", "incident_id"), ("fact_lease", "lease_id"), ("fact_shift", "shift_id"),
+        ("fact_review", "review_id"), ("fact_lead", "lead_id"), ("fact_resident_month", "resident_id,snapshot_date"),
+        ("fact_unit_snapshot", "unit_id,snapshot_date"))]
+    + [_relationship(t, s, "community_id", "dim_community", "community_id") for t, (s, _) in _FACTS.items()]
+    + [_relationship(t, s, d, "dim_date", "date") for t, (s, d) in _FACTS.items()]
+    + [_relationship(t, t, "resident_id", "dim_resident", "resident_id") for t in ("fact_resident_month", "fact_incident", "fact_lease")]
+    + [_relationship(t, t, "unit_id", "dim_unit", "unit_id") for t in ("fact_unit_snapshot", "fact_lease")]
+    + [_relationship("fact_resident_month", "fact_resident_month", "care_level", "dim_care_level", "care_level")]
+)
+
+REFERENCE_SQL.update({
+    "length_of_stay": LENGTH_OF_STAY_SQL,
+    "census_lease_conflicts": CENSUS_LEASE_CONFLICTS_SQL,
+    "move_out_reasons_by_care_level": MOVE_OUT_REASONS_BY_CARE_LEVEL_SQL,
+    "lease_rate_vs_asking_rent": LEASE_RATE_VS_ASKING_RENT_SQL,
+    "lead_conversion_by_source": LEAD_CONVERSION_BY_SOURCE_SQL,
+    "review_response_backlog": REVIEW_RESPONSE_BACKLOG_SQL,
+    "values_lost_in_typing": VALUES_LOST_IN_TYPING_SQL,
+    "validate_star": VALIDATE_STAR_SQL,
+})
