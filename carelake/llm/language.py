@@ -23,7 +23,7 @@ LEAST_SCORE = 0.2
 GRAM_RANGES = (0, 8, 16, 24, 32, 48, 64, 96, 128, 192, 256)
 LOWEST_SHARE = 0.001
 ROOM = 0.9
-#: Scores that a range needs for that; with fewer, only LEAST_SCORE holds.
+#: Scores that a range needs for that; with fewer, it takes the lower of its neighbours' least scores.
 LEAST_SCORED = 50
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -161,11 +161,24 @@ def learn_least_scores(labelled: DataFrame) -> list[float]:
                 _, scores, grams = _predictions(pa.array(_beginnings(text), pa.string()), comparer)
                 yield pa.RecordBatch.from_arrays([pa.array(_range(np.array(grams))), pa.array(scores, pa.float64())], names=["range", "score"])
 
-    least = [LEAST_SCORE] * len(GRAM_RANGES)
     scored = _chosen(labelled.where(held_out)).mapInArrow(run, "range long, score double").where("score > 0").groupBy("range")
-    for row in scored.agg(F.count("score").alias("n"), F.percentile_approx("score", LOWEST_SHARE).alias("low")).collect():
-        if row["n"] >= LEAST_SCORED:
-            least[row["range"]] = max(LEAST_SCORE, ROOM * row["low"])
+    rows = scored.agg(F.count("score").alias("n"), F.percentile_approx("score", LOWEST_SHARE).alias("low")).collect()
+    return _least_scores({row["range"]: (row["n"], row["low"]) for row in rows})
+
+
+def _least_scores(found: dict[int, tuple[int, float]]) -> list[float]:
+    """A least score for each range from the number and the lowest of its scores.
+
+    A range with few scores takes the lowest of its own and those of the nearest ranges with enough on
+    both sides. If none has enough, the lowest score of all counts everywhere.
+    """
+    enough = {k: low for k, (n, low) in found.items() if n >= LEAST_SCORED}
+    every = min((low for _, low in found.values()), default=0.0)
+    least = []
+    for k in range(len(GRAM_RANGES)):
+        near = [enough[x] for x in (max((x for x in enough if x <= k), default=None), min((x for x in enough if x >= k), default=None)) if x is not None]
+        own = [found[k][1]] if k in found else []
+        least.append(max(LEAST_SCORE, ROOM * (enough[k] if k in enough else min([*near, *own]) if near else every)))
     return least
 
 

@@ -44,9 +44,11 @@ SLICE_CHARS = 1 << 20
 _MARKED = re.compile(r"[0-9@]\S*")
 #: What a context may introduce: a run without white space that holds a digit or an at sign, less its marks.
 _IDENTIFIER = re.compile(r"[^\s\"'(<]*[0-9@][^\s\"')>]*[^\s\"')>.,;:!?]")
-#: After contexts of these kinds also groups of digits with single spaces between them; no such number has more than eight.
+#: After contexts of these kinds also groups of digits with single spaces between them, up to the last.
 SPACED_KINDS = ("card", "phone")
-_GROUPS = re.compile(r"\+?(?:\([0-9]+\)|[0-9]+)(?:[\x20.-]?\([0-9]+\)|[\x20.-]?(?<=[\x20.)-])[0-9]+){0,7}")
+_GROUPS = re.compile(r"\+?(?:\([0-9]+\)|[0-9]+)(?:[\x20.-]?\([0-9]+\)|[\x20.-]?(?<=[\x20.)-])[0-9]+)*+")
+#: Longer runs of digits are compared by their beginning and length.
+LONGEST_NAME = 200
 
 #: Columns added to documents for a while.
 REVEALED, TEXT_KEY = "_revealed_spans", "_text_key"
@@ -109,6 +111,7 @@ def _identifiers(text: str, base: list[Span]) -> Iterator[tuple[str, int, int, i
     Spans in ``base`` are taken whole.
     """
     ends = {start: end for start, end, _ in base}
+    run_end = 0  # of the last groups; those that begin within them end there too
     for found in _MARKED.finditer(text):
         start = found.start()
         while start and not text[start - 1].isspace():
@@ -116,12 +119,18 @@ def _identifiers(text: str, base: list[Span]) -> Iterator[tuple[str, int, int, i
         if context := _context(text, start):
             plain = _IDENTIFIER.match(text, start)
             end = ends.get(start) or (plain.end() if plain else start)
-            groups = None if start in ends else _GROUPS.match(text, start)
-            spaced_end = max(end, groups.end()) if groups else end
+            if start >= run_end and start not in ends and (groups := _GROUPS.match(text, start)):
+                run_end = groups.end()
+            spaced_end = end if start in ends else max(end, run_end)
             if spaced_end > start:
                 yield context, start, end, spaced_end
 
 
+def _name(text: str, start: int, end: int) -> str | None:
+    """An entity as its text, or as the beginning and the length of a very long one."""
+    return text[start:end] or None if end - start <= LONGEST_NAME else f"{text[start : start + LONGEST_NAME]} {end - start}"
+
+
 INTRODUCED = "context string, entity string, spaced string, kind string, n long"
 
 
@@ -131,8 +140,8 @@ def _introduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: Counter = Counter()
         for text in filter(None, batch.column(0).to_pylist()):
             base = base_spans(text)
-            rows.update((context, text[start:end] or None, text[start:spaced], None) for context, start, end, spaced in _identifiers(text, base))
-            rows.update((_context(text, start), text[start:end], None, kind) for start, end, kind in base)
+            rows.update((context, _name(text, start, end), _name(text, start, spaced), None) for context, start, end, spaced in _identifiers(text, base))
+            rows.update((_context(text, start), _name(text, start, end), None, kind) for start, end, kind in base)
         columns = [pa.array([row[k] for row in rows], pa.string()) for k in range(4)]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(rows.values(), pa.int64())], names=[c.split()[0] for c in INTRODUCED.split(", ")])
 

@@ -175,3 +175,18 @@ def test_quality_is_learned_for_held_out_documents(spark, medium):
     assert judged.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.9
     odd = quality.score(spark.createDataFrame(rows(), SCHEMA), weights)
     assert odd.count() == len(rows()) and odd.where("score is null or score not between 0 and 1").count() == 0
+
+
+def test_digits_with_spaces_are_taken_to_the_last():
+    text = "please call me 9 7 4 5 5 5 3 4 3 6, or not"  # made up
+    found = {start: spaced for _, start, _, spaced in personal_data._identifiers(text, [])}
+    assert text[15 : found[15]] == "9 7 4 5 5 5 3 4 3 6" and set(found.values()) == {found[15]}
+    table = "see numbers " + "12 345 " * 200_000
+    assert sum(1 for _ in personal_data._identifiers(table, [])) == 400_000
+
+
+def test_ranges_with_few_scores_follow_their_neighbours():
+    least = language._least_scores({2: (500, 0.4), 3: (10, 0.5), 5: (500, 0.5)})
+    assert least == pytest.approx([0.36, 0.36, 0.36, 0.36, 0.36, *[0.45] * 6])
+    assert language._least_scores({1: (3, 0.5), 4: (9, 0.45)}) == pytest.approx([0.405] * 11)
+    assert language._least_scores({}) == [language.LEAST_SCORE] * 11
