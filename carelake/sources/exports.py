@@ -27,6 +27,18 @@ EXPORT_SOURCES = [
     "crm_leads",
 ]
 
+# Columns that later layers need of each source. A file may lack one, for instance while no lease has ended.
+NEEDED_COLUMNS = {
+    "resident_census": ["resident_id", "community_id", "first_name", "last_name", "dob", "gender", "admit_date", "discharge_date", "care_level", "acuity_score"],
+    "unit_inventory": ["unit_id", "community_id", "unit_type", "monthly_rent", "snapshot_date"],
+    "incident_reports": ["incident_id", "resident_id", "community_id", "incident_date", "incident_type", "severity", "reported_by"],
+    "care_level_changes": ["resident_id", "change_date", "previous_level", "new_level", "reason"],
+    "lease_register": ["lease_id", "resident_id", "unit_id", "community_id", "move_in_date", "move_out_date", "move_out_reason", "monthly_rate"],
+    "payroll_shifts": ["shift_id", "community_id", "employee_id", "role", "shift_date", "hours_worked", "hourly_rate"],
+    "online_reviews": ["review_id", "community_id", "review_date", "rating", "review_text", "response_text", "responded_at"],
+    "crm_leads": ["lead_id", "community_id", "lead_source", "created_date", "tour_date", "deposit_date", "move_in_date", "status", "lost_reason"],
+}
+
 # User-to-scope mappings used for row security.
 ACCESS_TABLES = ["region_access", "community_access"]
 
