@@ -85,23 +85,25 @@ class IncrementalLoad:
         return {r.source_file for r in self.ledger() if r.status == "PROCESSED"}
 
     # Batches -------------------------------------------------------------------
-    def pending(self, raw: dict[str, DataFrame]) -> dict[str, list[tuple[str, str]]]:
-        """Export month -> [(source, file)] for files not loaded yet (names only reach the driver)."""
+    def pending(self, files: list[tuple[str, str]]) -> dict[str, list[tuple[str, str]]]:
+        """Export month -> [(source, file)] for files not loaded yet."""
         done = self.loaded_files()
         out: dict[str, list[tuple[str, str]]] = {}
-        for source, df in raw.items():
-            for r in df.select("source_file").distinct().collect():
-                if r.source_file not in done:
-                    out.setdefault(export_month_of(r.source_file), []).append((source, r.source_file))
+        for source, name in files:
+            if name not in done:
+                out.setdefault(export_month_of(name), []).append((source, name))
         return dict(sorted(out.items()))
 
-    def run(self, raw: dict[str, DataFrame], max_batches: int | None = None) -> int:
-        """Loads pending months in order; returns how many batches were loaded."""
-        batches = list(self.pending(raw).items())
-        if max_batches is not None:
-            batches = batches[:max_batches]
-        for month, files in batches:
-            self.load_batch(raw, month, files)
+    def run(self, raw: dict[str, DataFrame], max_batches: int | None = None, files: list[tuple[str, str]] | None = None) -> int:
+        """Loads pending months in order; returns how many batches were loaded.
+
+        ``files`` lists (source, file name) of the rows in ``raw`` where that is known already.
+        """
+        if files is None:  # only names reach the driver
+            files = [(source, r.source_file) for source, df in raw.items() for r in df.select("source_file").distinct().collect()]
+        batches = list(self.pending(files).items())[:max_batches]
+        for month, names in batches:
+            self.load_batch(raw, month, names)
         return len(batches)
 
     def run_csv(self, folder: str, max_batches: int | None = None) -> tuple[int, list[tuple[str, str]]]:
@@ -120,7 +122,9 @@ class IncrementalLoad:
         raw, rejected, _ = read_csv_exports(self.spark, folder, new)
         if rejected:
             self._log_rejected([(source, name, reason, found[name].length, found[name].modified) for name, source, reason in rejected])
-        return self.run(raw, max_batches), [(name, reason) for name, _, reason in rejected]
+        bad = {name for name, _, _ in rejected}
+        files = [(found[name].source, name) for name in sorted(new - bad)]
+        return self.run(raw, max_batches, files), [(name, reason) for name, _, reason in rejected]
 
     def _log_rejected(self, files: list[tuple[str, str, str, int, int]]) -> None:
         self._begin()
@@ -141,6 +145,7 @@ class IncrementalLoad:
             bronze=lambda df, source: self.warehouse.read_parts([keep(df, source, "bronze", f"bronze_{source}")]),
             silver=lambda df, source: self.warehouse.read_parts([keep(df, source, "silver", f"silver_{source}")]),
             quarantine=lambda df, source, rule: keep(df, source, "quarantine", f"{source}_invalid_{rule}", "csv"),
+            empty_sets=False,
         )
 
     def load_batch(self, raw: dict[str, DataFrame], month: str, files: list[tuple[str, str]]) -> None:

@@ -42,6 +42,7 @@ class LayerStore:
     bronze: Callable[[DataFrame, str], DataFrame]
     silver: Callable[[DataFrame, str], DataFrame]
     quarantine: Callable[[DataFrame, str, str], None]
+    empty_sets: bool = True  # whether quarantine sets without rows are written too
 
 
 @dataclass
@@ -101,12 +102,14 @@ def process_source(spark: SparkSession, source: str, raw: DataFrame, run_ts: str
         out.silver = store.silver(done.silver, source)
         if done.has_acuity_rule:
             out.quarantined["acuity"] = done.acuity_quarantine
-            store.quarantine(done.acuity_quarantine, source, "acuity")
+            if acuity or store.empty_sets:
+                store.quarantine(done.acuity_quarantine, source, "acuity")
             if acuity:
                 out.quarantine_hits.append((ACUITY_REASON, acuity))
         if done.has_community_rule:
             out.quarantined["community"] = done.community_quarantine
-            store.quarantine(done.community_quarantine, source, "community")
+            if community or store.empty_sets:
+                store.quarantine(done.community_quarantine, source, "community")
             if community:
                 out.quarantine_hits.append((COMMUNITY_REASON, community))
     except Exception as exc:  # the source is reported REJECTED; the others go on
