@@ -8,10 +8,12 @@ read back from what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import attributes, checks
 from carelake.operators.cleanse import community_quarantine_records
 from carelake.operators.star import COMMUNITY_SOURCES, STAR_TABLES, Star
+from carelake.plans import queries
 from carelake.plans import rebuild as rb
 from carelake.plans.folder import ExportFolder, WarehouseFolder, open_folder
 from carelake.sources import schema_versions as sv
@@ -132,3 +134,41 @@ def executive_dashboard(spark: SparkSession, folder: str, period_start: str = "2
     path = f"{rb.job_root(spark, 'dashboard')}/executive_dashboard"
     shown.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Report, the columns of its label and value, for comparing two ways of computing it.
+COMPARED_REPORTS = {
+    "monthly_occupancy": (None, "occupancy_rate_pct"),
+    "top_move_out_reasons": ("move_out_reason", "move_out_count"),
+    "incident_rate_by_care_level": ("care_level", "incidents_per_100_resident_days"),
+}
+
+
+def stored_star_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The business reports from a stored star and again from the exports, side by side.
+
+    Every row that either way finds is returned; ``agrees`` is true if both have it with the same value.
+    """
+    root = rb.job_root(spark, "reports")
+    rb.rebuild(spark, {s: read_export_table(spark, folder, s) for s in COMMUNITY_SOURCES}, root)
+
+    def found(report: str, place: str) -> DataFrame:
+        label, value = COMPARED_REPORTS[report]
+        rows = getattr(queries, report)(spark, place)
+        month = F.col("month_start") if "month_start" in rows.columns else F.lit(None).cast("date")
+        text = F.col(label) if label else F.lit(None).cast("string")
+        return rows.select("community_id", month.alias("month_start"), text.alias("label"), F.col(value).cast("double").alias("value"))
+
+    out, keys = None, ["community_id", "month_start", "label"]
+    for report in COMPARED_REPORTS:
+        stored, direct = found(report, root).alias("s"), found(report, folder).alias("d")
+        same = [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in keys]
+        # Both sides carry a mark, since a value may be NULL in a row that is there.
+        both = stored.withColumn("here", F.lit(True)).alias("s").join(direct.withColumn("here", F.lit(True)).alias("d"), same, "full")
+        agrees = F.coalesce(F.col("s.here") & F.col("d.here") & F.col("s.value").eqNullSafe(F.col("d.value")), F.lit(False))
+        part = both.select(
+            F.lit(report).alias("report"), *[F.coalesce(f"s.{k}", f"d.{k}").alias(k) for k in keys],
+            F.col("s.value").alias("from_star"), F.col("d.value").alias("from_exports"), agrees.alias("agrees"),
+        )
+        out = part if out is None else out.unionAll(part)
+    return out
