@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.calendar import export_month, export_month_date
 from carelake.functions.rates import pct_half_up
 from carelake.operators.latest import LEAD_KEY
 
@@ -106,3 +107,21 @@ def lease_rate_vs_asking_rent(leases: DataFrame, fact_unit_snapshot: DataFrame,
         F.count(F.lit(1)).alias("leases"), F.avg("monthly_rate").alias("avg_rate"), F.avg("asking").alias("avg_asking_rent"),
         F.avg(F.col("monthly_rate") - F.col("asking")).alias("avg_difference"), F.count_if(F.col("monthly_rate") < F.col("asking")).alias("below_asking"),
     )
+
+
+def unit_vacancies(leases: DataFrame, dim_unit: DataFrame, files: DataFrame) -> DataFrame:
+    """How long each unit stands empty after a lease; ``leases`` has each lease once.
+
+    A unit is vacant from the day on which no lease holds it any more to its next move-in, or to the end
+    of the latest month named in the export ``files`` (column source_file). Leases that end on or before
+    their first day are ignored.
+    """
+    never = F.lit("9999-12-31").cast("date")
+    held = leases.where("unit_id is not null and move_in_date is not null").select("unit_id", "move_in_date", F.coalesce("move_out_date", never).alias("until"))
+    by_unit = Window.partitionBy("unit_id").orderBy("move_in_date", "until")
+    rows = held.where("until > move_in_date").select(
+        "unit_id", F.max("until").over(by_unit.rowsBetween(Window.unboundedPreceding, 0)).alias("vacant_from"), F.lead("move_in_date").over(by_unit).alias("next_move_in")
+    ).where((F.col("vacant_from") < never) & (F.col("next_move_in").isNull() | (F.col("next_move_in") > F.col("vacant_from"))))
+    end = files.agg(F.add_months(export_month_date(F.max(export_month("source_file"))), 1).alias("end"))  # one row
+    days = F.greatest(F.datediff(F.coalesce("next_move_in", "end"), "vacant_from"), F.lit(0))
+    return rows.crossJoin(F.broadcast(end)).join(dim_unit, "unit_id", "left").select("unit_id", "vacant_from", "community_id", "unit_type", "next_move_in", days.alias("days_vacant"))

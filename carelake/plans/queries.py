@@ -388,3 +388,10 @@ def lead_conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_response_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return stays.review_response_backlog(_star(spark, folder).fact_review)
+
+
+def unit_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    found = open_folder(spark, folder)
+    files = found.silver("lease_register") if isinstance(found, WarehouseFolder) else found.raw("lease_register")
+    star, leases = found.star, latest.latest_leases(found.silver("lease_register"))
+    return stays.unit_vacancies(leases, star.dim_unit, files.select("source_file"))

@@ -1011,3 +1011,16 @@ REFERENCE_SQL.update({
     "values_lost_in_typing": VALUES_LOST_IN_TYPING_SQL,
     "validate_star": VALIDATE_STAR_SQL,
 })
+
+UNIT_VACANCIES_SQL = _with("unit_inventory", "lease_register", extra=",\n".join([_DU, _LATEST_LEASES])) + r"""
+, h AS (SELECT unit_id, move_in_date AS i, move_out_date AS o FROM leases
+        WHERE unit_id IS NOT NULL AND move_in_date IS NOT NULL AND (move_out_date IS NULL OR move_out_date > move_in_date)),
+  v AS (SELECT DISTINCT unit_id, o FROM h WHERE o IS NOT NULL AND NOT EXISTS
+        (SELECT 1 FROM h x WHERE x.unit_id = h.unit_id AND x.i <= h.o AND (x.o IS NULL OR x.o > h.o))),
+  n AS (SELECT v.*, (SELECT min(i) FROM h WHERE h.unit_id = v.unit_id AND h.i > v.o) AS next_in FROM v),
+  e AS (SELECT (strptime(max(regexp_extract(source_file, '_(\d{4}_\d{2})', 1)), '%Y_%m') + INTERVAL 1 MONTH)::DATE AS e FROM lease_register)
+SELECT n.unit_id, n.o AS vacant_from, u.community_id, u.unit_type, n.next_in AS next_move_in,
+  greatest(0, date_diff('day', n.o, COALESCE(n.next_in, e.e)))::INT AS days_vacant
+FROM n CROSS JOIN e LEFT JOIN dim_unit u ON u.unit_id = n.unit_id
+"""
+REFERENCE_SQL["unit_vacancies"] = UNIT_VACANCIES_SQL
