@@ -29,7 +29,7 @@ from carelake.sources.exports import data_columns
 
 # Columns read as dates wherever they occur.
 DATE_COLUMNS = [
-    "dob", "admit_date", "discharge_date", "incident_date", "change_date",
+    "dob", "admit_date", "discharge_date", "change_date", "incident_date",
     "move_in_date", "move_out_date", "shift_date", "review_date", "responded_at",
     "created_date", "tour_date", "deposit_date", "snapshot_date",
 ]

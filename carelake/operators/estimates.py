@@ -2,8 +2,7 @@
 
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, lg K = 14, about
 0.8 % standard error). The sketch keeps exact coupon lists while a group is
-small, so small groups come out exact, and sketches are mergeable: monthly
-sketches can be stored and unioned into any rollup without rescanning rows.
+small, so small groups come out exact.
 Quantiles use ``percentile_approx`` with a rank error of at most 1/accuracy.
 """
 
@@ -25,11 +24,6 @@ def approx_distinct(df: DataFrame, keys: list, counted: str, alias: str) -> Data
     )
 
 
-def distinct_sketches(df: DataFrame, keys: list, counted: str) -> DataFrame:
-    """Per group, the serialized sketch of ``counted`` (for storing and later unions)."""
-    return df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(counted), HLL_LG_K).alias("sketch"))
-
-
 def approx_distinct_residents_by_month(fact_resident_month: DataFrame) -> DataFrame:
     return approx_distinct(fact_resident_month, ["community_id", "snapshot_date"], "resident_id", "residents_estimate")
 

@@ -53,8 +53,8 @@ def top_move_out_reasons(fact_lease: DataFrame, k: int = 3, distinct_leases: boo
         counts = moves.groupBy("community_id", "move_out_reason").agg(
             F.count_distinct("lease_id").alias("move_out_count")
         )
-        totals = moves.groupBy("community_id").agg(F.count_distinct("lease_id").alias("total_moveouts"))
-        counts = counts.join(totals, "community_id")
+        totals = moves.groupBy(F.col("community_id").alias("_c")).agg(F.count_distinct("lease_id").alias("total_moveouts"))
+        counts = counts.join(totals, F.col("community_id").eqNullSafe(F.col("_c"))).drop("_c")  # NULL is a group too
     else:
         counts = moves.groupBy("community_id", "move_out_reason").agg(F.count(F.lit(1)).alias("move_out_count"))
         counts = counts.withColumn(

@@ -251,21 +251,18 @@ FROM u LEFT JOIN r ON u.community_id = r.community_id AND u.snapshot_date = r.sn
 
 
 def _top_reasons(distinct: bool) -> str:
-    if distinct:
-        counts = """c AS (SELECT community_id, move_out_reason, count(DISTINCT lease_id) AS n FROM m GROUP BY ALL),
-  t AS (SELECT community_id, count(DISTINCT lease_id) AS total FROM m GROUP BY ALL)"""
-    else:
-        counts = """c AS (SELECT community_id, move_out_reason, count(*) AS n FROM m GROUP BY ALL),
-  t AS (SELECT community_id, sum(n) AS total FROM c GROUP BY ALL)"""
+    """Three most frequent reasons per community, over lease rows or over distinct leases."""
+    counted = "count(DISTINCT lease_id)" if distinct else "count(*)"
+    total = (
+        "(SELECT count(DISTINCT lease_id) FROM fact_lease l WHERE l.move_out_date IS NOT NULL AND l.community_id IS NOT DISTINCT FROM r.community_id)"
+        if distinct else "sum(n) OVER (PARTITION BY community_id)"
+    )
     return _with("lease_register", extra=_FL) + f"""
-, m AS (SELECT * FROM fact_lease WHERE move_out_date IS NOT NULL),
-  {counts},
-  ranked AS (SELECT c.community_id, c.move_out_reason, c.n, t.total,
-      row_number() OVER (PARTITION BY c.community_id ORDER BY c.n DESC, c.move_out_reason ASC NULLS LAST) AS rk
-      FROM c JOIN t USING (community_id))
-SELECT community_id, rk::INT AS reason_rank, move_out_reason, n::BIGINT AS move_out_count, total::BIGINT AS total_moveouts,
-       {_pct('n', 'total')} AS pct_of_moveouts
-FROM ranked WHERE rk <= 3
+, r AS (SELECT community_id, move_out_reason, {counted} AS n FROM fact_lease WHERE move_out_date IS NOT NULL GROUP BY ALL),
+  s AS (SELECT r.*, {total} AS total FROM r)
+SELECT community_id, (row_number() OVER (PARTITION BY community_id ORDER BY n DESC, move_out_reason NULLS LAST))::INT AS reason_rank,
+  move_out_reason, n::BIGINT AS move_out_count, total::BIGINT AS total_moveouts, {_pct('n', 'total')} AS pct_of_moveouts
+FROM s QUALIFY reason_rank <= 3
 """
 
 
