@@ -5,7 +5,8 @@ also stores the mean and the deviation of short segments of each vector. The inn
 of two segments is the product of their means, times their length, plus or minus at most the
 product of their deviations; so a score is bounded without reading the vectors. Whole
 vectors give the first, rough bound, which halves and then quarters refine; only vectors that
-some anchor may still need are scored exactly.
+some anchor may still need are scored exactly. That saves work where neighbouring components
+resemble each other; where they are unrelated, nearly all vectors are scored.
 """
 
 from __future__ import annotations
