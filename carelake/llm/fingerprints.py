@@ -87,8 +87,8 @@ def _ranges(docs: DataFrame) -> Column:
 
     The borders are quantiles of the ids, so ranges hold about equally many documents.
     """
-    steps = 1
-    while 2**steps * DOCS_PER_RANGE < docs.count() and steps < MOST_RANGES_LOG2:
+    steps, rows = 1, docs.count()
+    while 2**steps * DOCS_PER_RANGE < rows and steps < MOST_RANGES_LOG2:
         steps += 1
     shares = [k / 2**steps for k in range(2**steps - 1, 0, -1)]
     borders = F.lit(docs.agg(F.percentile_approx(docs["doc_id"], shares, 10 * 2**steps)).first()[0] or []).cast("array<bigint>")
