@@ -7,7 +7,7 @@ is brought up to date, ending equal to a full rebuild over the same months.
 * Dimensions that depend on earlier months are kept as merge states (earliest
   known value per attribute with the file it came from; earliest admission,
   latest discharge). The merge is commutative and idempotent, so files may arrive
-  in any order.
+  in any order. Both are split by key, and only the parts that change are rewritten.
 * A batch becomes visible in one step (``carelake.sources.warehouse``), together
   with its log rows and the ledger of its files. After a stop the warehouse is as
   the last complete batch left it, and the next run goes on from there.
@@ -47,6 +47,7 @@ from carelake.operators.star import (
 from carelake.plans.layers import LayerStore, process_sources, run_in_parallel
 from carelake.plans.rebuild import LEDGER_SCHEMA, QUARANTINE_LOG_SCHEMA, RUN_LOG_SCHEMA, RunReport, record, run_timestamp
 from carelake.sources.csv_exports import list_export_files, read_csv_exports
+from carelake.sources.keyed import KeyedTable
 from carelake.sources.warehouse import Part, Warehouse
 
 FACT_BUILDERS = {
@@ -181,16 +182,22 @@ class IncrementalLoad:
         """New versions of the dimensions that this batch can change."""
         warehouse = self.warehouse
 
-        def keyed(name: str, source: str, state_of: Callable, merge: Callable, dimension_of: Callable) -> list[Part]:
+        def keyed(name: str, source: str, key: str, state_of: Callable, merge: Callable, dimension_of: Callable) -> list[Part]:
+            """The merge state and the dimension, split alike; only what changes is written."""
             if source not in silver:
                 return []
-            current = None
+            state, dimension = (KeyedTable(warehouse, layer, name, key, merge) for layer in ("merge", "gold"))
             if warehouse.has("merge", name):
-                current = warehouse.read("merge", name)
-            elif warehouse.has("silver", f"silver_{source}"):  # written by a full rebuild
-                current = state_of(warehouse.read("silver", f"silver_{source}"))
-            state = warehouse.write(merge(current, state_of(silver[source])), self._folder, "merge", name)
-            return [state, warehouse.write(dimension_of(warehouse.read_parts([state])), self._folder, "gold", name)]
+                changed = state.merged(state_of(silver[source]), self._folder)
+                if not changed:
+                    return [*state.parts().values(), *dimension.parts().values()]
+                rows = dimension_of(warehouse.read_parts(changed.values()))
+                return [*state.replace(changed), *dimension.replace(dimension.write(rows, self._folder))]
+            before = None
+            if warehouse.has("silver", f"silver_{source}"):  # written by a full rebuild
+                before = state_of(warehouse.read("silver", f"silver_{source}"))
+            first = state.write(merge(before, state_of(silver[source])), self._folder).values()
+            return [*first, *dimension.write(dimension_of(warehouse.read_parts(first)), self._folder).values()]
 
         def communities() -> list[Part]:
             ids = [silver[s].select("community_id") for s in COMMUNITY_SOURCES if s in silver]
@@ -213,8 +220,8 @@ class IncrementalLoad:
             known = warehouse.has("gold", "dim_care_level")
             return [] if known else [warehouse.write(dim_care_level(self.spark), self._folder, "gold", "dim_care_level")]
 
-        residents = lambda: keyed("dim_resident", "resident_census", latest.resident_merge_state, latest.merge_resident_state, latest.resident_dimension_from_state)
-        units = lambda: keyed("dim_unit", "unit_inventory", latest.unit_merge_state, latest.merge_unit_state, latest.unit_dimension_from_state)
+        residents = lambda: keyed("dim_resident", "resident_census", "resident_id", latest.resident_merge_state, latest.merge_resident_state, latest.resident_dimension_from_state)
+        units = lambda: keyed("dim_unit", "unit_inventory", "unit_id", latest.unit_merge_state, latest.merge_unit_state, latest.unit_dimension_from_state)
         return [part for parts in run_in_parallel([residents, units, communities, dates, care_levels]) for part in parts]
 
     def _logs(self, run_log: list, quarantine_log: list) -> list[Part]:

@@ -1,15 +1,14 @@
 """Month-by-month merges of cleaned exports into keyed current-state tables.
 
-Each month's cleaned rows are merged into the table left by the previous
-month; the merged table is written as a new version below ``state_dir`` and
-read back, so every step starts from storage (lineage stays one merge deep)
-and a failed step is simply recomputed from the previous version. The merge
-functions are idempotent, so replaying a month leaves the table unchanged.
+Each month's cleaned rows are merged into the stored table that the previous
+month left. Only the parts of it that change are written again, and readers see
+them in one step, so a failed merge leaves the table as it was. The merge
+functions are idempotent: replaying a month writes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,8 @@ from carelake.functions.calendar import export_month
 from carelake.operators import latest
 from carelake.plans.folder import ExportFolder
 from carelake.plans.rebuild import job_root
+from carelake.sources.keyed import KeyedTable, Merge
+from carelake.sources.warehouse import Warehouse
 
 
 NO_MONTH = "none"
@@ -47,30 +48,27 @@ def _batches(spark: SparkSession, folder: str, source: str) -> list[tuple[str, D
     return monthly_batches(exports.raw(source), exports.silver(source))
 
 
-def merge_in_order(spark: SparkSession, batches: list[tuple[str, DataFrame]],
-                   merge: Callable[[DataFrame | None, DataFrame], DataFrame], state_dir: str) -> DataFrame:
-    current = None
+def merge_in_order(spark: SparkSession, batches: list[tuple[str, DataFrame]], merge: Merge, key: str, state_dir: str) -> DataFrame:
+    """Merges the batches one after another into the table stored in ``state_dir``, and returns it."""
+    table = KeyedTable(Warehouse(spark, state_dir), "merge", "current", key, merge)
     for label, batch in batches:
-        path = f"{state_dir}/v_{label}"
-        merge(current, batch).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
+        changed = table.merged(batch, f"{label}-{uuid.uuid4().hex}")
+        if changed:
+            table.warehouse.publish(table.replace(changed))
+    if not table.parts():
         raise ValueError("no export months to merge")
-    return current
+    return table.warehouse.read("merge", "current")
 
 
 def upsert_leases_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_in_order(spark, _batches(spark, folder, "lease_register"), latest.merge_latest_leases, job_root(spark, "leases"))
+    return merge_in_order(spark, _batches(spark, folder, "lease_register"), latest.merge_latest_leases, "lease_id", job_root(spark, "leases"))
 
 
 def upsert_leads_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_in_order(spark, _batches(spark, folder, "crm_leads"), latest.merge_latest_leads, job_root(spark, "leads"))
+    return merge_in_order(spark, _batches(spark, folder, "crm_leads"), latest.merge_latest_leads, "lead_id", job_root(spark, "leads"))
 
 
 def upsert_dim_resident(spark: SparkSession, folder: str) -> DataFrame:
     batches = [(m, latest.resident_merge_state(b)) for m, b in _batches(spark, folder, "resident_census")]
-    state = merge_in_order(spark, batches, latest.merge_resident_state, job_root(spark, "residents"))
+    state = merge_in_order(spark, batches, latest.merge_resident_state, "resident_id", job_root(spark, "residents"))
     return latest.resident_dimension_from_state(state)
-
-
-

@@ -91,6 +91,23 @@ class Warehouse:
         self._made.add(path)
         return Part(layer, name, path, format, df.schema.json(), tuple(files))
 
+    def write_split(self, df: DataFrame, folder: str, layer: str, name: str, by: str) -> dict[int, Part]:
+        """Writes a part for each value of the whole-number column ``by``, which the parts do not hold."""
+        path = f"{folder}/{layer}/{name}"
+        df.write.partitionBy(by).parquet(f"{self.root}/{path}")
+        schema = df.drop(by).schema.json()
+        numbers = sorted(int(found.rsplit("=", 1)[1]) for found in find_files(self.spark, f"{self.root}/{path}/{by}=*"))
+        parts = {number: Part(layer, name, f"{path}/{by}={number}", "parquet", schema) for number in numbers}
+        self._made |= {part.path for part in parts.values()}
+        return parts
+
+    def discard(self, parts: Iterable[Part]) -> None:
+        """Removes parts that this object wrote and no state names."""
+        for part in parts:
+            if part.path in self._made:
+                delete_folder(self.spark, f"{self.root}/{part.path}")
+                self._made.remove(part.path)
+
     def publish(self, parts: list[Part]) -> None:
         """Makes ``parts`` the whole content of the warehouse, in one step.
 

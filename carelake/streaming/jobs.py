@@ -2,8 +2,8 @@
 
 Both jobs keep their progress in a checkpoint folder (below the session's
 shared checkpoint folder unless one is given), so a restart neither loses nor
-double counts rows. Results are small (community by month or by day) and are
-rewritten whole by each trigger, which makes the sink idempotent per batch.
+double counts rows. Incident counts are few (community by month) and are rewritten
+whole by each trigger; the labor job writes what each trigger changes.
 """
 
 from __future__ import annotations
@@ -59,42 +59,63 @@ def run_incident_counts(spark: SparkSession, folder: str, output_dir: str | None
     return out
 
 
-def latest_shifts_stream(raw_stream: DataFrame) -> DataFrame:
-    """Per shift id, the values of its row from the export file whose name sorts last.
+SHIFT_VALUES = ["source_file", "community_id", "shift_date", "hours_worked", "labor_cost"]
+#: Sums of doubles leave a rest when a value is taken back; sums of these do not.
+EXACT = "decimal(38,10)"
 
-    The struct maximum compares the file name first, so a re-export replaces the
-    earlier values whatever order files arrive in.
+
+def changed_shifts_stream(raw_stream: DataFrame) -> DataFrame:
+    """Each shift that a trigger brings rows of, with its values ``before`` and ``after`` that trigger.
+
+    A shift has the values of its row from the export file whose name sorts last, whatever
+    order files arrive in; before its first export it has none. The state store keeps the
+    different rows of a shift, which are as many as its exports. Rows of one trigger share its time, which tells them from earlier ones.
     """
     rows = clean_rows(raw_stream).withColumn("labor_cost", F.col("hours_worked") * F.col("hourly_rate"))
-    latest = F.max(F.struct("source_file", "community_id", "shift_date", "hours_worked", "labor_cost"))
-    return rows.groupBy("shift_id").agg(latest.alias("v"))
+    rows = rows.withColumn("at", F.current_timestamp())
+    seen = F.collect_set(F.struct("at", F.struct(*SHIFT_VALUES).alias("row")))
+    values = lambda seen: F.array_max(F.transform(seen, lambda x: x["row"]))
+    return rows.groupBy("shift_id").agg(seen.alias("seen")).select(
+        "shift_id",
+        values(F.filter("seen", lambda x: x["at"] != F.current_timestamp())).alias("before"),
+        values(F.col("seen")).alias("after"),
+    )
 
 
-def daily_labor(latest_shifts: DataFrame) -> DataFrame:
-    """Shifts, hours and labor cost per community and day over the latest shift rows."""
-    v = latest_shifts.select("shift_id", "v.community_id", "v.shift_date", "v.hours_worked", "v.labor_cost")
-    return v.groupBy("community_id", "shift_date").agg(
-        F.count_distinct("shift_id").alias("shifts"),
-        F.sum("hours_worked").alias("hours"),
-        F.sum("labor_cost").alias("labor_cost"),
-    )
+def labor_changes(shifts: DataFrame) -> DataFrame:
+    """What changed shifts add to each community and day, and take from where they counted before."""
+    moved = shifts.filter(~F.col("before").eqNullSafe(F.col("after")))
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")), F.struct(F.lit(1).alias("sign"), F.col("after").alias("row")))
+    rows = moved.select(F.inline(signed)).filter("row is not null").select("sign", "row.*")
+    sums = [F.sum("sign").alias("shifts")]
+    for value, name in (("hours_worked", "hours"), ("labor_cost", "labor_cost")):
+        sums.append(F.sum(F.col("sign") * F.col(value).try_cast(EXACT)).try_cast(EXACT).alias(name))
+        sums.append(F.sum(F.when(F.col(value).isNotNull(), F.col("sign"))).alias(f"{name}_known"))
+    return rows.groupBy("community_id", "shift_date").agg(*sums)
+
+
+def daily_labor(changes: DataFrame) -> DataFrame:
+    """Shifts, hours and labor cost per community and day: the sum of all changes."""
+    total = changes.groupBy("community_id", "shift_date").agg(*[F.sum(c).alias(c) for c in changes.columns[2:]])
+    known = lambda name: F.when(F.col(f"{name}_known") > 0, F.col(name).cast("double")).alias(name)
+    return total.filter("shifts > 0").select("community_id", "shift_date", "shifts", known("hours"), known("labor_cost"))
 
 
 def run_labor_by_day(spark: SparkSession, folder: str, output_dir: str | None = None,
                      checkpoint: str | None = None, files_per_trigger: int | None = None) -> str:
-    """Runs the labor stream over every file available now; returns the result folder.
+    """Runs the labor stream over every file available now; returns the folder of its changes.
 
-    The latest row per shift lives in the stream's state store; each trigger
-    folds it into the per-day table and overwrites that table.
+    Each trigger writes only what its rows change, to a folder of its own, so a repeated
+    trigger replaces what it wrote before. ``read_labor_by_day`` adds the changes up.
     """
     out, chk = _locations(spark, "labor", output_dir, checkpoint)
-    latest = latest_shifts_stream(read_export_stream(spark, folder, "payroll_shifts", files_per_trigger))
+    shifts = changed_shifts_stream(read_export_stream(spark, folder, "payroll_shifts", files_per_trigger))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        daily_labor(batch).write.mode("overwrite").parquet(out)
+        labor_changes(batch).write.mode("overwrite").parquet(f"{out}/trigger={epoch_id}")
 
     query = (
-        latest.writeStream.outputMode("complete")
+        shifts.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", chk)
         .trigger(availableNow=True)
@@ -104,9 +125,14 @@ def run_labor_by_day(spark: SparkSession, folder: str, output_dir: str | None =
     return out
 
 
+def read_labor_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Labor per community and day as of the last trigger that wrote to ``folder``."""
+    return daily_labor(spark.read.parquet(folder).drop("trigger"))
+
+
 def stream_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run_incident_counts(spark, folder))
 
 
 def stream_labor_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(run_labor_by_day(spark, folder))
+    return read_labor_by_day(spark, run_labor_by_day(spark, folder))

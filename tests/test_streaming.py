@@ -25,7 +25,7 @@ def _files(spark, small, source):
     return sorted(r.source_file for r in raw.select("source_file").distinct().collect())
 
 
-def _two_runs(spark, small, scratch, source, run):
+def _two_runs(spark, small, scratch, source, run, read=None):
     landing, out, chk = (os.path.join(scratch, x) for x in ("landing", "out", "chk"))
     os.makedirs(landing)
     files = _files(spark, small, source)
@@ -34,7 +34,7 @@ def _two_runs(spark, small, scratch, source, run):
     _land(spark, small, source, landing, files[5:])
     run(spark, landing, output_dir=out, checkpoint=chk, files_per_trigger=2)
     run(spark, landing, output_dir=out, checkpoint=chk, files_per_trigger=2)
-    return spark.read.parquet(out)
+    return read(spark, out) if read else spark.read.parquet(out)
 
 
 def test_incident_stream_counts_late_and_repeated_reports_once(spark, small, scratch):
@@ -44,6 +44,30 @@ def test_incident_stream_counts_late_and_repeated_reports_once(spark, small, scr
 
 
 def test_labor_stream_keeps_the_latest_export_of_each_shift(spark, small, scratch):
-    result = _two_runs(spark, small, scratch, "payroll_shifts", streams.run_labor_by_day)
+    result = _two_runs(spark, small, scratch, "payroll_shifts", streams.run_labor_by_day, streams.read_labor_by_day)
     diff = differences(result, duckdb_over(small), STREAM_LABOR_BY_DAY_SQL)
     assert not diff, diff
+
+
+def test_a_trigger_writes_only_what_its_rows_change(spark, scratch):
+    """A shift exported again moves to another day; an older export that comes late changes nothing."""
+    landing, out, chk = (os.path.join(scratch, x) for x in ("landing", "out", "chk"))
+    columns = "shift_id string, employee_id string, community_id string, role string, shift_date string, hours_worked string, hourly_rate string, source_file string"
+    # Made-up shifts for the test.
+    exports = [
+        [("a", "e1", "C001", "RN", "2025-02-01", "8.1", "10", "f2.csv"), ("b", "e2", "C001", "RN", "2025-02-01", "0.2", "10", "f2.csv"), ("c", "e3", "C002", "RN", None, None, "10", "f2.csv")],
+        [("a", "e1", "C001", "RN", "2025-02-02", "7", "10", "f3.csv"), ("a", "e1", "C001", "RN", "2025-02-02", "7", "10", "f3.csv")],
+        [("b", "e2", "C009", "RN", "2025-01-01", "5", "10", "f1.csv")],
+    ]
+    written = []
+    for number, rows in enumerate(exports):
+        staged = os.path.join(scratch, f"staged{number}")
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(staged)
+        os.makedirs(landing, exist_ok=True)
+        part = next(p for p in os.listdir(staged) if p.endswith(".parquet"))
+        os.rename(os.path.join(staged, part), os.path.join(landing, f"payroll_shifts_{number}.parquet"))
+        streams.run_labor_by_day(spark, landing, output_dir=out, checkpoint=chk)
+        written.append(spark.read.parquet(f"{out}/trigger={number}").count())
+    assert written == [2, 2, 0]
+    found = [(r.community_id, str(r.shift_date), r.shifts, r.hours, r.labor_cost) for r in streams.read_labor_by_day(spark, out).collect()]
+    assert sorted(found) == [("C001", "2025-02-01", 1, 0.2, 2.0), ("C001", "2025-02-02", 1, 7.0, 70.0), ("C002", "None", 1, None, None)]
