@@ -69,7 +69,8 @@ def changed_shifts_stream(raw_stream: DataFrame) -> DataFrame:
 
     A shift has the values of its row from the export file whose name sorts last, whatever
     order files arrive in; before its first export it has none. The state store keeps the
-    different rows of a shift, which are as many as its exports. Rows of one trigger share its time, which tells them from earlier ones.
+    different rows of a shift, which are as many as its exports. Rows of one trigger share its
+    time, which tells them from earlier ones.
     """
     rows = clean_rows(raw_stream).withColumn("labor_cost", F.col("hours_worked") * F.col("hourly_rate"))
     rows = rows.withColumn("at", F.current_timestamp())

@@ -2,7 +2,7 @@
 
 from carelake.operators import latest
 from carelake.plans.merges import merge_in_order
-from carelake.sources.keyed import KeyedTable
+from carelake.sources.keyed import BUCKETS, KeyedTable
 from carelake.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def test_a_small_merge_leaves_most_files_and_a_replay_leaves_all(spark, scratch)
     assert _found(merge([("2", small)])) == expected
     after = Warehouse(spark, scratch)
     paths = {part.path for part in after.parts}
-    assert len(before) == 64 and 1 <= len(paths - before) <= 3 and len(paths) == 64
+    assert len(before) == BUCKETS and 1 <= len(paths - before) <= 3 and len(paths) == BUCKETS
     assert _found(merge([("1", first), ("2", small)])) == expected
     assert Warehouse(spark, scratch).number == after.number
 
