@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from carelake.llm.automaton import Automaton
+from carelake.llm.scratch import Scratch
 from carelake.llm.words import ALNUM_FOLDED, Words, word_blocks
 
 WINDOW = 10
 #: Documents of which benchmark passages cover more than this share of words are dropped whole.
 MOST_COVERED = 0.5
-#: Words of benchmark text in one automaton, which takes about 1 KB a word in every worker. A larger
-#: benchmark is divided over several, which are built one after another for each batch of documents.
-WORDS_PER_PASS = 100_000
+#: Bytes of benchmark text (about 100,000 words) in one automaton, which takes about 1 KB a word in
+#: every worker. A larger benchmark is searched for in several jobs.
+BYTES_PER_PART = 600_000
 HITS = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
 
 Items = list[tuple[int, str | None]]
@@ -61,45 +64,85 @@ class Matcher:
         return hit, found
 
 
-class Search:
-    """Finds benchmark passages in columns of texts, holding one automaton at a time."""
-
-    def __init__(self, passes: list[Items], window: int):
-        self.passes, self.window = passes, window
-        self.only = Matcher(passes[0], window) if len(passes) == 1 else None
-
-    def blocks(self, texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, dict[int, set]]]:
-        """Blocks of words, which of them lie in passages, and the item_ids found in each text."""
-        found: list[tuple[np.ndarray, dict[int, set]]] = []
-        for items in self.passes:
-            matcher = self.only or Matcher(items, self.window)
-            for k, words in enumerate(word_blocks(texts, ALNUM_FOLDED)):
-                hit, which = matcher.hits(words)
-                named = {text: {matcher.names[x] for x in own} for text, own in which.items()}
-                if self.only:
-                    yield words, hit, named
-                elif k == len(found):
-                    found.append((hit, named))
-                else:
-                    found[k][0][hit] = True
-                    for text, own in named.items():
-                        found[k][1].setdefault(text, set()).update(own)
-        if not self.only:
-            for words, (hit, named) in zip(word_blocks(texts, ALNUM_FOLDED), found, strict=True):
-                yield words, hit, named
-
-
-def _passes(benchmark: DataFrame) -> list[Items]:
-    """The benchmark's items in lists of bounded size, each for one automaton."""
-    passes, size = [[]], 0
-    for item, text in benchmark.select("item_id", "text").toLocalIterator():
-        words = len((text or "").split())
-        if passes[-1] and size + words > WORDS_PER_PASS:
-            passes.append([])
-            size = 0
-        passes[-1].append((item, text))
-        size += words
-    return passes
+Found = Iterator[tuple[Words, np.ndarray, dict[int, set[str]]]]
+#: Reads a batch of documents and the column number of their texts: blocks of words, which of
+#: them lie in passages, and the item_ids found in each text.
+Search = Callable[[pa.RecordBatch, int], Found]
+
+
+def _matching(items: Items, window: int) -> Search:
+    """Searches texts for these items; the automaton is built once in each task."""
+    built: list[Matcher] = []
+
+    def blocks(batch: pa.RecordBatch, at: int) -> Found:
+        if not built:
+            built.append(Matcher(items, window))
+        for words in word_blocks(batch.column(at), ALNUM_FOLDED):
+            hit, which = built[0].hits(words)
+            yield words, hit, {text: {str(built[0].names[x]) for x in own} for text, own in which.items()}
+
+    return blocks
+
+
+def _looked_up(batch: pa.RecordBatch, at: int) -> Found:
+    """What earlier searches found, from the last column of the batch."""
+    known = batch.column(batch.num_columns - 1).to_pylist()
+    for words in word_blocks(batch.column(at), ALNUM_FOLDED):
+        hit, named, bounds = np.zeros(len(words.hash), bool), {}, words.text_bounds()
+        for k in range(words.last - words.first):
+            if own := known[words.first + k]:
+                for first, end in zip(own["firsts"], own["ends"], strict=True):
+                    hit[bounds[k] + first : bounds[k] + end] = True
+                named[k] = set(own["items"])
+        yield words, hit, named
+
+
+def _text_key(text: Column) -> Column:
+    return F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text))
+
+
+def _passages(docs: DataFrame, items: Items, window: int) -> DataFrame:
+    """For every text with passages of these items: its key, the runs of words in them, and the item_ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = _matching(items, window)
+        for batch in batches:
+            rows: dict[str, list] = {"row": [], "firsts": [], "ends": [], "items": []}
+            for words, hit, named in search(batch, 1):
+                bounds = words.text_bounds()
+                for k, own in named.items():
+                    edges = _edges(hit[bounds[k] : bounds[k + 1]])
+                    for name, value in zip(rows, (words.first + k, edges[::2], edges[1::2], sorted(own)), strict=True):
+                        rows[name].append(value)
+            keys = batch.column(0).take(pa.array(rows.pop("row"), pa.int64()))
+            lists = [pa.array(rows[name], pa.list_(kind)) for name, kind in (("firsts", pa.int32()), ("ends", pa.int32()), ("items", pa.string()))]
+            yield pa.RecordBatch.from_arrays([keys, *lists], names=["key", *rows])
+
+    texts = docs.select(_text_key(docs["text"]).alias("key"), docs["text"])
+    key = texts.schema["key"].dataType.simpleString()
+    return texts.mapInArrow(run, f"key {key}, firsts array<int>, ends array<int>, items array<string>").dropDuplicates(["key"])
+
+
+def _prepare(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, Search]:
+    """Documents, and how to find passages in batches of them.
+
+    A benchmark of bounded size is sent to every task. A larger one is divided by a hash of its
+    texts, and each part searched for in a job of its own; what they find is stored, and
+    joined to the documents as an additional last column.
+    """
+    items = benchmark.select("item_id", benchmark["text"])
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-size // BYTES_PER_PART) or 1
+    part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    if parts == 1:
+        return docs, _matching([tuple(row) for row in items.collect()], window)
+    scratch = Scratch(docs.sparkSession, "benchmark-passages")
+    found = [scratch.store(_passages(docs, [tuple(row) for row in items.where(part == k).collect()], window), f"part-{k}") for k in range(parts)]
+    together = [F.flatten(F.collect_list(name)).alias(name) for name in ("firsts", "ends", "items")]
+    passages = reduce(DataFrame.unionByName, found).groupBy("key").agg(*together)
+    name = "_" + max(docs.columns, key=len)  # longer than any other, so it is new
+    passages = passages.select("key", F.struct("firsts", "ends", "items").alias(name))
+    return docs.join(passages, _text_key(docs["text"]) == passages["key"], "left").select(docs["*"], passages[name]), _looked_up
 
 
 def _digest(items: set) -> str:
@@ -114,13 +157,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     passages), n_items, items_sha256 (of the found item_ids, sorted as text and joined by
     commas) and contaminated, one row per row of ``docs``. Null texts have no words.
     """
-    passes = _passes(benchmark)
+    rows, search = _prepare(docs.select(docs["doc_id"].cast("long"), docs["text"]), benchmark, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Search(passes, window)
         for batch in batches:
             counts, hits, items = [], [], []
-            for words, hit, named in search.blocks(batch.column(1)):
+            for words, hit, named in search(batch, 1):
                 size = words.last - words.first
                 counts.append(words.counts())
                 hits.append(np.bincount(words.doc[hit], minlength=size))
@@ -130,7 +172,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in HITS.split(", ")])
 
-    return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, HITS)
+    return rows.mapInArrow(run, HITS)
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most_covered: float = MOST_COVERED) -> DataFrame:
@@ -140,29 +182,35 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     words. Documents with more than ``most_covered`` of their words in passages are dropped.
     All other columns and all untouched texts stay as they are.
     """
-    passes, at = _passes(benchmark), docs.columns.index("text")
+    rows, search = _prepare(docs, benchmark, window)
+    at, width = docs.columns.index("text"), len(docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Search(passes, window)
         for batch in batches:
             texts, keep = batch.column(at).to_pylist(), np.ones(batch.num_rows, bool)
-            for words, hit, _ in search.blocks(batch.column(at)):
+            for words, hit, _ in search(batch, at):
                 size = words.last - words.first
                 covered, bounds = np.bincount(words.doc[hit], minlength=size), words.text_bounds()
                 keep[words.first : words.last] = covered <= most_covered * words.counts()
                 for k in np.flatnonzero(covered).tolist():
                     own = slice(bounds[k], bounds[k + 1])
                     texts[words.first + k] = _cut(words, own, hit[own], int(words.bounds[k]), int(words.bounds[k + 1]))
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).filter(pa.array(keep))
+            changed = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield changed.select(list(range(width))).filter(pa.array(keep))
+
+    return rows.mapInArrow(run, docs.schema)
+
 
-    return docs.mapInArrow(run, docs.schema)
+def _edges(hit: np.ndarray) -> list[int]:
+    """Where runs of hit words begin and end, in turn."""
+    return np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).tolist()
 
 
 def _cut(words: Words, own: slice, hit: np.ndarray, begin: int, end: int) -> str:
     """A text without its runs of hit words."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
+    edges = _edges(hit)
     starts, ends, kept = words.start[own], words.end[own], []
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
         kept.append(words.data[begin : starts[a]])
         begin = int(ends[b - 1])
     return np.concatenate([*kept, words.data[begin:end]]).tobytes().decode()

@@ -44,9 +44,9 @@ def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(FOLD))
 
 
-@pytest.mark.parametrize("words_per_pass", [decontamination.WORDS_PER_PASS, 30])
-def test_contamination_equals_a_search_of_all_windows(spark, monkeypatch, words_per_pass):
-    monkeypatch.setattr(decontamination, "WORDS_PER_PASS", words_per_pass)
+@pytest.mark.parametrize("bytes_per_part", [decontamination.BYTES_PER_PART, 300])
+def test_contamination_equals_a_search_of_all_windows(spark, monkeypatch, bytes_per_part):
+    monkeypatch.setattr(decontamination, "BYTES_PER_PART", bytes_per_part)
     made = rows()
     items = [(1, " ".join(made[3][1].split()[:25])), (2, "two words"), (3, made[36][1].split(" ", 20)[-1]), (10, made[36][1]), (4, None), (5, "..."), (6, "one")]
     windows: dict[tuple, set] = {}
