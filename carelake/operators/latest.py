@@ -10,7 +10,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -113,3 +113,38 @@ def merge_unit_state(current: DataFrame | None, batch_state: DataFrame) -> DataF
 
 def unit_dimension_from_state(state: DataFrame) -> DataFrame:
     return state.select("unit_id", *[F.col(a)["v"].alias(a) for a in UNIT_ATTRIBUTES])
+
+
+HISTORY_ATTRIBUTES = ["community_id", "care_level"]
+
+
+def merge_resident_months(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Where each resident lived and at which care level, by month; the smallest known value of each.
+
+    ``batch`` holds rows of ``fact_resident_month`` or months merged before.
+    """
+    rows = batch.select("resident_id", "snapshot_date", *HISTORY_ATTRIBUTES)
+    rows = rows if current is None else current.unionByName(rows)
+    return rows.groupBy("resident_id", "snapshot_date").agg(*[F.min(a).alias(a) for a in HISTORY_ATTRIBUTES])
+
+
+def resident_history(months: DataFrame) -> DataFrame:
+    """The resident dimension with history: a row for each unbroken run of months in one state.
+
+    ``months`` comes from ``merge_resident_months``. A value that a month lacks is taken from
+    the resident's nearest earlier month that has it. A month without the resident ends a run.
+    ``is_current`` tells whether the run reaches the latest month of all residents.
+    """
+    by_month = Window.partitionBy("resident_id").orderBy("snapshot_date")
+    known = months.select("resident_id", "snapshot_date", *[F.last(a, ignorenulls=True).over(by_month).alias(a) for a in HISTORY_ATTRIBUTES])
+    goes_on = F.lag("snapshot_date").over(by_month) == F.add_months("snapshot_date", -1)
+    for a in HISTORY_ATTRIBUTES:
+        goes_on = goes_on & F.lag(a).over(by_month).eqNullSafe(F.col(a))
+    begins = known.withColumn("_begins", F.when(goes_on, 0).otherwise(1))
+    runs = begins.withColumn("_run", F.sum("_begins").over(by_month)).groupBy("resident_id", "_run", *HISTORY_ATTRIBUTES)
+    spans = runs.agg(F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("_last"))
+    latest = months.agg(F.max("snapshot_date").alias("_latest"))  # one row
+    return spans.join(F.broadcast(latest)).select(
+        "resident_id", "valid_from", F.last_day("_last").alias("valid_to"), *HISTORY_ATTRIBUTES,
+        (F.col("_last") == F.col("_latest")).alias("is_current"),
+    )

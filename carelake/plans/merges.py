@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.calendar import export_month
 from carelake.operators import latest
+from carelake.operators.star import fact_resident_month
 from carelake.plans.folder import ExportFolder
 from carelake.plans.rebuild import job_root
 from carelake.sources.keyed import KeyedTable, Merge
@@ -72,3 +73,9 @@ def upsert_dim_resident(spark: SparkSession, folder: str) -> DataFrame:
     batches = [(m, latest.resident_merge_state(b)) for m, b in _batches(spark, folder, "resident_census")]
     state = merge_in_order(spark, batches, latest.merge_resident_state, "resident_id", job_root(spark, "residents"))
     return latest.resident_dimension_from_state(state)
+
+
+def dim_resident_history(spark: SparkSession, folder: str) -> DataFrame:
+    batches = [(m, fact_resident_month(b)) for m, b in _batches(spark, folder, "resident_census")]
+    months = merge_in_order(spark, batches, latest.merge_resident_months, "resident_id", job_root(spark, "history"))
+    return latest.resident_history(months)

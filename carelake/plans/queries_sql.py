@@ -1021,3 +1021,19 @@ SELECT n.unit_id, n.o AS vacant_from, u.community_id, u.unit_type, n.next_in AS
 FROM n CROSS JOIN e LEFT JOIN dim_unit u ON u.unit_id = n.unit_id
 """
 REFERENCE_SQL["unit_vacancies"] = UNIT_VACANCIES_SQL
+
+DIM_RESIDENT_HISTORY_SQL = _with("resident_census", extra=_FRM) + """
+, m AS (SELECT resident_id, snapshot_date AS d, min(community_id) AS c, min(care_level) AS l FROM fact_resident_month GROUP BY ALL),
+  k AS (SELECT resident_id, d,
+          (SELECT arg_max(x.c, x.d) FROM m x WHERE x.resident_id = m.resident_id AND x.d <= m.d AND x.c IS NOT NULL) AS c,
+          (SELECT arg_max(x.l, x.d) FROM m x WHERE x.resident_id = m.resident_id AND x.d <= m.d AND x.l IS NOT NULL) AS l FROM m),
+  s AS (SELECT * FROM k WHERE NOT EXISTS (SELECT 1 FROM k p WHERE p.resident_id = k.resident_id
+          AND p.d = k.d - INTERVAL 1 MONTH AND p.c IS NOT DISTINCT FROM k.c AND p.l IS NOT DISTINCT FROM k.l)),
+  e AS (SELECT * FROM k WHERE NOT EXISTS (SELECT 1 FROM k n WHERE n.resident_id = k.resident_id
+          AND n.d = k.d + INTERVAL 1 MONTH AND n.c IS NOT DISTINCT FROM k.c AND n.l IS NOT DISTINCT FROM k.l))
+SELECT s.resident_id, s.d AS valid_from, last_day(min(e.d)) AS valid_to, s.c AS community_id, s.l AS care_level,
+  min(e.d) = (SELECT max(d) FROM m) AS is_current
+FROM s JOIN e ON e.resident_id = s.resident_id AND e.d >= s.d
+GROUP BY s.resident_id, s.d, s.c, s.l
+"""
+REFERENCE_SQL["dim_resident_history"] = DIM_RESIDENT_HISTORY_SQL

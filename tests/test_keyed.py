@@ -40,3 +40,18 @@ def test_rows_in_new_buckets_are_added(spark, scratch):
         warehouse.publish(table.replace(table.merged(_leases(spark, [(f"l{k}", None, "f1")]), f"step{k}")))
     assert _found(warehouse.read("merge", "leases")) == {"l0": None, "l1": None, "l2": None}
     assert table.merged(_leases(spark, []), "empty") == {}
+
+
+def test_resident_history_by_hand(spark):
+    """Made-up months: a move, a missing month, an unknown level and two rows in one month."""
+    months = [
+        ("r1", "2025-01-01", "C001", "AL"), ("r1", "2025-02-01", "C001", None), ("r1", "2025-03-01", "C002", "AL"),
+        ("r1", "2025-05-01", "C002", "AL"), ("r1", "2025-05-01", "C003", "MC"), ("r2", "2025-02-01", None, None),
+    ]
+    rows = spark.createDataFrame(months, "resident_id string, snapshot_date string, community_id string, care_level string")
+    rows = rows.withColumn("snapshot_date", rows["snapshot_date"].cast("date"))
+    once = latest.merge_resident_months(None, rows)
+    found = latest.resident_history(latest.merge_resident_months(once, rows)).collect()
+    assert sorted((r.resident_id, str(r.valid_from), str(r.valid_to), r.community_id, r.care_level, r.is_current) for r in found) == [
+        ("r1", "2025-01-01", "2025-02-28", "C001", "AL", False), ("r1", "2025-03-01", "2025-03-31", "C002", "AL", False),
+        ("r1", "2025-05-01", "2025-05-31", "C002", "AL", True), ("r2", "2025-02-01", "2025-02-28", None, None, False)]
