@@ -101,12 +101,11 @@ class Warehouse:
         self._made |= {part.path for part in parts.values()}
         return parts
 
-    def discard(self, parts: Collection[Part]) -> None:
-        """Removes what one ``write_split`` of this object wrote and no state names."""
-        paths = {part.path for part in parts}
-        for folder in {path.rsplit("/", 1)[0] for path in paths & self._made}:
-            delete_folder(self.spark, f"{self.root}/{folder}")
-        self._made -= paths
+    def discard(self, part: Part) -> None:
+        """Removes a part that this object wrote and no state names."""
+        if part.path in self._made:
+            delete_folder(self.spark, f"{self.root}/{part.path}")
+            self._made.remove(part.path)
 
     def publish(self, parts: list[Part]) -> None:
         """Makes ``parts`` the whole content of the warehouse, in one step.
