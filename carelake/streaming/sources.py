@@ -1,7 +1,8 @@
 """Streaming reads of raw export files and the row-level cleaning rules.
 
-Exports land as files in a folder; a stream picks up every file whose name
-matches the source (``{source}*.parquet`` by default). Only row-level rules can
+Exports land in a folder; a stream picks up every file whose name matches the
+source (``{source}*.parquet`` by default), and every file of a table of that name
+that is stored as a folder. Only row-level rules can
 run on a stream (missing tokens, typing, community check); rules that need
 whole files, such as exact-duplicate removal, are replaced by keyed state in
 the jobs that need them.
@@ -23,12 +24,11 @@ def read_export_stream(spark: SparkSession, folder: str, source: str, files_per_
     The schema is read once from the files already there; export files of one
     source share it (all fields are text).
     """
-    glob = pattern or f"{source}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    paths = f"{folder}/{pattern or f'{source}*.parquet'}"
+    reader = spark.readStream.schema(spark.read.parquet(paths).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(paths)
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:

@@ -71,3 +71,12 @@ def test_a_trigger_writes_only_what_its_rows_change(spark, scratch):
     assert written == [2, 2, 0]
     found = [(r.community_id, str(r.shift_date), r.shifts, r.hours, r.labor_cost) for r in streams.read_labor_by_day(spark, out).collect()]
     assert sorted(found) == [("C001", "2025-02-01", 1, 0.2, 2.0), ("C001", "2025-02-02", 1, 7.0, 70.0), ("C002", "None", 1, None, None)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, scratch):
+    for source, stream, sql in (
+        ("incident_reports", streams.stream_incident_counts, STREAM_INCIDENT_COUNTS_SQL),
+    ):
+        spark.read.parquet(f"{small}/{source}.parquet").repartition(3).write.parquet(f"{scratch}/{source}.parquet")
+        diff = differences(stream(spark, scratch), duckdb_over(small), sql)
+        assert not diff, diff
