@@ -76,6 +76,7 @@ def test_a_trigger_writes_only_what_its_rows_change(spark, scratch):
 def test_streams_read_tables_stored_as_folders(spark, small, scratch):
     for source, stream, sql in (
         ("incident_reports", streams.stream_incident_counts, STREAM_INCIDENT_COUNTS_SQL),
+        ("payroll_shifts", streams.stream_labor_by_day, STREAM_LABOR_BY_DAY_SQL),
     ):
         spark.read.parquet(f"{small}/{source}.parquet").repartition(3).write.parquet(f"{scratch}/{source}.parquet")
         diff = differences(stream(spark, scratch), duckdb_over(small), sql)
