@@ -35,3 +35,14 @@ def test_month_filter_reaches_the_scan(spark, small):
     silver = queries.silver_lease_register(spark, small).filter(F.col("source_file") == "lease_register_2025_01.csv")
     plan = _plan(silver)
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file,lease_register_2025_01.csv)]" in plan
+
+
+def test_duplicates_are_counted_after_the_shuffle(spark):
+    """Counted before it, all rows that a task reads would be held in memory."""
+    from carelake.operators.cleanse import dedup_exact
+
+    rows = spark.createDataFrame([("a", "C001", "f1.csv")] * 2 + [("a", "C001", "f2.csv")], "shift_id string, community_id string, source_file string")
+    counted = dedup_exact(rows)
+    shuffled = _plan(counted).split("Exchange", 1)[1]
+    assert "Aggregate" not in shuffled and "Exchange" not in shuffled
+    assert sorted(counted.collect()) == [("a", "C001", "f1.csv", 2), ("a", "C001", "f2.csv", 1)]
