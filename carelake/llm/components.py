@@ -15,14 +15,15 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
 
     The large star moves the neighbours above the node, the small star those below it and
     the node itself. Smallest nodes are found by a pre-aggregated sum over links, so a node
-    with very many links is never gathered in one place.
+    with very many links is never gathered in one place. The join is a merge join, as a
+    broadcast would pass a table that grows with the links through the driver.
     """
     if larger:
         both = links.select("u", "v").unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     else:
         both = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-    joined = both.join(smallest, "u")
+    joined = both.join(smallest.hint("merge"), "u")
     if larger:
         moved = joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("low").alias("v"))
     else:

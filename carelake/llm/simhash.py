@@ -157,7 +157,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _close_pairs(members: DataFrame, together: list[str]) -> DataFrame:
     """Links u, v between fingerprints of different components that agree in the columns ``together``."""
-    x, y = members.alias("x"), members.alias("y")
+    x, y = members.alias("x"), members.alias("y").hint("merge")
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in together]
     apart = (F.col("x.fp") < F.col("y.fp")) & (F.col("x.component") != F.col("y.component"))
     near = F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp"))) <= DISTANCE
@@ -170,17 +170,18 @@ def _connected(members: DataFrame, scratch: Scratch) -> DataFrame:
     A few dozen fingerprints with one key are all compared. Larger numbers are first dealt into
     small groups at random, which joins copies of one text without listing all their pairs;
     only members that are still in different components then meet. Nothing is left out: the
-    last comparison covers every pair that no link has joined.
+    last comparison covers every pair that no link has joined. Tables that grow with the
+    fingerprints are merged, never broadcast, which would take the driver's memory.
     """
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = scratch.store(members.join(sizes, "key").withColumn("component", F.col("fp")), "members-0")
+    members = scratch.store(members.join(sizes.hint("merge"), "key").withColumn("component", F.col("fp")), "members-0")
     links, before, turn = [], None, 0
     while True:
         group = F.pmod(F.xxhash64("fp", F.lit(turn)), F.ceil(F.col("size") / GROUP))
         links.append(scratch.store(_close_pairs(members.withColumn("part", group), ["key", "part"]), f"links-{turn}"))
         joined = components(_union(links), scratch)
         reached = joined.select(F.col("u").alias("fp"), F.col("v").alias("low"))
-        large = members.where(F.col("size") > GROUP).drop("component").join(reached, "fp", "left")
+        large = members.where(F.col("size") > GROUP).drop("component").join(reached.hint("merge"), "fp", "left")
         large = large.select("key", "fp", "size", F.coalesce("low", "fp").alias("component"))
         parts = large.groupBy("key", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
         open_keys = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("inside")).where("n * n > inside")
@@ -189,7 +190,7 @@ def _connected(members: DataFrame, scratch: Scratch) -> DataFrame:
         if not pairs:
             return joined
         turn += 1
-        members = scratch.store(large.join(open_keys.select("key"), "key", "left_semi"), f"members-{turn}")
+        members = scratch.store(large.join(open_keys.select("key").hint("merge"), "key", "left_semi"), f"members-{turn}")
         scratch.drop(f"members-{turn - 1}")
         if pairs <= GROUP * rows or (before and pairs > before / 2):
             links.append(scratch.store(_close_pairs(members, ["key"]), "links-last"))
@@ -212,7 +213,7 @@ def _look_up(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """Each row's ``component_id`` by its fingerprint. Fingerprints of very many rows are not gathered in one task."""
     rows = classes.agg(F.sum("copies")).first()[0] or 0
     hot = F.broadcast(classes.where(F.col("copies") > rows / HOT_SHARE).select("fp", "component_id"))
-    rest = signed.join(hot.select("fp"), "fp", "left_anti").join(classes.select("fp", "component_id"), "fp")
+    rest = signed.join(hot.select("fp"), "fp", "left_anti").join(classes.select("fp", "component_id").hint("merge"), "fp")
     return signed.join(hot, "fp").select("doc_id", "fp", "component_id").unionAll(rest.select("doc_id", "fp", "component_id"))
 
 
@@ -231,7 +232,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     signed = scratch.store(docs.mapInArrow(_sign, "doc_id long, fp long"), "signed")
     classes = scratch.store(signed.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
     joined = _connected(classes.select("fp").mapInArrow(_keys, "key long, fp long"), scratch)
-    rooted = classes.join(joined.select(F.col("u").alias("fp"), F.col("v").alias("low")), "fp", "left").withColumn("root", F.coalesce("low", "fp"))
+    rooted = classes.join(joined.select(F.col("u").alias("fp"), F.col("v").alias("low")).hint("merge"), "fp", "left").withColumn("root", F.coalesce("low", "fp"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = scratch.store(rooted.join(lowest, "root").select("fp", "copies", "component_id"), "components")
+    classes = scratch.store(rooted.join(lowest.hint("merge"), "root").select("fp", "copies", "component_id"), "components")
     return _look_up(signed, classes).select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

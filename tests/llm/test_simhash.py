@@ -82,3 +82,14 @@ def test_a_large_group_of_near_copies(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert simhash.near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_growing_tables_are_not_broadcast(spark):
+    """A broadcast table passes through the driver, whose memory does not grow with the input."""
+    from carelake.llm import components
+
+    links = spark.range(100).selectExpr("id AS u", "id + 1 AS v")
+    members = spark.range(100).selectExpr("id % 9 AS key", "id AS fp", "id AS component")
+    for table in (components._star(links, larger=True), components._star(links, larger=False), simhash._close_pairs(members, ["key"])):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
