@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 #: N-grams in a profile, and their longest length in bytes of UTF-8.
 RANKS = 300
 LONGEST = 3
-#: Documents of each language, at most, that its profile is learned from (a random share).
-DOCS_PER_LANGUAGE = 4_000
+#: Bytes of text whose n-grams are counted at once (a longer text is taken whole).
+BLOCK_BYTES = 1 << 20
 #: Texts whose best score is below this are taken to be in none of the languages, however few n-grams they have.
 LEAST_SCORE = 0.2
 #: Other languages of the same script score more. So the least score is learned for each range of n-gram counts
@@ -70,30 +70,37 @@ def _lower(texts: pa.Array) -> list[bytes]:
     return pc.utf8_lower(pc.fill_null(texts, "")).cast(pa.binary()).to_pylist()
 
 
+def _blocks(texts: list[bytes]) -> Iterator[bytes]:
+    """Texts joined by spaces, about ``BLOCK_BYTES`` at a time."""
+    block: list[bytes] = []
+    size = 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK_BYTES:
+            yield b" ".join(block)
+            block, size = [], 0
+    if block:
+        yield b" ".join(block)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums n-gram counts by language within each batch: (lang, text) to (lang, gram, n)."""
     for batch in batches:
         langs = np.array(batch.column(0).to_pylist())
-        texts = np.array(_lower(batch.column(1)), object)
         for lang in np.unique(langs):
-            grams, counts = _grams(b" ".join(texts[langs == lang]))
+            found = [_grams(block) for block in _blocks(_lower(batch.column(1).filter(pa.array(langs == lang))))]
+            grams, place = np.unique(np.concatenate([grams for grams, _ in found]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts for _, counts in found]), len(grams))
             yield pa.RecordBatch.from_arrays([pa.array([str(lang)] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["lang", "gram", "n"])
 
 
-def _chosen(labelled: DataFrame) -> DataFrame:
-    """Language and text of at most about ``DOCS_PER_LANGUAGE`` random documents of each language."""
-    labelled = labelled.select("lang", "text").dropna()
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    return labelled.sampleBy("lang", {lang: min(1.0, DOCS_PER_LANGUAGE / size) for lang, size in sizes.items()}, seed=11)
-
-
 def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """The ranked n-grams of each language in ``labelled`` (columns text and lang).
 
-    Rows without a language or text are ignored. At most about ``DOCS_PER_LANGUAGE`` random
-    documents of each language are read.
+    All rows count but those without a language or text.
     """
-    counted = _chosen(labelled).mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = labelled.select("lang", "text").dropna().mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles: dict[str, list[int]] = {}
     for row in counted.withColumn("rank", rank).where(F.col("rank") <= RANKS).orderBy("lang", "rank").collect():
@@ -148,8 +155,8 @@ def _beginnings(text: str) -> Iterator[str]:
 def learn_least_scores(labelled: DataFrame) -> list[float]:
     """The score that a text needs to count as one of the languages in ``labelled``, for each of ``GRAM_RANGES``.
 
-    Profiles of four fifths of the texts are compared with the rest and with their beginnings,
-    which stand for short texts.
+    Profiles of four fifths of the texts are compared with all the others and with their
+    beginnings, which stand for short texts.
     """
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     profiles = learn_profiles(labelled.where(~held_out))
@@ -157,11 +164,14 @@ def learn_least_scores(labelled: DataFrame) -> list[float]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         comparer = Comparer(profiles)
         for batch in batches:
-            for text in batch.column(1).to_pylist():
-                _, scores, grams = _predictions(pa.array(_beginnings(text), pa.string()), comparer)
-                yield pa.RecordBatch.from_arrays([pa.array(_range(np.array(grams))), pa.array(scores, pa.float64())], names=["range", "score"])
-
-    scored = _chosen(labelled.where(held_out)).mapInArrow(run, "range long, score double").where("score > 0").groupBy("range")
+            scores, grams = [], []
+            for text in batch.column(0).to_pylist():
+                _, found, compared = _predictions(pa.array(_beginnings(text), pa.string()), comparer)
+                scores += found
+                grams += compared
+            yield pa.RecordBatch.from_arrays([pa.array(_range(np.array(grams, np.int64))), pa.array(scores, pa.float64())], names=["range", "score"])
+
+    scored = labelled.where(held_out & F.col("lang").isNotNull()).select("text").dropna().mapInArrow(run, "range long, score double").where("score > 0").groupBy("range")
     rows = scored.agg(F.count("score").alias("n"), F.percentile_approx("score", LOWEST_SHARE).alias("low")).collect()
     return _least_scores({row["range"]: (row["n"], row["low"]) for row in rows})
 

@@ -155,6 +155,12 @@ def test_language_profiles_tell_held_out_documents_apart(spark, medium):
     assert language.learn_profiles(docs.limit(0)) == {}
 
 
+def test_profiles_count_every_document(spark):
+    """Of 20,000 made-up texts three have a letter of their own."""
+    docs = spark.range(20_000).selectExpr("'xx' AS lang", "CASE id WHEN 5000 THEN 'q' WHEN 11000 THEN 'w' WHEN 19000 THEN 'z' ELSE 'a b' END AS text")
+    assert {ord(letter) for letter in "abqwz"} <= set(language.learn_profiles(docs)["xx"])
+
+
 def test_texts_in_an_unlisted_language_are_dropped_and_short_listed_ones_stay(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").where("length(text) > 500")
     listed = docs.where("lang != 'es'")
