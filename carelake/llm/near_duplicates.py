@@ -5,7 +5,8 @@ are representatives that share a band of their signatures. Each band's members a
 compared with one hub, which connects most copies of a text. Members of bands that are not
 connected by then are compared only where they share one of their rarest shingles, which
 linked documents always do. So large groups of copies never produce all their pairs, and no
-link that joins two components goes unseen.
+link that joins two components goes unseen. Tables that grow with the documents are merged,
+not broadcast: a broadcast takes the memory of the driver and of every executor.
 """
 
 from __future__ import annotations
@@ -98,7 +99,7 @@ def _confirm(percent: int):
 
 def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Pairs (a, b) with the value of a and of b."""
-    of = lambda side: values.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}"))
+    of = lambda side: values.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")).hint("merge")
     return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", f"{column}_a", f"{column}_b")
 
 
@@ -111,7 +112,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: in
 def _open(members: DataFrame) -> DataFrame:
     """Members of bands whose members are not all connected yet."""
     bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return members.join(bands.select("band"), "band")
+    return members.join(bands.select("band").hint("merge"), "band")
 
 
 def _rare_pairs(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,7 +125,7 @@ def _rare_pairs(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFra
     a shingle, those of the largest component are not paired among themselves.
     """
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    held = candidates.join(sizes, "component").join(sets, "doc_id").select("doc_id", "component", "members", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = candidates.join(sizes.hint("merge"), "component").join(sets.hint("merge"), "doc_id").select("doc_id", "component", "members", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("holders"), F.min("n").alias("least"), F.min("component").alias("low"), F.max("component").alias("high"),
         F.max(F.struct("members", "component")).alias("main"),
@@ -132,10 +133,10 @@ def _rare_pairs(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFra
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("holders", F.lit(1)), "shingle"))
     demand = lambda a, b: F.ceil(percent * (a + b) / (100 + percent))
     left = F.col("n") - F.col("place") + 1
-    ranked = held.join(common, "shingle", "left").withColumn("place", place)
+    ranked = held.join(common.hint("merge"), "shingle", "left").withColumn("place", place)
     ranked = ranked.where((F.col("low") < F.col("high")) & (left >= demand(F.col("n"), F.col("least"))))
     ranked = ranked.select("shingle", "doc_id", "component", "n", left.alias("left"), (F.col("component") == F.col("main.component")).alias("in_main"))
-    x, y = ranked.where("not in_main").alias("x"), ranked.alias("y")
+    x, y = ranked.where("not in_main").alias("x"), ranked.alias("y").hint("merge")
     enough = F.least("x.left", "y.left") >= demand(F.col("x.n"), F.col("y.n"))
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough)
     return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
@@ -147,15 +148,15 @@ def _links(docs: DataFrame, members: DataFrame, signed: DataFrame, percent: int,
     The hub of a band is the member that shares most bands with others, which tends to be the
     original of many copies.
     """
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = scratch.store(texts.mapInArrow(_shingles, SETS), "sets")
     hubs = members.groupBy("band").agg(F.max(F.struct("weight", "doc_id")).alias("hub")).select("band", F.col("hub.doc_id").alias("hub"))
-    met = members.join(hubs, "band").where("doc_id != hub")
+    met = members.join(hubs.hint("merge"), "band").where("doc_id != hub")
     pairs = met.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     links = scratch.store(_confirmed(pairs, signed, sets, percent), "hub-links")
     joined = components(links, scratch).select(F.col("u").alias("doc_id"), F.col("v").alias("lowest"))
     # A hub has met all members of its band, so it need not be compared there again.
-    rest = met.join(joined, "doc_id", "left").select("band", "doc_id", F.coalesce("lowest", "doc_id").alias("component"))
+    rest = met.join(joined.hint("merge"), "doc_id", "left").select("band", "doc_id", F.coalesce("lowest", "doc_id").alias("component"))
     candidates = scratch.store(_open(rest).select("doc_id", "component").distinct(), "candidates")
     more = scratch.store(_confirmed(_rare_pairs(candidates, sets, percent), signed, sets, percent), "rare-links")
     return links.unionAll(more)
@@ -178,22 +179,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     worded = signed.where("n_shingles > 0 and doc_id is not null")
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = worded.groupBy(*same_set).agg(F.min("doc_id").alias("class"))
-    classed = worded.select("doc_id", *same_set).join(classes, same_set).select("doc_id", "class")
-    originals = worded.join(classes.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "signature")
+    classed = worded.select("doc_id", *same_set).join(classes.hint("merge"), same_set).select("doc_id", "class")
+    originals = worded.join(classes.select(F.col("class").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", "signature")
     originals = scratch.store(originals, "originals")
 
     banded = scratch.store(originals.mapInArrow(_bands, "doc_id long, band long"), "bands")
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = scratch.store(banded.join(shared, "band"), "shared-bands")
+    members = scratch.store(banded.join(shared.hint("merge"), "band"), "shared-bands")
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    members = members.select("band", "doc_id").join(weights, "doc_id")
+    members = members.select("band", "doc_id").join(weights.hint("merge"), "doc_id")
     links = _links(docs, members, originals.dropDuplicates(["doc_id"]), percent, scratch)
 
     equal = classed.where("doc_id != class").select(F.col("doc_id").alias("u"), F.col("class").alias("v"))
     joined = components(equal.unionAll(links), scratch)
     reached = joined.select(F.col("u").alias("doc_id"), F.col("v").alias("lowest"))
     component = F.coalesce("lowest", "doc_id")
-    return signed.select("doc_id", "n_shingles").join(reached, "doc_id", "left").select(
+    return signed.select("doc_id", "n_shingles").join(reached.hint("merge"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
 
@@ -201,4 +202,4 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The rows of ``docs``, of each near-duplicate group only those with the smallest doc_id."""
     dropped = near_duplicates(docs, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
