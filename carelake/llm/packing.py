@@ -121,5 +121,6 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
                 crc.append(zlib.crc32(np.append(own, np.uint32(end_id)).astype("<u4") if ends else own))
             columns = [batch.column(0).take(pa.array(doc)), start, length, np.array(crc, np.int64), totals[doc], sequence + (task << 40), offset, filled]
             yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=[c.split()[0] for c in PIECES.split(", ")])
+        tokens.forget()
 
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, PIECES)

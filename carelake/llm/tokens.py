@@ -69,6 +69,11 @@ class Encoder:
             found += [data[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
         return found
 
+    def forget(self) -> None:
+        """Lets go of the remembered words, so that a worker kept for other tasks is small."""
+        self._known = {}
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's begin, with the total at the end."""
         rows = max(1, len(texts) * SLICE_BYTES // max(1, texts.nbytes))

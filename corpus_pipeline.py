@@ -22,7 +22,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts without letters or unlike every language that the documents are labelled with."""
-    return language.in_known_languages(docs, language.learn_profiles(docs), language.learn_least_scores(docs))
+    return language.in_known_languages(docs, *language.learn(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

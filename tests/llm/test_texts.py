@@ -161,6 +161,24 @@ def test_profiles_count_every_document(spark):
     assert {ord(letter) for letter in "abqwz"} <= set(language.learn_profiles(docs)["xx"])
 
 
+def test_all_profiles_are_learned_in_one_pass_and_texts_scored_together_as_alone(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    profiles, _ = language._profiles(docs.select("text", "lang").mapInArrow(counted, "text string, lang string"), F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
+    assert read.value == docs.count()
+    assert profiles == language.learn_profiles(docs)
+    comparer = language.Comparer(profiles)
+    texts = [(row["text"] or "").lower().encode() for row in docs.limit(50).collect()] + [b"", b"12", b"a", "é".encode()]
+    together = list(zip(*(list(x) for x in comparer.best(texts))))
+    assert together == [tuple(x[0] for x in comparer.best([text])) for text in texts]
+
+
 def test_texts_in_an_unlisted_language_are_dropped_and_short_listed_ones_stay(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").where("length(text) > 500")
     listed = docs.where("lang != 'es'")

@@ -43,6 +43,14 @@ def test_words_with_any_latin_letter_get_the_ids_of_the_library():
     assert wrong == []
 
 
+def test_an_encoder_forgets_its_words_and_finds_them_again():
+    encoder, texts = Encoder(_file("word_bpe_49k.json")), pa.array(["some words, some more", None])
+    before = encoder.encode(texts)[0].tolist()
+    assert encoder._known
+    encoder.forget()
+    assert not encoder._known and encoder.encode(texts)[0].tolist() == before
+
+
 def test_packing_places_every_id_once_without_gaps(spark, expected):
     docs = spark.createDataFrame([(k, *row[1:]) for k, row in enumerate(rows())], SCHEMA)
     pieces = packing.pack(docs, _file("word_bpe_49k.json"), END, capacity=512).collect()
