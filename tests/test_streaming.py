@@ -73,6 +73,15 @@ def test_a_trigger_writes_only_what_its_rows_change(spark, scratch):
     assert sorted(found) == [("C001", "2025-02-01", 1, 0.2, 2.0), ("C001", "2025-02-02", 1, 7.0, 70.0), ("C002", "None", 1, None, None)]
 
 
+def test_streams_keep_their_state_on_disk(spark, small, scratch):
+    before = spark.conf.get(streams.STATE_STORE)
+    for source, run in (("incident_reports", streams.run_incident_counts), ("payroll_shifts", streams.run_labor_by_day)):
+        chk = os.path.join(scratch, source)
+        run(spark, small, output_dir=f"{chk}-out", checkpoint=chk)
+        assert "RocksDBStateStoreProvider" in spark.read.text(f"{chk}/offsets/0", wholetext=True).first()[0]
+    assert spark.conf.get(streams.STATE_STORE) == before
+
+
 def test_streams_read_tables_stored_as_folders(spark, small, scratch):
     for source, stream, sql in (
         ("incident_reports", streams.stream_incident_counts, STREAM_INCIDENT_COUNTS_SQL),
