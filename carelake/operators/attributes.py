@@ -10,6 +10,7 @@ counts are taken anew for each group and never added up.
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from carelake.functions.rates import fraction
 from carelake.operators.reports import stay_days
 from carelake.operators.star import FACT_DATE_KEYS, Star
+from carelake.session import checkpoint_dir
 
 ATTRIBUTES = ("region", "community_id", "month_start", "care_level")
 REACHES = {
@@ -64,6 +66,13 @@ def _with(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left
     return rows.join(renamed, same, how).drop(*[f"_{c}" for c in on])
 
 
+def _once(df: DataFrame) -> DataFrame:
+    """A small table that several measures read, computed once and kept in the shared checkpoint folder."""
+    path = f"{checkpoint_dir(df.sparkSession)}/carelake-measures-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _census(star: Star, period: Period = (None, None)) -> DataFrame:
     """Resident-days of each resident by all attributes; a missing admission counts from the month start."""
     keys = [*ATTRIBUTES, "resident_id", "snapshot_date"]
@@ -129,13 +138,13 @@ def measures(star: Star, groupings: Sequence[Sequence[str]] = GROUPINGS, period:
         once = rows.select(*ATTRIBUTES[:3], key).distinct()
         return _grouped(once, REACHES[fact], with_months, [key]).withColumnRenamed("grouping", "wide").groupBy(*place).agg(F.count(key).alias(f"{key}s"))
 
-    units = counted("fact_unit_snapshot", "unit_id")
+    units = _once(counted("fact_unit_snapshot", "unit_id"))
     moves = counted("fact_lease", "resident_id", F.col("move_out_date").isNotNull())
     incidents = _grouped(_attached(star, "fact_incident", period), REACHES["fact_incident"], with_months, ["resident_id"])
     incidents = incidents.where("resident_id is not null").withColumnRenamed("grouping", "wide").withColumnRenamed("rows", "n")
     matched = _with(per_resident.drop("rows"), incidents, [*place, "resident_id"], "inner").groupBy(*keys).agg(F.sum("n").alias("incidents"))
 
-    groups = _with(_with(census, units, place), matched, keys).withColumn("occupancy", fraction("occupied", "unit_ids"))
+    groups = _once(_with(_with(census, units, place), matched, keys)).withColumn("occupancy", fraction("occupied", "unit_ids"))
     rate = fraction(F.col("incidents") * 100, "days")
     values = {"occupied_residents": "occupied", "occupancy": "occupancy", "resident_days": "days", "incident_count": "incidents"}
     named = [F.struct(F.lit(name).alias("measure"), F.col(column).cast("double").alias("value")) for name, column in values.items()]

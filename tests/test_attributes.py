@@ -134,3 +134,11 @@ def test_scans_do_not_grow_with_the_communities(spark, rows):
         shown = attributes.executive_dashboard(make_star(spark, *rows, communities=communities), ("2025-02-01", "2025-05-31"))
         plans.append(shown._jdf.queryExecution().optimizedPlan().toString())
     assert plans[0].count("Scan ExistingRDD") + plans[0].count("LogicalRDD") == plans[1].count("Scan ExistingRDD") + plans[1].count("LogicalRDD") > 0
+
+
+def test_groups_that_measures_share_are_computed_once(spark, rows):
+    """The result reads them from storage: its plan has no stays and no unit snapshots."""
+    found = attributes.measures(make_star(spark, *rows, communities=["C001", "C002", "C006"]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "move_out_date" in plan
+    assert "admit_date" not in plan and "unit_type" not in plan
