@@ -46,3 +46,18 @@ def test_duplicates_are_counted_after_the_shuffle(spark):
     shuffled = _plan(counted).split("Exchange", 1)[1]
     assert "Aggregate" not in shuffled and "Exchange" not in shuffled
     assert sorted(counted.collect()) == [("a", "C001", "f1.csv", 2), ("a", "C001", "f2.csv", 1)]
+
+
+def test_larger_tables_get_more_tasks_to_remove_duplicates(spark, monkeypatch):
+    """A task's rows are bounded by their number, however well they are compressed."""
+    from pyspark.sql import functions as F
+
+    from carelake.operators import cleanse
+
+    monkeypatch.setattr(cleanse, "ROWS_PER_TASK", 50)
+    number = F.col("id") % 1900
+    rows = spark.range(2000).select(number.cast("string").alias("shift_id"), F.concat(F.lit("f"), number % 2).alias("source_file"))
+    counted = cleanse.dedup_exact(rows)
+    in_task = counted.groupBy(F.spark_partition_id()).agg(F.sum(cleanse.COPIES).alias("n")).collect()
+    assert sum(r.n for r in in_task) == 2000 and counted.count() == 1900
+    assert len(in_task) == 40 and max(r.n for r in in_task) < 100
