@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ class Encoder:
         self._direct = self.by_word and self._encode_letters(probe) == self._encode([x.title() for x in probe])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)  # without offsets
         return [np.array(x.ids, self.width).tobytes() for x in found]
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
@@ -62,7 +63,8 @@ class Encoder:
         found: list[bytes] = []
         stop = self._mark_ids[ord(".")]
         for k in range(0, len(words), 1000):
-            ids = np.array(self._letters.encode(" . ".join(words[k : k + 1000]), add_special_tokens=False).ids, self.width)
+            (part,) = self._letters.encode_batch_fast([" . ".join(words[k : k + 1000])], add_special_tokens=False)
+            ids = np.array(part.ids, self.width)
             data, size = ids.tobytes(), self.width.itemsize
             ends = np.append(np.flatnonzero(ids == stop), len(ids)) * size
             begins = np.append(0, ends[:-1] + size)
@@ -93,31 +95,31 @@ class Encoder:
         word_bounds = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)))
         stems, marks = _without_marks(words.flatten())
         distinct = stems.dictionary_encode()
-        parts = self._words(distinct.dictionary.to_pylist())
+        parts = self._words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // self.width.itemsize
-        pool = np.frombuffer(b"".join(parts), self.width)
+        pool = np.frombuffer(b"".join([*parts, bytes(self.width.itemsize)]), self.width)  # one more, for a mark after the last word
         begins = np.cumsum(lengths) - lengths
         which = distinct.indices.to_numpy()
         token_bounds = np.append(0, np.cumsum(lengths[which] + (marks > 0)))
-        source = np.repeat(begins[which] - token_bounds[:-1], np.diff(token_bounds)) + np.arange(token_bounds[-1])
-        ids = pool[np.minimum(source, len(pool) - 1)] if len(pool) else np.zeros(token_bounds[-1], self.width)
+        source = np.repeat(begins[which] - token_bounds[:-1], np.diff(token_bounds))
+        source += np.arange(token_bounds[-1])
+        ids = pool.take(source)
         marked = np.flatnonzero(marks)
         ids[token_bounds[marked + 1] - 1] = self._mark_ids[marks[marked]]
         return ids, token_bounds[word_bounds]
 
     def _words(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        missing = {k for k in words if k not in known}
-        direct = [k for k in missing if k.isalpha() and k.lower().isalpha() and max(k) < _BEYOND_LATIN] if self._direct else []
-        others = list(missing.difference(direct))
+        """Ids of each of some distinct words."""
+        found = list(map(self._known.get, words))
+        missing = [k for k, ids in zip(words, found, strict=True) if ids is None]
+        if not missing:
+            return found
+        direct = [k for k in missing if k.isalpha() and (k.isascii() or (k.lower().isalpha() and max(k) < _BEYOND_LATIN))] if self._direct else []
         new = dict(zip(direct, self._encode_letters([k.lower() for k in direct]), strict=True))
+        others = [k for k in missing if k not in new]
         new.update(zip(others, self._encode(others), strict=True))
-        room = REMEMBERED_WORDS - len(known)
-        if len(new) <= room:
-            known.update(new)
-            return [known[k] for k in words]
-        known.update(list(new.items())[: max(0, room)])
-        return [new[k] if k in new else known[k] for k in words]
+        self._known.update(islice(new.items(), max(0, REMEMBERED_WORDS - len(self._known))))
+        return [new[k] if ids is None else ids for k, ids in zip(words, found, strict=True)]
 
 
 def _without_marks(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
