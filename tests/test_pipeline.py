@@ -208,6 +208,20 @@ def test_csv_round_trip_gives_the_same_bronze_rows(spark, small, scratch):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, source
 
 
+def test_only_csv_files_with_too_many_commas_are_parsed_for_long_rows(spark, scratch, monkeypatch):
+    _write(scratch, "things_2025_01.csv", "id,note\n1,x\n2,\"a, \"\"b\"\", c\"\n")
+    _write(scratch, "things_2025_02.csv", "id,note\n3,x,\n")
+    long_text = "word, " * 5000
+    _write(scratch, "things_2025_03.csv", f'id,note\n4,"{long_text}"\n')
+    parsed = []
+    read_group = csv_exports._read_group
+    monkeypatch.setattr(csv_exports, "_read_group", lambda s, paths, *rest: parsed.append([os.path.basename(p) for p in paths]) or read_group(s, paths, *rest))
+    raw, rejected, _ = csv_exports.read_csv_exports(spark, scratch)
+    assert rejected == [("things_2025_02.csv", "things", "row longer than header")]
+    assert parsed == [["things_2025_02.csv"], ["things_2025_01.csv", "things_2025_03.csv"]]
+    assert sorted((r.id, r.note) for r in raw["things"].collect()) == [("1", "x"), ("2", 'a, "b", c'), ("4", long_text)]
+
+
 def test_csv_fields_with_line_breaks_and_blank_surplus_fields(spark, scratch):
     # Made-up export files for the test.
     _write(scratch, "crm_leads_2025_01.csv", 'id,note\n1,"first\nsecond"\n2,plain\n')
